@@ -27,7 +27,10 @@ def load_oracle_sql() -> dict[str, str]:
         text = entry.read_text("utf-8").strip().rstrip(";")
         if text.startswith(_CLEAN_CTE_USERS_PREFIX):
             clean = _read("fleet_clean_log").strip().rstrip(";")
-            body = text.split("\n", 1)[1]
-            text = f"WITH clean_log AS (\n{clean}\n)\n{body}"
+            body = text.split("\n", 1)[1].lstrip()
+            if body[:5].upper() == "WITH ":
+                text = f"WITH clean_log AS (\n{clean}\n),\n{body[5:]}"
+            else:
+                text = f"WITH clean_log AS (\n{clean}\n)\n{body}"
         out[name] = text
     return out
