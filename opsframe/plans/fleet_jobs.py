@@ -158,3 +158,22 @@ def fleet_top_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_time_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.time_by_system(_clean(spark, data_dir))
+
+
+def _landing(data_dir: str, table: str) -> str:
+    # Raw files named after the table land beside the other tables.
+    return f"{data_dir.rstrip('/')}/{table}*.parquet"
+
+
+def fleet_incremental_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    from opsframe.streaming.fleet_stream import run_incremental_clean
+    log = run_incremental_clean(spark, _landing(data_dir, "mtt_camiones"),
+                                fresh_location(spark, "fleet_incremental_clean"))
+    return log.current()
+
+
+def fleet_stream_time_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
+    from opsframe.streaming.fleet_stream import run_incremental_clean
+    log = run_incremental_clean(spark, _landing(data_dir, "mtt_camiones"),
+                                fresh_location(spark, "fleet_stream_time_by_system"))
+    return log.time_by_system_result()

@@ -7,6 +7,7 @@ Reports over cleaned stays parse the dates lazily inside their own plan;
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opsframe.plans import hospital as h
 from opsframe.session import fresh_location
@@ -195,3 +196,22 @@ def hospital_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
                             h.read_services_weekly(spark, data_dir),
                             h.read_staff_schedule(spark, data_dir),
                             fresh_location(spark, "hospital_quarantine"))
+
+
+def _landing(data_dir: str, table: str) -> str:
+    # Raw files named after the table land beside the other tables.
+    return f"{data_dir.rstrip('/')}/{table}*.parquet"
+
+
+def hospital_stream_absence_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    from opsframe.streaming import hospital_stream as hs
+    state = fresh_location(spark, "hospital_stream_absence_by_week")
+    hs.start_absence_by_week(spark, _landing(data_dir, "staff_schedule"), state).awaitTermination()
+    return hs.latest_result(spark, state)
+
+
+def hospital_stream_patients_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    from opsframe.streaming import hospital_stream as hs
+    state = fresh_location(spark, "hospital_stream_patients_by_service")
+    hs.start_patients_by_service(spark, _landing(data_dir, "patients"), state).awaitTermination()
+    return hs.latest_result(spark, state).orderBy(F.desc("patients"), F.asc_nulls_first("service"))
