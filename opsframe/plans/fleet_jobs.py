@@ -177,3 +177,8 @@ def fleet_stream_time_by_system(spark: SparkSession, data_dir: str) -> DataFrame
     log = run_incremental_clean(spark, _landing(data_dir, "mtt_camiones"),
                                 fresh_location(spark, "fleet_stream_time_by_system"))
     return log.time_by_system_result()
+
+
+def fleet_repair_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from opsframe.plans.models import repair_time_model
+    return repair_time_model(_clean(spark, data_dir))

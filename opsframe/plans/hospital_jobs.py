@@ -215,3 +215,8 @@ def hospital_stream_patients_by_service(spark: SparkSession, data_dir: str) -> D
     state = fresh_location(spark, "hospital_stream_patients_by_service")
     hs.start_patients_by_service(spark, _landing(data_dir, "patients"), state).awaitTermination()
     return hs.latest_result(spark, state).orderBy(F.desc("patients"), F.asc_nulls_first("service"))
+
+
+def hospital_refusal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from opsframe.plans.models import refusal_forecast
+    return refusal_forecast(h.read_services_weekly(spark, data_dir))
