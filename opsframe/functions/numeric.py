@@ -24,20 +24,42 @@ def exact_ratio(n: str | Column, d: str | Column, scale: int = 0,
                 multiplier: int = 1) -> Column:
     """``round(multiplier · n / d, scale)`` for integer ``n`` and ``d``.
 
-    Returns a bigint when ``scale`` is 0 and a double otherwise.
+    Returns a bigint when ``scale`` is 0 and a double otherwise.  Operands
+    small enough for the doubled, scaled numerator to fit in a long (the
+    usual per-row case) take 64-bit integer arithmetic; larger ones take
+    38-digit decimals.  Both are exact.
     """
     if scale < 0:
         raise ValueError("scale must be >= 0")
-    num, den = _col(n).cast(_WIDE), _col(d).cast(_WIDE)
-    doubled = F.abs(num) * F.lit(2 * multiplier * 10 ** scale) + F.abs(den)
-    # ``div`` on decimal operands truncates exactly, with no rounded
-    # intermediate quotient.
-    quotient = F.call_function("div", doubled, F.abs(den) * F.lit(2))
-    negative = (num < 0) != (den < 0)
-    value = F.when(den != 0, F.when(negative, -quotient).otherwise(quotient))
+    factor = 2 * multiplier * 10 ** scale
+    n_col, d_col = _col(n), _col(d)
+    # Within these bounds |n|·factor + |d| < 2^62 and the quotient stays below
+    # 2^53, so it converts to a double exactly and one division rounds it.
+    fits = ((F.abs(n_col.cast("long")) <= (1 << 53) // factor)
+            & (F.abs(d_col.cast("long")) <= (1 << 61)))
+    narrow = _rounded_quotient(n_col.cast("long"), d_col.cast("long"), factor, wide=False)
+    wide = _rounded_quotient(n_col.cast(_WIDE), d_col.cast(_WIDE), factor, wide=True)
     if scale == 0:
-        return value.cast("long")
-    return value.cast("double") / F.lit(float(10 ** scale))
+        return F.when(fits, narrow).otherwise(wide).cast("long")
+    # Wide quotients go through their exact decimal text, which parses to the
+    # nearest double.
+    wide_value = (wide / F.lit(10 ** scale)).cast(f"decimal(38,{scale})").cast("string")
+    return F.when(fits, narrow.cast("double") / F.lit(float(10 ** scale))).otherwise(
+        wide_value.cast("double"))
+
+
+def _rounded_quotient(num: Column, den: Column, factor: int, wide: bool) -> Column:
+    # Truncating division of non-negative integers, then the sign.  Longs use
+    # ``div``; decimals subtract the remainder first so the division is exact
+    # and the quotient may exceed the long range.
+    doubled = F.abs(num) * F.lit(factor) + F.abs(den)
+    twice = F.abs(den) * F.lit(2)
+    if wide:
+        quotient = ((doubled - F.pmod(doubled, twice)) / twice).cast(_WIDE)
+    else:
+        quotient = F.call_function("div", doubled, twice)
+    negative = (num < 0) != (den < 0)
+    return F.when(den != 0, F.when(negative, -quotient).otherwise(quotient))
 
 
 def exact_pct(n: str | Column, d: str | Column, scale: int = 2) -> Column:

@@ -144,17 +144,3 @@ def count_distinct_ci(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFr
         *[F.min(k).alias(k) for k in by], F.count_distinct(ci(col)).alias("n"))
     return grouped.select(*by, "n", *[ci_key(k) for k in by])
 
-
-def grand_total(df: DataFrame, c: str | Column) -> Column:
-    """A scalar subquery holding ``sum(c)`` over all of ``df``.
-
-    Shares of a total are taken against this value before any limit, as the
-    reports do; the subquery is evaluated once per query.
-    """
-    e = F.col(c) if isinstance(c, str) else c
-    return df.agg(F.sum(e)).scalar()
-
-
-def row_total(df: DataFrame) -> Column:
-    """A scalar subquery holding the row count of ``df``."""
-    return df.agg(F.count(F.lit(1))).scalar()

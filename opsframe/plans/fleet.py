@@ -26,10 +26,11 @@ from opsframe.functions.dates import parse_date_dmy
 from opsframe.functions.numeric import exact_pct, exact_ratio
 from opsframe.functions.text import ci, contains_ci, equals_ci
 from opsframe.operators import cleaning
-from opsframe.operators.canonical import with_canonical
+from opsframe.operators.canonical import map_distinct, with_canonical
 from opsframe.operators.grouping import (
     ci_key, count, count_distinct_ci, distinct_ci, group_ci, largest, rows, smallest, total,
 )
+from opsframe.session import storage_root
 from opsframe.sources import tables
 from opsframe.sources.schemas import (
     MAINTENANCE_CLEAN, MAINTENANCE_CLEAN_NAMES, MAINTENANCE_KEY, MAINTENANCE_RAW,
@@ -115,8 +116,13 @@ def add_crew_size(df: DataFrame) -> DataFrame:
 
 
 def recode_systems(df: DataFrame) -> DataFrame:
-    """Unify vehicle system names with ``SYSTEM_RULES``; others and NULL stay."""
-    return df.withColumn(SYSTEM, cleaning.recode_first_match(SYSTEM, SYSTEM_RULES))
+    """Unify vehicle system names with ``SYSTEM_RULES``; others and NULL stay.
+
+    The rules test substrings ignoring case and accents, which costs an ICU
+    search per rule and value; they are evaluated once per distinct name and
+    joined back, since a log has few distinct system names.
+    """
+    return map_distinct(df, SYSTEM, lambda c: cleaning.recode_first_match(c, SYSTEM_RULES))
 
 
 def clean_log(raw: DataFrame) -> DataFrame:
@@ -241,9 +247,28 @@ def quality_report(raw: DataFrame, quarantine_location: str | None = None) -> Da
 # Reports over the cleaned log C
 # --------------------------------------------------------------------------
 
-def _share_column(grouped: DataFrame, measure: str, scale: int = 2) -> Column:
-    """Percentage of ``measure`` against its sum over all groups (scalar subquery)."""
-    return exact_pct(measure, grouped.agg(F.sum(measure)).scalar(), scale)
+def _share_of_few_groups(measure: str, scale: int = 2) -> Column:
+    """Percentage of ``measure`` against its sum over all rows of a grouped result.
+
+    The sum is a window over the grouped rows, so the input is read once.  The
+    window has no partition key: use it only where the groups are few (vehicle
+    systems, attendance flags), never on one row per raw record.
+    """
+    return exact_pct(measure, F.sum(measure).over(Window.partitionBy()), scale)
+
+
+def _share_of_many_groups(grouped: DataFrame, measure: str, scale: int = 2) -> DataFrame:
+    """Add ``<measure>`` share of the grand total for a grouped result with many groups.
+
+    The grouped rows are checkpointed to the session's checkpoint folder and
+    their grand total is read back as one number, so neither the total nor
+    the report recomputes the cleaning job, and no single task ever holds
+    all groups.
+    """
+    storage_root(grouped.sparkSession)
+    stored = grouped.checkpoint(eager=True)
+    grand = stored.agg(F.sum(measure)).first()[0]
+    return stored.withColumn("__share", exact_pct(measure, F.lit(grand).cast("long"), scale))
 
 
 def unit_count(c: DataFrame) -> DataFrame:
@@ -265,7 +290,7 @@ def order_classes(c: DataFrame) -> DataFrame:
 def system_frequency(c: DataFrame) -> DataFrame:
     """Operations per vehicle system and their share of all rows of C."""
     g = group_ci(c, [SYSTEM], {"operations": count(SYSTEM), "__rows": rows()})
-    all_rows = g.agg(F.sum("__rows")).scalar()
+    all_rows = F.sum("__rows").over(Window.partitionBy())
     return g.select(SYSTEM, "operations",
                     exact_pct("operations", all_rows, 2).alias("operations_pct")
                     ).orderBy(F.desc("operations"), F.asc_nulls_first(SYSTEM))
@@ -274,7 +299,7 @@ def system_frequency(c: DataFrame) -> DataFrame:
 def time_by_system(c: DataFrame) -> DataFrame:
     """Repair time per vehicle system and its share of all repair time."""
     g = group_ci(c, [SYSTEM], {"total_time": total(TIME)})
-    return g.select(SYSTEM, "total_time", _share_column(g, "total_time").alias("time_pct")
+    return g.select(SYSTEM, "total_time", _share_of_few_groups("total_time").alias("time_pct")
                     ).orderBy(F.desc_nulls_last("time_pct"), F.asc_nulls_first(SYSTEM))
 
 
@@ -310,19 +335,22 @@ def technician_workload(c: DataFrame) -> DataFrame:
                     ).orderBy(F.desc_nulls_last("total_time"), F.asc_nulls_first("responsable"))
 
 
-def busiest_technician(c: DataFrame) -> Column:
-    """Scalar subquery: the technician with the largest total repair time.
-
-    Ties go to the binary-smallest spelling.
-    """
-    return (technician_workload(c)
-            .orderBy(F.desc_nulls_last("total_time"), F.asc_nulls_first("responsable"))
-            .limit(1).select("responsable").scalar())
+def busiest_technician(c: DataFrame) -> str | None:
+    """The technician with the largest total repair time; ties to the smallest spelling."""
+    top = (technician_workload(c)
+           .orderBy(F.desc_nulls_last("total_time"), F.asc_nulls_first("responsable"))
+           .select("responsable").first())
+    return None if top is None else top[0]
 
 
 def _repeat_rows(c: DataFrame, technician: str | None) -> DataFrame:
-    who = F.lit(technician) if technician is not None else busiest_technician(c)
-    chosen = c.where(equals_ci("responsable", who))
+    if technician is None:
+        # The default needs one pass over C and the report another: keep C in
+        # the checkpoint folder so the cleaning job runs once.
+        storage_root(c.sparkSession)
+        c = c.checkpoint(eager=True)
+        technician = busiest_technician(c)
+    chosen = c.where(equals_ci("responsable", F.lit(technician)))
     key_first = ["fecha", "equipo", "numero_otm", "operacion"]
     order = [F.col(k).asc_nulls_first()
              for k in (*key_first, *[x for x in CLEAN_COLUMNS if x not in key_first])]
@@ -392,8 +420,8 @@ def top_tasks(c: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     share go to the smaller description.
     """
     g = group_ci(c, ["glosa"], {"operations": rows(), "total_time": total(TIME)})
-    ranked = g.select("glosa", "operations", "total_time",
-                      _share_column(g, "total_time").alias("time_pct"))
+    ranked = _share_of_many_groups(g, "total_time").select(
+        "glosa", "operations", "total_time", F.col("__share").alias("time_pct"))
     return ranked.orderBy(F.desc_nulls_last("time_pct"), F.asc_nulls_first("glosa")).limit(k)
 
 

@@ -46,7 +46,7 @@ def _split(df: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
 
 
 def _metrics(model_name: str, scored: DataFrame, train: DataFrame, label: str) -> DataFrame:
-    mean_label = train.agg(F.avg(label)).scalar()
+    mean_label = train.agg(F.avg(label)).first()[0]
     err = F.col("prediction") - F.col(label)
     base = F.lit(mean_label) - F.col(label)
     return scored.agg(

@@ -3,28 +3,34 @@
 The batch job removes every row of a work-operation key that occurs more
 than once.  When rows arrive over time a key seen once may repeat later, so a
 row already published must be withdrawn.  Without a table format that
-supports MERGE, the clean table is kept as three append-only Parquet tables,
-each partitioned by micro-batch id:
-
-* ``rows``   rows that were the only row of their key when they arrived, plus
-             every row with a NULL key part (those are never purged);
-* ``keys``   per batch, each non-NULL key seen and its row count;
-* ``dead``   keys that had exactly one stored row and repeated in this batch.
-
-The clean table is ``rows`` without the keys in ``dead`` (an anti-join).  A
-micro-batch only reads partitions of earlier batches and overwrites its own
-partition, so replaying a batch after a failure (Structured Streaming replays
-the same files for the same batch id) writes the same data again and nothing
-is lost or counted twice.
-
-``deltas`` holds, per batch and raw system spelling, the change in row count
-and repair time of the clean table; the repair-time share per system is a
-small aggregation over it, rewritten after every batch.
+supports MERGE, the clean table is kept as append-only Parquet tables, each
+partitioned by micro-batch id:
+
+* ``rows``      rows that were the only row of their key when they arrived,
+                plus every row with a NULL key part (those are never purged);
+* ``keys``      per batch, each non-NULL key seen and its row count;
+* ``dead``      keys that had exactly one stored row and repeated in this batch;
+* ``spellings`` every raw unit spelling seen, with a fixed representative of
+                its case/accent group (see below);
+* ``deltas``    per raw system spelling, the change in rows and repair time.
+
+The clean table is ``rows`` without the keys in ``dead`` (an anti-join), and
+the repair-time share per system is a small aggregation over ``deltas``,
+written after every batch.  A micro-batch only reads partitions of earlier
+batches and overwrites its own partition, so replaying a batch after a
+failure (Structured Streaming replays the same files for the same batch id)
+writes the same data again: nothing is lost or counted twice.
+
+Unit codes match ignoring case and accents.  So that the large tables join on
+plain binary keys (hash partitioning, no collation-aware sorting), each raw
+spelling maps to a representative that never changes once assigned: the
+smallest spelling of its group in the batch that first saw the group.  The
+dictionary is as small as the set of distinct spellings.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -33,14 +39,21 @@ from opsframe.functions.numeric import exact_pct
 from opsframe.functions.text import ci
 from opsframe.operators.cleaning import any_null
 from opsframe.plans import fleet
-from opsframe.sources.schemas import MAINTENANCE_CLEAN, MAINTENANCE_RAW
 from opsframe.session import path_join
+from opsframe.sources.schemas import MAINTENANCE_CLEAN, MAINTENANCE_RAW
 
 KEY = ["equipo", "fecha", "numero_otm", "operacion"]
+UNIT = "__unit"
+BIN_KEY = [UNIT, "fecha", "numero_otm", "operacion"]
 BATCH = "batch"
+# Largest spelling dictionary broadcast to every task; beyond it the
+# dictionary is joined with a shuffle join.
+MAX_BROADCAST_SPELLINGS = 500_000
 
-_KEY_FIELDS = [f for f in MAINTENANCE_CLEAN.fields if f.name in KEY]
-ROWS_SCHEMA = T.StructType([*MAINTENANCE_CLEAN.fields, T.StructField(BATCH, T.LongType())])
+_KEY_FIELDS = [T.StructField(UNIT, T.StringType())] + [
+    f for f in MAINTENANCE_CLEAN.fields if f.name in KEY[1:]]
+ROWS_SCHEMA = T.StructType([*MAINTENANCE_CLEAN.fields, T.StructField(UNIT, T.StringType()),
+                            T.StructField(BATCH, T.LongType())])
 KEYS_SCHEMA = T.StructType([*_KEY_FIELDS, T.StructField("n", T.LongType()),
                             T.StructField(BATCH, T.LongType())])
 DEAD_SCHEMA = T.StructType([*_KEY_FIELDS, T.StructField(BATCH, T.LongType())])
@@ -48,15 +61,11 @@ DELTAS_SCHEMA = T.StructType([
     T.StructField(fleet.SYSTEM, T.StringType()), T.StructField("rows", T.LongType()),
     T.StructField("time", T.LongType()), T.StructField("timed", T.LongType()),
     T.StructField(BATCH, T.LongType())])
+SPELLINGS_SCHEMA = T.StructType([T.StructField("equipo", T.StringType()),
+                                 T.StructField(UNIT, T.StringType()),
+                                 T.StructField(BATCH, T.LongType())])
 _SCHEMAS = {"rows": ROWS_SCHEMA, "keys": KEYS_SCHEMA, "dead": DEAD_SCHEMA,
-            "deltas": DELTAS_SCHEMA}
-
-
-def _key_match(left: str, right: str):
-    cond = ci(F.col(f"{left}.equipo")) == ci(F.col(f"{right}.equipo"))
-    for k in KEY[1:]:
-        cond = cond & (F.col(f"{left}.{k}") == F.col(f"{right}.{k}"))
-    return cond
+            "deltas": DELTAS_SCHEMA, "spellings": SPELLINGS_SCHEMA}
 
 
 class IncrementalCleanLog:
@@ -72,9 +81,9 @@ class IncrementalCleanLog:
     def initialise(self) -> None:
         """Create each table with an empty partition so it can always be read."""
         for part, schema in _SCHEMAS.items():
-            empty = self.path(f"{part}/{BATCH}=-1")
             fields = T.StructType([f for f in schema.fields if f.name != BATCH])
-            self.spark.createDataFrame([], fields).write.mode("overwrite").parquet(empty)
+            self.spark.createDataFrame([], fields).write.mode("overwrite").parquet(
+                self.path(f"{part}/{BATCH}=-1"))
 
     def _table(self, part: str, before: int | None = None) -> DataFrame:
         df = self.spark.read.schema(_SCHEMAS[part]).parquet(self.path(part))
@@ -87,26 +96,45 @@ class IncrementalCleanLog:
         """Merge one micro-batch of raw rows into the clean log."""
         cleaned = fleet.recode_systems(fleet.add_crew_size(fleet.prepare(raw_batch))).select(
             *fleet.CLEAN_COLUMNS).persist()
+        held = [cleaned]
         try:
-            self._merge(cleaned, batch_id)
+            self._merge(cleaned, batch_id, held)
         finally:
-            cleaned.unpersist()
-
-    def _merge(self, cleaned: DataFrame, batch_id: int) -> None:
+            for df in held:
+                df.unpersist()
+
+    def _spellings(self, cleaned: DataFrame, batch_id: int, held: list) -> DataFrame:
+        """Extend the spelling dictionary with this batch's new unit spellings."""
+        known = self._table("spellings", before=batch_id).drop(BATCH)
+        new = (cleaned.select("equipo").where(F.col("equipo").isNotNull()).distinct()
+               .join(known, "equipo", "left_anti"))
+        reps = known.groupBy(ci("equipo").alias("__k")).agg(F.min(UNIT).alias("__known"))
+        first_seen = F.min("equipo").over(Window.partitionBy(ci("equipo")))
+        added = (new.withColumn("__k", ci("equipo")).join(reps, "__k", "left")
+                 .select("equipo", F.coalesce("__known", first_seen).alias(UNIT)))
+        self._write(added, "spellings", batch_id)
+        spellings = self._table("spellings", before=batch_id + 1).drop(BATCH).persist()
+        held.append(spellings)
+        return spellings
+
+    def _merge(self, cleaned: DataFrame, batch_id: int, held: list) -> None:
+        spellings = self._spellings(cleaned, batch_id, held)
+        small = spellings.count() <= MAX_BROADCAST_SPELLINGS
+        rows = cleaned.join(F.broadcast(spellings) if small else spellings, "equipo", "left")
         null_key = any_null(KEY)
-        keyed = cleaned.where(~null_key)
-        batch_keys = keyed.groupBy(ci("equipo").alias("__k"), *KEY[1:]).agg(
-            F.min("equipo").alias("equipo"), F.count(F.lit(1)).alias("n")).drop("__k")
-        prior = self._table("keys", before=batch_id)
-        seen = (batch_keys.alias("b").join(prior.alias("p"), _key_match("b", "p"), "left")
-                .groupBy(*[F.col(f"b.{k}").alias(k) for k in KEY], F.col("b.n").alias("n"))
-                .agg(F.coalesce(F.sum("p.n"), F.lit(0)).alias("n_prior")))
-        fresh = seen.where((F.col("n") == 1) & (F.col("n_prior") == 0))
-        newly_dead = seen.where(F.col("n_prior") == 1).select(*KEY)
-        kept = keyed.alias("r").join(fresh.alias("f"), _key_match("r", "f"), "left_semi")
-        added = cleaned.where(null_key).unionByName(kept)
-        removed = self._table("rows", before=batch_id).alias("r").join(
-            newly_dead.alias("d"), _key_match("r", "d"), "left_semi")
+        keyed = rows.where(~null_key)
+        batch_keys = keyed.groupBy(*BIN_KEY).agg(F.count(F.lit(1)).alias("n"))
+        prior = (self._table("keys", before=batch_id).groupBy(*BIN_KEY)
+                 .agg(F.sum("n").alias("n_prior")))
+        seen = batch_keys.join(prior, BIN_KEY, "left").select(
+            *BIN_KEY, "n", F.coalesce("n_prior", F.lit(0)).alias("n_prior")).persist()
+        held.append(seen)
+        fresh = seen.where((F.col("n") == 1) & (F.col("n_prior") == 0)).select(*BIN_KEY)
+        newly_dead = seen.where(F.col("n_prior") == 1).select(*BIN_KEY)
+        kept = keyed.join(fresh, BIN_KEY, "left_semi")
+        added = rows.where(null_key).unionByName(kept).persist()
+        held.append(added)
+        removed = self._table("rows", before=batch_id).join(newly_dead, BIN_KEY, "left_semi")
         deltas = (added.select(fleet.SYSTEM, F.lit(1).alias("sign"), fleet.TIME)
                   .unionByName(removed.select(fleet.SYSTEM, F.lit(-1).alias("sign"), fleet.TIME))
                   .groupBy(fleet.SYSTEM).agg(
@@ -114,8 +142,8 @@ class IncrementalCleanLog:
                       F.sum(F.col("sign") * F.col(fleet.TIME)).cast("long").alias("time"),
                       F.sum(F.when(F.col(fleet.TIME).isNotNull(), F.col("sign"))).cast("long")
                       .alias("timed")))
-        # The deltas read rows of earlier batches only, so they are written first;
-        # every output goes to this batch's own partition.
+        # Everything read above comes from earlier batches' partitions; every
+        # output goes to this batch's own partition.
         self._write(deltas, "deltas", batch_id)
         self._write(added, "rows", batch_id)
         self._write(batch_keys, "keys", batch_id)
@@ -124,9 +152,9 @@ class IncrementalCleanLog:
 
     def current(self) -> DataFrame:
         """The clean log as it stands: stored rows minus withdrawn keys."""
-        rows = self._table("rows").alias("r")
-        dead = self._table("dead").alias("d")
-        return rows.join(dead, _key_match("r", "d"), "left_anti").select(*fleet.CLEAN_COLUMNS)
+        rows = self._table("rows")
+        dead = self._table("dead").drop(BATCH)
+        return rows.join(dead, BIN_KEY, "left_anti").select(*fleet.CLEAN_COLUMNS)
 
     def time_by_system(self) -> DataFrame:
         """Repair time and its share per system over the current clean log."""
@@ -139,7 +167,8 @@ class IncrementalCleanLog:
             F.sum("timed").alias("timed"))
         total_time = F.when(F.col("timed") > 0, F.col("time"))
         shaped = live.select(fleet.SYSTEM, total_time.alias("total_time"))
-        grand = shaped.agg(F.sum("total_time")).scalar()
+        # One row per system group: a window over all of them is small.
+        grand = F.sum("total_time").over(Window.partitionBy())
         return shaped.select(fleet.SYSTEM, "total_time",
                              exact_pct("total_time", grand, 2).alias("time_pct"))
 

@@ -78,3 +78,20 @@ def test_collated_predicates(spark):
 def test_contract_labels(spark):
     got = _one(spark, [(0,), (30,), (31,), (None,)], "s int", contract_label(F.col("s")))
     assert got == ["Temporary", "Temporary", "Permanent Staff", None]
+
+
+def _half_away(fr, scale):
+    from fractions import Fraction
+    q = abs(fr) * 10 ** scale
+    whole = int(q)
+    if q - whole >= Fraction(1, 2):
+        whole += 1
+    return (whole if fr >= 0 else -whole) / 10 ** scale
+
+
+def test_large_operands_take_the_exact_wide_path(spark):
+    from fractions import Fraction
+    pairs = [(10 ** 17 + 5, 2 * 10 ** 17 - 1), (-(10 ** 18), 3), (9 * 10 ** 18, 7 * 10 ** 18 + 1),
+             (123456789012345678, 1000), (5, 10 ** 18)]
+    got = _one(spark, pairs, "n long, d long", exact_pct("n", "d", 2))
+    assert got == [_half_away(Fraction(100 * n, d), 2) for n, d in pairs]
