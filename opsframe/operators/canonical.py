@@ -44,26 +44,3 @@ def with_canonical(df: DataFrame, col: str, out: str,
     side = F.broadcast(mapping) if n <= max_broadcast_rows else mapping
     return df.join(side, on=col, how="left").select(*df.columns, out)
 
-
-def map_distinct(df: DataFrame, col: str, expr, out: str | None = None,
-                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Replace ``col`` (or add ``out``) with ``expr(col)``, evaluated once per distinct value.
-
-    For expensive per-value logic (ICU substring tests on free text with few
-    distinct values) this turns per-row work into a lookup: the distinct
-    values are mapped in a small job, checkpointed, size-checked and joined
-    back (broadcast when small).  ``expr`` must depend on ``col`` alone.
-    NULL is mapped too, so the result equals applying ``expr`` to every row.
-    """
-    from opsframe.session import storage_root
-
-    storage_root(df.sparkSession)
-    target = out or col
-    mapped = "__mapped"
-    mapping = df.select(col).distinct().withColumn(mapped, expr(F.col(col))).checkpoint(eager=True)
-    side = F.broadcast(mapping) if mapping.count() <= max_broadcast_rows else mapping
-    joined = df.join(side, df[col].eqNullSafe(side[col]), "left").drop(side[col])
-    cols = [F.col(mapped).alias(target) if c == target else F.col(c) for c in df.columns]
-    if target not in df.columns:
-        cols.append(F.col(mapped).alias(target))
-    return joined.select(*cols)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from opsframe.functions.text import contains_ci
+from opsframe.functions.text import ci, contains_ci
 from opsframe.operators.canonical import with_canonical
 from opsframe.operators.grouping import group_ci, rows
 
@@ -81,17 +81,25 @@ def find_duplicate_keys(df: DataFrame, keys: Sequence[str], ci_keys: Sequence[st
     return grouped.where(F.col(count_name) > 1).select(*keys, count_name)
 
 
-def _keyed(df: DataFrame, keys: Sequence[str], ci_keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Attach canonical spellings for ``ci_keys`` and return the binary key list."""
-    out, binary = df, []
-    for k in keys:
-        if k in ci_keys:
-            canon = f"__canon_{k}"
-            out = with_canonical(out, k, canon)
-            binary.append(canon)
-        else:
-            binary.append(k)
-    return out, binary
+def _key_window(df: DataFrame, keys: Sequence[str],
+                ci_keys: Sequence[str]) -> tuple[DataFrame, list[Column], list[str]]:
+    """Partition ``df`` for a window over ``keys`` and return the window's key columns.
+
+    The rows are hash-partitioned on the binary key parts only; the window
+    adds the collated parts as trailing keys.  That partitioning already
+    groups every key, so Spark adds no second shuffle, and the sort compares
+    collated text only between rows that tie on every binary part.  Without a
+    binary part, text keys are first mapped to canonical spellings.
+    """
+    plain = [k for k in keys if k not in ci_keys]
+    if not plain:
+        out, binary = df, []
+        for k in keys:
+            out = with_canonical(out, k, f"__canon_{k}")
+            binary.append(f"__canon_{k}")
+        return out, [F.col(b) for b in binary], binary
+    return (df.repartition(*plain), [*map(F.col, plain), *[ci(k) for k in ci_keys]],
+            list(keys))
 
 
 def purge_duplicate_keys(df: DataFrame, keys: Sequence[str], ci_keys: Sequence[str] = ()) -> DataFrame:
@@ -101,18 +109,17 @@ def purge_duplicate_keys(df: DataFrame, keys: Sequence[str], ci_keys: Sequence[s
     The count per key is a window over the key: one shuffle of the rows by
     key, no join back.  Idempotent.
     """
-    keyed, binary = _keyed(df, keys, ci_keys)
-    w = Window.partitionBy(*binary)
-    counted = keyed.withColumn("__copies", F.count(F.lit(1)).over(w))
-    kept = counted.where(any_null(binary) | (F.col("__copies") == 1))
+    parted, window_keys, null_parts = _key_window(df, keys, ci_keys)
+    counted = parted.withColumn("__copies", F.count(F.lit(1)).over(Window.partitionBy(*window_keys)))
+    kept = counted.where(any_null(null_parts) | (F.col("__copies") == 1))
     return kept.select(*df.columns)
 
 
 def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                       ci_keys: Sequence[str] = ()) -> DataFrame:
     """Keep one row per key: the first in ``order``; rows with a NULL key part all stay."""
-    keyed, binary = _keyed(df, keys, ci_keys)
-    w = Window.partitionBy(*binary).orderBy(*order)
-    numbered = keyed.withColumn("__rn", F.row_number().over(w))
-    kept = numbered.where(any_null(binary) | (F.col("__rn") == 1))
+    parted, window_keys, null_parts = _key_window(df, keys, ci_keys)
+    w = Window.partitionBy(*window_keys).orderBy(*order)
+    numbered = parted.withColumn("__rn", F.row_number().over(w))
+    kept = numbered.where(any_null(null_parts) | (F.col("__rn") == 1))
     return kept.select(*df.columns)

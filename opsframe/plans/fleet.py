@@ -26,7 +26,7 @@ from opsframe.functions.dates import parse_date_dmy
 from opsframe.functions.numeric import exact_pct, exact_ratio
 from opsframe.functions.text import ci, contains_ci, equals_ci
 from opsframe.operators import cleaning
-from opsframe.operators.canonical import map_distinct, with_canonical
+from opsframe.operators.canonical import with_canonical
 from opsframe.operators.grouping import (
     ci_key, count, count_distinct_ci, distinct_ci, group_ci, largest, rows, smallest, total,
 )
@@ -116,13 +116,8 @@ def add_crew_size(df: DataFrame) -> DataFrame:
 
 
 def recode_systems(df: DataFrame) -> DataFrame:
-    """Unify vehicle system names with ``SYSTEM_RULES``; others and NULL stay.
-
-    The rules test substrings ignoring case and accents, which costs an ICU
-    search per rule and value; they are evaluated once per distinct name and
-    joined back, since a log has few distinct system names.
-    """
-    return map_distinct(df, SYSTEM, lambda c: cleaning.recode_first_match(c, SYSTEM_RULES))
+    """Unify vehicle system names with ``SYSTEM_RULES``; others and NULL stay."""
+    return df.withColumn(SYSTEM, cleaning.recode_first_match(SYSTEM, SYSTEM_RULES))
 
 
 def clean_log(raw: DataFrame) -> DataFrame:
@@ -164,10 +159,22 @@ def parsed_dates_preview(raw: DataFrame) -> DataFrame:
                     parse_date_dmy("fecha").alias("fecha"))
 
 
+_BINARY_KEY = ["fecha", "numero_otm", "operacion"]
+
+
+def _by_key(prepared: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """Rows hash-partitioned on the binary key parts, and the full key's columns.
+
+    Grouping or windowing on the returned columns needs no further shuffle;
+    the unit code joins as a collated trailing key.
+    """
+    return prepared.repartition(*_BINARY_KEY), [*map(F.col, _BINARY_KEY), ci("equipo")]
+
+
 def duplicate_keys(prepared: DataFrame) -> DataFrame:
     """Work-operation keys found on more than one row, with their row count."""
-    keyed = with_canonical(prepared, "equipo", "__unit")
-    grouped = keyed.groupBy("__unit", "fecha", "numero_otm", "operacion").agg(
+    parted, key = _by_key(prepared)
+    grouped = parted.groupBy(*key).agg(
         F.min("equipo").alias("equipo"), F.count(F.lit(1)).alias("copies"))
     return grouped.where(F.col("copies") > 1).select(
         "equipo", "fecha", "numero_otm", "operacion", "copies")
@@ -176,19 +183,22 @@ def duplicate_keys(prepared: DataFrame) -> DataFrame:
 def dedup_audit(prepared: DataFrame) -> DataFrame:
     """One row: rows before the purge, rows after it, repeated keys left.
 
-    One pass: the purge's window count is reused.  Only keys with a NULL part
-    can still repeat after the purge; they are counted as distinct key tuples
-    with NULLs grouped together.
+    One pass over one shuffle: the purge's window count is reused.  Only keys
+    with a NULL part can still repeat after the purge; such groups (NULLs
+    grouped together) are counted once each.
     """
-    keyed = with_canonical(prepared, "equipo", "__unit")
-    key = ["__unit", "fecha", "numero_otm", "operacion"]
-    counted = keyed.withColumn("__copies", F.count(F.lit(1)).over(Window.partitionBy(*key)))
-    null_key = cleaning.any_null(key)
+    parted, key = _by_key(prepared)
+    counted = (parted
+               .withColumn("__copies", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+               .withColumn("__copy_no", F.row_number().over(
+                   Window.partitionBy(*key).orderBy(F.lit(1)))))
+    null_key = cleaning.any_null(list(MAINTENANCE_KEY))
     kept = null_key | (F.col("__copies") == 1)
+    # A NULL-keyed group left with copies is counted once, at its first row.
     return counted.agg(
         F.count(F.lit(1)).alias("rows_before"),
         F.count_if(kept).alias("rows_after"),
-        F.count_distinct(F.when(null_key & (F.col("__copies") > 1), F.struct(*key)))
+        F.count_if(null_key & (F.col("__copies") > 1) & (F.col("__copy_no") == 1))
         .alias("duplicate_keys_left"),
     )
 
@@ -223,14 +233,13 @@ def quality_report(raw: DataFrame, quarantine_location: str | None = None) -> Da
         quarantined = r.where(bad_date).select(
             *[F.col("fecha_text").alias(c) if c == "fecha" else F.col(c) for c in PURGED_COLUMNS])
         quarantined.write.mode("errorifexists").parquet(quarantine_location)
-    keyed = with_canonical(r, "equipo", "__unit")
-    key = ["__unit", "fecha", "numero_otm", "operacion"]
-    every = [*key, *[c for c in PURGED_COLUMNS if c != "fecha"], "fecha_text"]
-    counted = (keyed
+    parted, key = _by_key(r)
+    every = [*key, *[F.col(c) for c in PURGED_COLUMNS if c != "fecha"], F.col("fecha_text")]
+    counted = (parted
                .withColumn("__copies", F.count(F.lit(1)).over(Window.partitionBy(*key)))
                .withColumn("__copy_no", F.row_number().over(
                    Window.partitionBy(*every).orderBy(F.lit(1)))))
-    null_key = cleaning.any_null(key)
+    null_key = cleaning.any_null(list(MAINTENANCE_KEY))
     return counted.agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(F.col("__copy_no") > 1).alias("exact_copies"),
@@ -247,14 +256,16 @@ def quality_report(raw: DataFrame, quarantine_location: str | None = None) -> Da
 # Reports over the cleaned log C
 # --------------------------------------------------------------------------
 
-def _share_of_few_groups(measure: str, scale: int = 2) -> Column:
-    """Percentage of ``measure`` against its sum over all rows of a grouped result.
+def _with_total(grouped: DataFrame, measure: str, over: Window | None = None,
+                name: str = "__total") -> DataFrame:
+    """Add ``name``: the sum of ``measure`` over ``over`` (default: all grouped rows).
 
-    The sum is a window over the grouped rows, so the input is read once.  The
-    window has no partition key: use it only where the groups are few (vehicle
-    systems, attendance flags), never on one row per raw record.
+    The total is a window over the grouped rows, so the input is read once.
+    Without a partition key the window runs in one task: use it only where
+    the groups are few (vehicle systems, attendance flags), never on one row
+    per raw record.
     """
-    return exact_pct(measure, F.sum(measure).over(Window.partitionBy()), scale)
+    return grouped.withColumn(name, F.sum(measure).over(over or Window.partitionBy()))
 
 
 def _share_of_many_groups(grouped: DataFrame, measure: str, scale: int = 2) -> DataFrame:
@@ -289,17 +300,17 @@ def order_classes(c: DataFrame) -> DataFrame:
 
 def system_frequency(c: DataFrame) -> DataFrame:
     """Operations per vehicle system and their share of all rows of C."""
-    g = group_ci(c, [SYSTEM], {"operations": count(SYSTEM), "__rows": rows()})
-    all_rows = F.sum("__rows").over(Window.partitionBy())
+    g = _with_total(group_ci(c, [SYSTEM], {"operations": count(SYSTEM), "__rows": rows()}),
+                    "__rows")
     return g.select(SYSTEM, "operations",
-                    exact_pct("operations", all_rows, 2).alias("operations_pct")
+                    exact_pct("operations", "__total", 2).alias("operations_pct")
                     ).orderBy(F.desc("operations"), F.asc_nulls_first(SYSTEM))
 
 
 def time_by_system(c: DataFrame) -> DataFrame:
     """Repair time per vehicle system and its share of all repair time."""
-    g = group_ci(c, [SYSTEM], {"total_time": total(TIME)})
-    return g.select(SYSTEM, "total_time", _share_of_few_groups("total_time").alias("time_pct")
+    g = _with_total(group_ci(c, [SYSTEM], {"total_time": total(TIME)}), "total_time")
+    return g.select(SYSTEM, "total_time", exact_pct("total_time", "__total", 2).alias("time_pct")
                     ).orderBy(F.desc_nulls_last("time_pct"), F.asc_nulls_first(SYSTEM))
 
 
@@ -350,7 +361,7 @@ def _repeat_rows(c: DataFrame, technician: str | None) -> DataFrame:
         storage_root(c.sparkSession)
         c = c.checkpoint(eager=True)
         technician = busiest_technician(c)
-    chosen = c.where(equals_ci("responsable", F.lit(technician)))
+    chosen = c.where(equals_ci("responsable", technician))
     key_first = ["fecha", "equipo", "numero_otm", "operacion"]
     order = [F.col(k).asc_nulls_first()
              for k in (*key_first, *[x for x in CLEAN_COLUMNS if x not in key_first])]
@@ -429,18 +440,18 @@ def unit_month_time(c: DataFrame) -> DataFrame:
     """Repair time per unit and month with the month's share of the unit's total."""
     g = group_ci(_with_period(c), ["equipo"], {"operations": rows(), "total_time": total(TIME)},
                  plain_keys=["year", "month"], keep_ci_keys=True)
-    unit_total = F.sum("total_time").over(Window.partitionBy(ci_key("equipo")))
+    g = _with_total(g, "total_time", Window.partitionBy(ci_key("equipo")))
     return g.select("equipo", "year", "month", "operations", "total_time",
-                    exact_pct("total_time", unit_total, 2).alias("unit_share_pct"))
+                    exact_pct("total_time", "__total", 2).alias("unit_share_pct"))
 
 
 def system_time_by_month(c: DataFrame) -> DataFrame:
     """Repair time per system and month with each system's share of the month."""
     g = group_ci(_with_period(c), [SYSTEM], {"total_time": total(TIME)},
                  plain_keys=["year", "month"])
-    month_total = F.sum("total_time").over(Window.partitionBy("year", "month"))
+    g = _with_total(g, "total_time", Window.partitionBy("year", "month"))
     return g.select("year", "month", SYSTEM, "total_time",
-                    exact_pct("total_time", month_total, 2).alias("month_pct"))
+                    exact_pct("total_time", "__total", 2).alias("month_pct"))
 
 
 def approx_unit_count(c: DataFrame, rsd: float = 0.02) -> DataFrame:

@@ -336,9 +336,9 @@ def attendance_share(ss: DataFrame) -> DataFrame:
     The grand total is a window over the grouped rows: one row per flag value
     (0, 1, NULL), so the single-partition window sees three rows.
     """
-    g = ss.groupBy("present").agg(F.count(F.lit(1)).alias("shifts"))
-    all_shifts = F.sum("shifts").over(Window.partitionBy())
-    return g.select("present", "shifts", exact_pct("shifts", all_shifts, 0).alias("shifts_pct"))
+    g = ss.groupBy("present").agg(F.count(F.lit(1)).alias("shifts")).withColumn(
+        "__all", F.sum("shifts").over(Window.partitionBy()))
+    return g.select("present", "shifts", exact_pct("shifts", "__all", 0).alias("shifts_pct"))
 
 
 def _attendance_aggs() -> dict:

@@ -166,11 +166,11 @@ class IncrementalCleanLog:
             F.min(fleet.SYSTEM).alias(fleet.SYSTEM), F.sum("time").alias("time"),
             F.sum("timed").alias("timed"))
         total_time = F.when(F.col("timed") > 0, F.col("time"))
-        shaped = live.select(fleet.SYSTEM, total_time.alias("total_time"))
         # One row per system group: a window over all of them is small.
-        grand = F.sum("total_time").over(Window.partitionBy())
+        shaped = live.select(fleet.SYSTEM, total_time.alias("total_time")).withColumn(
+            "__grand", F.sum("total_time").over(Window.partitionBy()))
         return shaped.select(fleet.SYSTEM, "total_time",
-                             exact_pct("total_time", grand, 2).alias("time_pct"))
+                             exact_pct("total_time", "__grand", 2).alias("time_pct"))
 
     def _write_share(self, batch_id: int) -> None:
         # Each batch writes its own result folder; readers take the latest

@@ -95,3 +95,24 @@ def test_large_operands_take_the_exact_wide_path(spark):
              (123456789012345678, 1000), (5, 10 ** 18)]
     got = _one(spark, pairs, "n long, d long", exact_pct("n", "d", 2))
     assert got == [_half_away(Fraction(100 * n, d), 2) for n, d in pairs]
+
+
+def test_ascii_fast_path_agrees_with_the_collation(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from opsframe.functions.text import CI_AI
+
+    texts = st.text(alphabet=st.characters(min_codepoint=32, max_codepoint=126), max_size=12)
+
+    @settings(max_examples=40, deadline=None)
+    @given(st.lists(texts, min_size=1, max_size=30), texts.filter(bool))
+    def check(values, fragment):
+        df = spark.createDataFrame([(v,) for v in values], "s string")
+        got = df.select(contains_ci("s", fragment).alias("fast"),
+                        F.contains(F.collate("s", CI_AI), F.lit(fragment)).alias("icu"),
+                        equals_ci("s", fragment).alias("fast_eq"),
+                        (F.collate("s", CI_AI) == F.collate(F.lit(fragment), CI_AI)).alias("icu_eq"))
+        assert all(r.fast == r.icu and r.fast_eq == r.icu_eq for r in got.collect())
+
+    check()
