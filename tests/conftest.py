@@ -1,13 +1,9 @@
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-
-from opsframe.session import build_session  # noqa: E402
+from opsframe.session import build_session
 
 
 def _data_root() -> str:
@@ -25,7 +21,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("opsframe-tests", master="local[8]", shuffle_partitions=8)
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="opsframe-tests-"))
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="opsframe-tests-"))
     yield session
     session.stop()
 
