@@ -17,11 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsframe.functions.text import ci
-from opsframe.session import storage_root
-
-# Upper bound on mapping rows that may be broadcast to every executor
-# (a few tens of megabytes of short strings).
-MAX_BROADCAST_ROWS = 500_000
+from opsframe.operators.joins import MAX_BROADCAST_ROWS, sized_join
 
 
 def spelling_map(df: DataFrame, col: str, out: str) -> DataFrame:
@@ -34,13 +30,10 @@ def with_canonical(df: DataFrame, col: str, out: str,
                    max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Add ``out``: the smallest spelling of ``col``'s case/accent-insensitive group.
 
-    NULL stays NULL.  The mapping is checkpointed to the session's checkpoint
-    folder, so its row count is known before choosing the join strategy and
-    the main query does not recompute it.
+    NULL stays NULL.  The mapping is stored under the session's storage root,
+    so its row count is known before choosing the join strategy and the main
+    query does not recompute it.
     """
-    storage_root(df.sparkSession)
-    mapping = spelling_map(df, col, out).checkpoint(eager=True)
-    n = mapping.count()
-    side = F.broadcast(mapping) if n <= max_broadcast_rows else mapping
-    return df.join(side, on=col, how="left").select(*df.columns, out)
+    joined = sized_join(df, spelling_map(df, col, out), [col], "left", max_broadcast_rows)
+    return joined.select(*df.columns, out)
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from opsframe.functions.text import ci, contains_ci
 from opsframe.operators.canonical import with_canonical
 from opsframe.operators.grouping import group_ci, rows
+from opsframe.operators.joins import sized_join
 
 
 def update_column(df: DataFrame, col: str, expr: Column) -> DataFrame:
@@ -102,17 +103,39 @@ def _key_window(df: DataFrame, keys: Sequence[str],
             list(keys))
 
 
+def _binary_keys(df: DataFrame, keys: Sequence[str],
+                 ci_keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Give every case/accent-insensitive key part a binary canonical column.
+
+    Returns the frame and the key column names to compare with plain
+    equality: the canonical column for each part in ``ci_keys``, the part
+    itself otherwise.  NULL stays NULL.
+    """
+    out, names = df, []
+    for k in keys:
+        if k in ci_keys:
+            out = with_canonical(out, k, f"__canon_{k}")
+            names.append(f"__canon_{k}")
+        else:
+            names.append(k)
+    return out, names
+
+
 def purge_duplicate_keys(df: DataFrame, keys: Sequence[str], ci_keys: Sequence[str] = ()) -> DataFrame:
     """Drop every row of a key that occurs more than once, the first copy included.
 
     A key with a NULL part never matches another row, so such rows all stay.
-    The count per key is a window over the key: one shuffle of the rows by
-    key, no join back.  Idempotent.
+    Keys are counted with a grouped count, which combines map-side before
+    its shuffle, so a key holding a large share of the rows costs one partial
+    count per task rather than one task holding all of its rows.  Rows of the
+    repeated keys are then removed with an anti join whose key side is
+    broadcast when its size is checked to be small.  Idempotent.
     """
-    parted, window_keys, null_parts = _key_window(df, keys, ci_keys)
-    counted = parted.withColumn("__copies", F.count(F.lit(1)).over(Window.partitionBy(*window_keys)))
-    kept = counted.where(any_null(null_parts) | (F.col("__copies") == 1))
-    return kept.select(*df.columns)
+    keyed, key_cols = _binary_keys(df, keys, ci_keys)
+    complete = keyed.where(~any_null(key_cols))
+    repeated = (complete.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("__copies"))
+                .where(F.col("__copies") > 1).select(*key_cols))
+    return sized_join(keyed, repeated, key_cols, "left_anti").select(*df.columns)
 
 
 def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column],

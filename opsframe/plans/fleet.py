@@ -171,10 +171,18 @@ def _by_key(prepared: DataFrame) -> tuple[DataFrame, list[Column]]:
     return prepared.repartition(*_BINARY_KEY), [*map(F.col, _BINARY_KEY), ci("equipo")]
 
 
+def _key_columns() -> list[Column]:
+    """The work-operation key: binary parts first, the unit code collated last."""
+    return [*map(F.col, _BINARY_KEY), ci("equipo").alias("__unit")]
+
+
 def duplicate_keys(prepared: DataFrame) -> DataFrame:
-    """Work-operation keys found on more than one row, with their row count."""
-    parted, key = _by_key(prepared)
-    grouped = parted.groupBy(*key).agg(
+    """Work-operation keys found on more than one row, with their row count.
+
+    A grouped count: each task combines its rows per key before the shuffle,
+    so a key holding a large share of the rows is not gathered into one task.
+    """
+    grouped = prepared.groupBy(*_key_columns()).agg(
         F.min("equipo").alias("equipo"), F.count(F.lit(1)).alias("copies"))
     return grouped.where(F.col("copies") > 1).select(
         "equipo", "fecha", "numero_otm", "operacion", "copies")
@@ -183,23 +191,18 @@ def duplicate_keys(prepared: DataFrame) -> DataFrame:
 def dedup_audit(prepared: DataFrame) -> DataFrame:
     """One row: rows before the purge, rows after it, repeated keys left.
 
-    One pass over one shuffle: the purge's window count is reused.  Only keys
-    with a NULL part can still repeat after the purge; such groups (NULLs
-    grouped together) are counted once each.
+    Rows are counted per key with a grouped count (combined map-side), and
+    the per-key counts are summed.  Only keys with a NULL part can still
+    repeat after the purge; such groups (NULLs grouped together) count once.
     """
-    parted, key = _by_key(prepared)
-    counted = (parted
-               .withColumn("__copies", F.count(F.lit(1)).over(Window.partitionBy(*key)))
-               .withColumn("__copy_no", F.row_number().over(
-                   Window.partitionBy(*key).orderBy(F.lit(1)))))
-    null_key = cleaning.any_null(list(MAINTENANCE_KEY))
-    kept = null_key | (F.col("__copies") == 1)
-    # A NULL-keyed group left with copies is counted once, at its first row.
-    return counted.agg(
-        F.count(F.lit(1)).alias("rows_before"),
-        F.count_if(kept).alias("rows_after"),
-        F.count_if(null_key & (F.col("__copies") > 1) & (F.col("__copy_no") == 1))
-        .alias("duplicate_keys_left"),
+    per_key = prepared.groupBy(*_key_columns()).agg(F.count(F.lit(1)).alias("__copies"))
+    null_key = cleaning.any_null([*_BINARY_KEY, "__unit"])
+    copies = F.col("__copies")
+    return per_key.agg(
+        F.coalesce(F.sum(copies), F.lit(0)).alias("rows_before"),
+        F.coalesce(F.sum(F.when(null_key | (copies == 1), copies).otherwise(0)), F.lit(0))
+        .alias("rows_after"),
+        F.count_if(null_key & (copies > 1)).alias("duplicate_keys_left"),
     )
 
 
