@@ -15,6 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+# The same, with every ASCII character that is neither letter nor digit as a space.
+PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in LOWER)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -50,6 +52,14 @@ class _Powers:
 _POWERS = _Powers()
 
 
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of every range ``values[starts[i]:ends[i]]``, the same wherever it stands."""
+    up, down = _POWERS.upto(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
+    return mix64((sums[ends] - sums[starts]) * down[starts])
+
+
 @dataclass
 class Words:
     """Words of a block of texts: hashes, byte positions, and text boundaries.
@@ -65,49 +75,54 @@ class Words:
     first: np.ndarray
 
 
-def split_words(texts: list[str | None]) -> Words:
-    """Find and hash the words of every text; a null text has none."""
+def split_words(texts: list[str | None], table: bytes = LOWER) -> Words:
+    """Find and hash the words of every text, its bytes mapped by ``table``; a null text has none."""
     parts = [b"" if t is None else t.encode("utf-8", "surrogatepass") for t in texts]
-    data = (b" ".join(parts) + b" ").translate(LOWER)
+    data = (b" ".join(parts) + b" ").translate(table)
     buf = np.frombuffer(data, np.uint8)
     space = _IS_SPACE[buf]
     edge = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = edge[::2], edge[1::2]
     lengths = np.fromiter((len(p) + 1 for p in parts), np.int64, len(parts))
     first = np.searchsorted(starts, np.concatenate([[0], np.cumsum(lengths)]))
-    up, down = _POWERS.upto(len(buf) + 1)
-    sums = np.zeros(len(buf) + 1, np.uint64)
-    np.cumsum((buf.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
-    return Words(data, mix64((sums[ends] - sums[starts]) * down[starts]), starts, ends, first)
+    return Words(data, range_hashes(buf, starts, ends), starts, ends, first)
 
 
-def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ``size``-word shingles of every text, as sorted hashes and text boundaries.
+def rolling_shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """48-bit hash of the shingle that starts at every word, and which of them are whole.
 
-    A text with fewer words has one shingle, its whole word sequence; a text
-    without words has none.  Hashes keep 48 bits, so that the number of the
-    text fits above them and one plain sort orders a whole block.
+    In a text with fewer than ``size`` words, the first one starts a shingle
+    of the whole word sequence.
     """
-    n_texts, h = len(words.first) - 1, words.hashes
-    if n_texts > 1 << 16:
-        raise ValueError("a block holds at most 65,536 texts")
-    counts = np.diff(words.first)
+    h, counts = words.hashes, np.diff(words.first)
     rolled = np.zeros(len(h), np.uint64)
     for i in range(size):
         rolled *= _BASE
         rolled[:len(h) - i] += h[i:]
-    text = np.repeat(np.arange(n_texts, dtype=np.uint64), counts)
-    keep = np.ones(len(h), bool)
+    whole = np.ones(len(h), bool)
     for i in range(1, size):
         tail = words.first[1:] - i
-        keep[tail[tail >= words.first[:-1]]] = False
+        whole[tail[tail >= words.first[:-1]]] = False
     for i in np.flatnonzero((counts > 0) & (counts < size)):
         value = 0
         for x in h[words.first[i]:words.first[i + 1]].tolist():
             value = (value * int(_BASE) + x + 1) & 0xFFFFFFFFFFFFFFFF
-        rolled[words.first[i]], keep[words.first[i]] = value, True
-    keys = (text[keep] << np.uint64(48)) | (mix64(rolled[keep]) >> np.uint64(16))
-    keys.sort()
+        rolled[words.first[i]], whole[words.first[i]] = value, True
+    return mix64(rolled) >> np.uint64(16), whole
+
+
+def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``size``-word shingles of every text, as sorted hashes and text boundaries.
+
+    A text without words has none.  The number of the text goes above the 48
+    bits of a hash, so one plain sort orders a whole block.
+    """
+    n_texts = len(words.first) - 1
+    if n_texts > 1 << 16:
+        raise ValueError("a block holds at most 65,536 texts")
+    rolled, whole = rolling_shingles(words, size)
+    text = np.repeat(np.arange(n_texts, dtype=np.uint64), np.diff(words.first))
+    keys = np.sort((text[whole] << np.uint64(48)) | rolled[whole])
     new = np.ones(len(keys), bool)
     new[1:] = keys[1:] != keys[:-1]
     keys = keys[new]
