@@ -60,6 +60,14 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix64((sums[ends] - sums[starts]) * down[starts])
 
 
+def rolling_bytes(buf: np.ndarray, size: int) -> np.ndarray:
+    """64-bit hash of the ``size`` bytes from every position on."""
+    up, down = _POWERS.upto(len(buf) + 1)
+    sums = np.zeros(len(buf) + 1, np.uint64)
+    np.cumsum((buf.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
+    return mix64((sums[size:] - sums[:-size]) * down[:len(buf) - size + 1])
+
+
 @dataclass
 class Words:
     """Words of a block of texts: hashes, byte positions, and text boundaries.
