@@ -12,8 +12,8 @@ class Shard:
     """Transform of some byte strings: symbol before every suffix, in suffix order.
 
     The suffix at place ``i`` starts at byte ``offset[i]`` of string
-    ``string[i]``.  Symbol 0 stands for a string's end, so bytes are kept plus
-    one.  The ends come first and sort by the number of their string.
+    ``string[i]``.  Symbol 0 stands for a string's end; bytes are numbered from
+    1 on.  The ends come first and sort by the number of their string.
     """
 
     symbols: np.ndarray
@@ -22,35 +22,47 @@ class Shard:
     n_strings: int
 
 
-def build_shard(strings: list[bytes]) -> Shard:
-    """Sort the suffixes of ``strings`` by doubling the compared length."""
+def byte_numbers(strings: list[bytes]) -> np.ndarray:
+    """Number from 1 on for every byte that occurs, in byte order; they take one byte each if they can."""
+    used = np.bincount(np.frombuffer(b"".join(strings), np.uint8), minlength=256) > 0
+    return np.where(used, np.cumsum(used), 0).astype(np.uint8 if used.sum() < 256 else np.uint16)
+
+
+def build_shard(strings: list[bytes], numbers: np.ndarray) -> Shard:
+    """Sort the suffixes of ``strings``: first by a few packed symbols, then by doubling the compared length."""
     size = np.fromiter((len(s) + 1 for s in strings), np.int64, len(strings))
     end = np.cumsum(size) - 1
-    text = np.zeros(int(size.sum()), np.uint16)
+    text = np.zeros(int(size.sum()), numbers.dtype)
     inside = np.ones(len(text), bool)
     inside[end] = False
-    text[inside] = np.frombuffer(b"".join(strings), np.uint8).astype(np.uint16) + 1
+    text[inside] = numbers[np.frombuffer(b"".join(strings), np.uint8)]
     string = np.repeat(np.arange(len(strings)), size)
     left = end[string] - np.arange(len(text))  # bytes before the end of the string
+    bits, string_bits = int(numbers.max(initial=1)).bit_length(), len(strings).bit_length()
+    length = max(1, (63 - string_bits) // bits)
+    key = np.zeros(len(text), np.int64)
+    for i in range(length):
+        key <<= bits
+        key[:len(text) - i] |= np.where(left[:len(text) - i] >= i, text[i:], 0)
     # Ends are told apart by their string, so two suffixes never tie once an end is reached.
-    rank = np.where(inside, text.astype(np.int64) + len(strings), string)
-    length = 1
+    key = (key << string_bits) | np.where(left < length, string, 0)
+    longest = left.max(initial=0)
     while True:
-        after = np.zeros(len(text), np.int64)
-        reaches = left >= length
-        after[reaches] = rank[np.flatnonzero(reaches) + length] + 1
-        key = (rank << 32) | after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         key = key[order]
-        new = np.ones(len(key), np.int64)
+        new = np.ones(len(key), bool)
         new[1:] = key[1:] != key[:-1]
+        if length > longest or new.all():
+            break
         rank = np.empty(len(key), np.int64)
-        rank[order] = np.cumsum(new) - 1
+        rank[order] = np.cumsum(new)
+        key = rank << 32
+        reaches = np.flatnonzero(left >= length)
+        key[reaches] |= rank[reaches + length]
         length *= 2
-        if length > left.max(initial=0) or new.all():
-            break
     begin = end - size + 1
-    return Shard(np.where(order == begin[string[order]], 0, text[order - 1]), string[order], order - begin[string[order]], len(strings))
+    return Shard(np.where(order == begin[string[order]], 0, text[order - 1]).astype(text.dtype),
+                 string[order], order - begin[string[order]], len(strings))
 
 
 def merge_to_depth(a: Shard, b: Shard, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,10 +78,10 @@ def merge_to_depth(a: Shard, b: Shard, depth: int) -> tuple[np.ndarray, np.ndarr
     n_ends = a.n_strings + b.n_strings
     source = np.concatenate([np.zeros(len(a.symbols), bool), np.ones(len(b.symbols), bool)])
     group = np.zeros(len(source), np.int32)
-    symbols = np.empty(len(source), np.uint16)
+    symbols = np.empty(len(source), a.symbols.dtype)
     ends = np.concatenate([np.zeros(a.n_strings, bool), np.ones(b.n_strings, bool)])
     for _ in range(depth):
-        symbols[~source], symbols[source] = a.symbols, b.symbols
+        symbols[np.flatnonzero(~source)], symbols[np.flatnonzero(source)] = a.symbols, b.symbols
         order = np.argsort(symbols, kind="stable")[n_ends:]
         dealt, before = symbols[order], group[order]
         source = np.concatenate([ends, source[order]])
@@ -85,7 +97,8 @@ def shared_prefixes(strings: list[bytes], depth: int) -> tuple[np.ndarray, np.nd
     The strings are transformed in two shards, which are then merged.
     """
     half = (len(strings) + 1) // 2
-    a, b = build_shard(strings[:half]), build_shard(strings[half:])
+    numbers = byte_numbers(strings)
+    a, b = build_shard(strings[:half], numbers), build_shard(strings[half:], numbers)
     source, group = merge_to_depth(a, b, depth)
     string, offset = np.empty(len(source), np.int64), np.empty(len(source), np.int64)
     string[~source], string[source] = a.string, b.string + half

@@ -29,17 +29,18 @@ from opsframe.llm.blocks import text_blocks
 from opsframe.llm.bwt import shared_prefixes
 from opsframe.llm.wordhash import rolling_bytes
 from opsframe.operators.joins import sized_join
-from opsframe.session import storage_root
-from opsframe.sources.tables import write_fresh
+from opsframe.session import fresh_location, storage_root
 
 LENGTH = 50
 ANCHOR = 20
-# Anchors and snippet bytes that one task works on, about.
+# Anchors that one task compares, and snippet bytes whose suffixes are sorted together, about.  Sorting is
+# fastest while a batch fits into a processor's cache.
 ANCHORS_PER_PART = 2_000_000
-BYTES_PER_PART = 2_000_000
+BYTES_PER_PART = 250_000
 _KEY = 5  # bytes of an anchor's hash that are kept
 _PLACE = np.uint64((1 << 30) - 1)
 _LOWS, _HIGHS = "__removed_from", "__removed_to"
+_RANGES = f"doc_id bigint, {_LOWS} array<bigint>, {_HIGHS} array<bigint>"
 
 
 def find_anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -85,8 +86,7 @@ def _anchors(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             text, _, _, key = find_anchors(_bytes(block.column("text")))
-            pair = np.unique((text.astype(np.uint64) << np.uint64(8 * _KEY)) | key)
-            text, key = (pair >> np.uint64(8 * _KEY)).astype(np.int64), pair & np.uint64((1 << 8 * _KEY) - 1)
+            number = np.arange(len(text)) - np.searchsorted(text, text)
             ids, part = block.column("doc_id"), (key % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             bounds = np.searchsorted(part[order], np.arange(parts + 1))
@@ -94,35 +94,66 @@ def _anchors(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             for p in np.flatnonzero(np.diff(bounds)):
                 own = order[bounds[p]:bounds[p + 1]]
                 docs, counts = np.unique(text[own], return_counts=True)
-                rows.append((int(p), ids.take(pa.array(docs)).to_pylist(), counts.tolist(), _pack(key[own])))
+                rows.append((int(p), ids.take(pa.array(docs)).to_pylist(), counts.tolist(), _pack(key[own]), number[own].astype(np.uint32).tobytes()))
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array([r[0] for r in rows], pa.int32()), "ids": pa.array([r[1] for r in rows], pa.list_(pa.int64())),
-                "counts": pa.array([r[2] for r in rows], pa.list_(pa.int32())), "keys": pa.array([r[3] for r in rows], pa.binary())})
+                "counts": pa.array([r[2] for r in rows], pa.list_(pa.int32())), "keys": pa.array([r[3] for r in rows], pa.binary()), "numbers": pa.array([r[4] for r in rows], pa.binary())})
     return anchors
 
 
 def _shared(group: pa.Table) -> pa.Table:
-    """Anchors that occur in several documents, for each document that has them."""
+    """Numbers of the anchors that occur in several documents, for each document that has them."""
     keys = np.concatenate([_unpack(packed) for packed in group.column("keys").to_pylist()])
+    numbers = np.frombuffer(b"".join(group.column("numbers").to_pylist()), np.uint32)
     ids, counts = (group.column(name).combine_chunks().flatten().to_numpy() for name in ("ids", "counts"))
-    _, place, times = np.unique(keys, return_inverse=True, return_counts=True)
-    shared = times[place] > 1
-    ends = np.cumsum(counts)
-    kept = np.add.reduceat(shared, ends - counts, dtype=np.int64)
-    bounds = np.concatenate([[0], np.cumsum(kept)])
-    packed = _pack(keys[shared])
-    some = np.flatnonzero(kept)
-    return pa.table({"doc_id": ids[some], "keys": pa.array([packed[_KEY * bounds[i]:_KEY * bounds[i + 1]] for i in some], pa.binary())})
+    known, place = np.unique(keys, return_inverse=True)
+    owner = np.repeat(np.arange(len(ids)), counts)
+    # An anchor may occur often in one document: compare its first and last owner.
+    first, last = np.full(len(known), len(ids)), np.full(len(known), -1)
+    np.minimum.at(first, place, owner)
+    np.maximum.at(last, place, owner)
+    shared = (first != last)[place]
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(owner[shared], minlength=len(ids)))])
+    packed, some = numbers[shared].tobytes(), np.flatnonzero(np.diff(bounds))
+    return pa.table({"doc_id": ids[some], "numbers": pa.array([packed[4 * bounds[i]:4 * bounds[i + 1]] for i in some], pa.binary())})
+
+
+def _runs(lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Union of ranges as maximal runs; ranges that touch are one."""
+    order = np.argsort(lows, kind="stable")
+    lows, highs = lows[order], np.maximum.accumulate(highs[order])
+    opens = np.flatnonzero(np.concatenate([[True], lows[1:] > highs[:-1]]))
+    return lows[opens], highs[np.append(opens[1:], len(lows)) - 1]
+
+
+def _join_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        runs = []
+        for parts in batch.column("numbers").to_pylist():
+            number = np.frombuffer(b"".join(parts), np.uint32).astype(np.int64)
+            runs.append(_runs(number, number + 1))
+        yield _ranges_batch(batch.column("doc_id"), runs)
+
+
+def _join_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield _ranges_batch(batch.column("doc_id"), [
+            _runs(np.array(lows, np.int64), np.array(highs, np.int64))
+            for lows, highs in zip(batch.column(_LOWS).to_pylist(), batch.column(_HIGHS).to_pylist())])
+
+
+def _ranges_batch(ids: pa.Array, runs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([ids, *(pa.array([run[i] for run in runs], pa.list_(pa.int64())) for i in (0, 1))],
+                                      ["doc_id", _LOWS, _HIGHS])
 
 
 def _snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         texts = _bytes(block.column("text"))
         text, first, last, key = find_anchors(texts)
-        known = [_unpack(b"".join(parts)) for parts in block.column("shared").to_pylist()]
-        owner = np.repeat(np.arange(len(texts), dtype=np.uint64), [len(k) for k in known])
-        wanted = (owner << np.uint64(8 * _KEY)) | np.concatenate(known)
-        use = np.flatnonzero(np.isin((text.astype(np.uint64) << np.uint64(8 * _KEY)) | key, wanted))
+        begin = np.searchsorted(text, np.arange(len(texts)))
+        use = np.concatenate([np.arange(at + low, at + high) for at, lows, highs in zip(
+            begin, block.column(_LOWS).to_pylist(), block.column(_HIGHS).to_pylist()) for low, high in zip(lows, highs)])
         text, first, last = text[use], first[use], last[use]
         pieces = [texts[t][a:b] for t, a, b in zip(text.tolist(), first.tolist(), (last + LENGTH).tolist())]
         yield pa.RecordBatch.from_arrays([
@@ -149,19 +180,10 @@ def _repeats(group: pa.Table) -> pa.Table:
                      "low": pa.array(offset[first], pa.int64()), "high": pa.array(offset[last] + LENGTH, pa.int64()), "least": pa.array(least[first])})
 
 
-def removed_ranges(n_bytes: int, lows: np.ndarray, highs: np.ndarray) -> list[tuple[int, int]]:
-    """Union of byte ranges as maximal runs."""
-    edge = np.zeros(n_bytes + 1, np.int64)
-    np.add.at(edge, lows, 1)
-    np.add.at(edge, highs, -1)
-    change = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(edge) > 0])))
-    return list(zip(change[::2].tolist(), change[1::2].tolist()))
-
-
 def _spans(block: pa.RecordBatch) -> Iterator[tuple[bytes, list[tuple[int, int]], bytes]]:
     """Text, removed runs and remaining bytes of every row."""
     for text, lows, highs in zip(_bytes(block.column("text")), block.column(_LOWS).to_pylist(), block.column(_HIGHS).to_pylist()):
-        spans = removed_ranges(len(text), np.array(lows, np.int64), np.array(highs, np.int64)) if lows else []
+        spans = list(zip(lows or (), highs or ()))
         ends = [0, *(end for _, end in spans)]
         yield text, spans, b"".join(text[a:b] for a, b in zip(ends, [*(start for start, _ in spans), len(text)]))
 
@@ -187,7 +209,7 @@ def _cut_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """Byte ranges to remove, possibly overlapping, for each document that has any."""
+    """Byte ranges to remove, as maximal runs, for each document that has any."""
     spark = docs.sparkSession
     storage_root(spark)
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_a"), F.xxhash64(F.lit(7), "text").alias("text_b"),
@@ -199,12 +221,14 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     n_bytes = keyed.agg(F.sum("size")).first()[0] or 0
     parts = max(1, math.ceil(n_bytes / 16 / ANCHORS_PER_PART))
     distinct = marked.where(~F.col("copied")).select("doc_id", "text")
-    shared = distinct.mapInArrow(_anchors(parts), "part int, ids array<bigint>, counts array<int>, keys binary").groupBy(
-        "part").applyInArrow(_shared, "doc_id bigint, keys binary").groupBy("doc_id").agg(F.collect_list("keys").alias("shared"))
-    found = spark.read.parquet(write_fresh(
-        sized_join(distinct, shared, ["doc_id"], "inner").select("doc_id", "text", "shared").mapInArrow(
-            _snippets, "doc_id bigint, start bigint, anchor bigint, snippet binary").withColumn(
-            "text_a", F.xxhash64("snippet")).withColumn("text_b", F.xxhash64(F.lit(7), "snippet")), spark, "snippets"))
+    shared = distinct.mapInArrow(_anchors(parts), "part int, ids array<bigint>, counts array<int>, keys binary, numbers binary").groupBy(
+        "part").applyInArrow(_shared, "doc_id bigint, numbers binary").groupBy("doc_id").agg(
+        F.collect_list("numbers").alias("numbers")).mapInArrow(_join_numbers, _RANGES)
+    # Neighbouring snippets overlap, so they are stored well compressed.
+    location = fresh_location(spark, "snippets")
+    sized_join(distinct, shared, ["doc_id"], "inner").select("doc_id", "text", _LOWS, _HIGHS).mapInArrow(
+        _snippets, "doc_id bigint, start bigint, anchor bigint, snippet binary").write.option("compression", "zstd").parquet(location)
+    found = spark.read.parquet(location).withColumn("text_a", F.xxhash64("snippet")).withColumn("text_b", F.xxhash64(F.lit(7), "snippet"))
     unique = found.groupBy("anchor", "text_a", "text_b").agg(
         F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.first("snippet").alias("snippet"))
     n_snippets = found.agg(F.approx_count_distinct("text_a")).first()[0]
@@ -212,7 +236,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     repeats = unique.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(batches)).alias("batch")).applyInArrow(
         _repeats, "text_a bigint, text_b bigint, low bigint, high bigint, least bigint")
     ranges = found.select("doc_id", "start", "text_a", "text_b").join(repeats, ["text_a", "text_b"]).where("least < doc_id").groupBy(
-        "doc_id").agg(F.collect_list(F.col("start") + F.col("low")).alias(_LOWS), F.collect_list(F.col("start") + F.col("high")).alias(_HIGHS))
+        "doc_id").agg(F.collect_list(F.col("start") + F.col("low")).alias(_LOWS), F.collect_list(F.col("start") + F.col("high")).alias(_HIGHS)).mapInArrow(
+        _join_ranges, _RANGES)
     whole = marked.where("copied").select("doc_id", F.array(F.lit(0).cast("bigint")).alias(_LOWS), F.array("size").alias(_HIGHS))
     return ranges.unionByName(whole)
 
