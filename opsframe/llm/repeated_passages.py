@@ -96,13 +96,13 @@ def _anchors(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 docs, counts = np.unique(text[own], return_counts=True)
                 rows.append((int(p), ids.take(pa.array(docs)).to_pylist(), counts.tolist(), _pack(key[own]), number[own].astype(np.uint32).tobytes()))
             yield pa.RecordBatch.from_pydict({
-                "part": pa.array([r[0] for r in rows], pa.int32()), "ids": pa.array([r[1] for r in rows], pa.list_(pa.int64())),
+                "block": pa.array([ids[0].as_py()] * len(rows), pa.int64()), "part": pa.array([r[0] for r in rows], pa.int32()), "ids": pa.array([r[1] for r in rows], pa.list_(pa.int64())),
                 "counts": pa.array([r[2] for r in rows], pa.list_(pa.int32())), "keys": pa.array([r[3] for r in rows], pa.binary()), "numbers": pa.array([r[4] for r in rows], pa.binary())})
     return anchors
 
 
 def _shared(group: pa.Table) -> pa.Table:
-    """Numbers of the anchors that occur in several documents, for each document that has them."""
+    """Numbers of the anchors that occur in several documents, a row for each block of text."""
     keys = np.concatenate([_unpack(packed) for packed in group.column("keys").to_pylist()])
     numbers = np.frombuffer(b"".join(group.column("numbers").to_pylist()), np.uint32)
     ids, counts = (group.column(name).combine_chunks().flatten().to_numpy() for name in ("ids", "counts"))
@@ -113,9 +113,17 @@ def _shared(group: pa.Table) -> pa.Table:
     np.minimum.at(first, place, owner)
     np.maximum.at(last, place, owner)
     shared = (first != last)[place]
-    bounds = np.concatenate([[0], np.cumsum(np.bincount(owner[shared], minlength=len(ids)))])
-    packed, some = numbers[shared].tobytes(), np.flatnonzero(np.diff(bounds))
-    return pa.table({"doc_id": ids[some], "numbers": pa.array([packed[4 * bounds[i]:4 * bounds[i + 1]] for i in some], pa.binary())})
+    left = np.bincount(owner[shared], minlength=len(ids))
+    n_docs = np.array([len(x) for x in group.column("ids").to_pylist()])
+    docs = np.concatenate([[0], np.cumsum(n_docs)])
+    ends = np.concatenate([[0], np.cumsum(left)])[docs]
+    packed = numbers[shared].tobytes()
+    some = np.flatnonzero(np.diff(ends))
+    return pa.table({
+        "block": group.column("block").take(pa.array(some)),
+        "ids": pa.array([ids[a:b] for a, b in zip(docs[some], docs[some + 1])], pa.list_(pa.int64())),
+        "counts": pa.array([left[a:b] for a, b in zip(docs[some], docs[some + 1])], pa.list_(pa.int32())),
+        "numbers": pa.array([packed[4 * ends[i]:4 * ends[i + 1]] for i in some], pa.binary())})
 
 
 def _runs(lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,13 +134,14 @@ def _runs(lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return lows[opens], highs[np.append(opens[1:], len(lows)) - 1]
 
 
-def _join_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        runs = []
-        for parts in batch.column("numbers").to_pylist():
-            number = np.frombuffer(b"".join(parts), np.uint32).astype(np.int64)
-            runs.append(_runs(number, number + 1))
-        yield _ranges_batch(batch.column("doc_id"), runs)
+def _join_numbers(block: pa.Table) -> pa.Table:
+    """Runs of shared anchors for every document of a block."""
+    ids = np.repeat(*(block.column(name).combine_chunks().flatten().to_numpy() for name in ("ids", "counts")))
+    number = np.frombuffer(b"".join(block.column("numbers").to_pylist()), np.uint32).astype(np.int64)
+    order = np.argsort(ids, kind="stable")
+    docs, first = np.unique(ids[order], return_index=True)
+    runs = [_runs(own, own + 1) for own in np.split(number[order], first[1:])]
+    return pa.Table.from_batches([_ranges_batch(pa.array(docs), runs)])
 
 
 def _join_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,9 +230,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     n_bytes = keyed.agg(F.sum("size")).first()[0] or 0
     parts = max(1, math.ceil(n_bytes / 16 / ANCHORS_PER_PART))
     distinct = marked.where(~F.col("copied")).select("doc_id", "text")
-    shared = distinct.mapInArrow(_anchors(parts), "part int, ids array<bigint>, counts array<int>, keys binary, numbers binary").groupBy(
-        "part").applyInArrow(_shared, "doc_id bigint, numbers binary").groupBy("doc_id").agg(
-        F.collect_list("numbers").alias("numbers")).mapInArrow(_join_numbers, _RANGES)
+    shared = distinct.mapInArrow(_anchors(parts), "block bigint, part int, ids array<bigint>, counts array<int>, keys binary, numbers binary").groupBy(
+        "part").applyInArrow(_shared, "block bigint, ids array<bigint>, counts array<int>, numbers binary").groupBy(
+        "block").applyInArrow(_join_numbers, _RANGES)
     # Neighbouring snippets overlap, so they are stored well compressed.
     location = fresh_location(spark, "snippets")
     sized_join(distinct, shared, ["doc_id"], "inner").select("doc_id", "text", _LOWS, _HIGHS).mapInArrow(
