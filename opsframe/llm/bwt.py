@@ -9,43 +9,52 @@ import numpy as np
 
 @dataclass
 class Shard:
-    """Transform of some byte strings: symbol before every suffix, in suffix order.
+    """Transform of some byte strings: the symbols before every suffix, in suffix order.
 
     The suffix at place ``i`` starts at byte ``offset[i]`` of string
-    ``string[i]``.  Symbol 0 stands for a string's end; bytes are numbered from
-    1 on.  The ends come first and sort by the number of their string.
+    ``string[i]``, and ``before[i]`` packs the ``step`` symbols that precede it,
+    -1 if there are fewer.  Symbol 0 stands for a string's end; bytes are
+    numbered from 1 on.  ``short`` packs the suffixes of under ``step`` bytes,
+    filled up with 0; no other suffix is long enough to precede from.
     """
 
-    symbols: np.ndarray
+    before: np.ndarray
+    short: np.ndarray
     string: np.ndarray
     offset: np.ndarray
-    n_strings: int
 
 
 def byte_numbers(strings: list[bytes]) -> np.ndarray:
-    """Number from 1 on for every byte that occurs, in byte order; they take one byte each if they can."""
+    """Number from 1 on for every byte that occurs, in byte order."""
     used = np.bincount(np.frombuffer(b"".join(strings), np.uint8), minlength=256) > 0
-    return np.where(used, np.cumsum(used), 0).astype(np.uint8 if used.sum() < 256 else np.uint16)
+    return np.where(used, np.cumsum(used), 0)
 
 
-def build_shard(strings: list[bytes], numbers: np.ndarray) -> Shard:
+def _pack(text: np.ndarray, left: np.ndarray, length: int, bits: int) -> np.ndarray:
+    """The first ``length`` symbols of every suffix in one integer; those past its end are 0."""
+    key = np.zeros(len(text), np.int64)
+    for i in range(length):
+        key <<= bits
+        reach = max(0, len(text) - i)
+        key[:reach] |= np.where(left[:reach] >= i, text[i:], 0)
+    return key
+
+
+def build_shard(strings: list[bytes], numbers: np.ndarray, step: int) -> Shard:
     """Sort the suffixes of ``strings``: first by a few packed symbols, then by doubling the compared length."""
     size = np.fromiter((len(s) + 1 for s in strings), np.int64, len(strings))
     end = np.cumsum(size) - 1
-    text = np.zeros(int(size.sum()), numbers.dtype)
+    text = np.zeros(int(size.sum()), np.int64)
     inside = np.ones(len(text), bool)
     inside[end] = False
     text[inside] = numbers[np.frombuffer(b"".join(strings), np.uint8)]
     string = np.repeat(np.arange(len(strings)), size)
     left = end[string] - np.arange(len(text))  # bytes before the end of the string
     bits, string_bits = int(numbers.max(initial=1)).bit_length(), len(strings).bit_length()
+    ahead = _pack(text, left, step, bits)
     length = max(1, (63 - string_bits) // bits)
-    key = np.zeros(len(text), np.int64)
-    for i in range(length):
-        key <<= bits
-        key[:len(text) - i] |= np.where(left[:len(text) - i] >= i, text[i:], 0)
     # Ends are told apart by their string, so two suffixes never tie once an end is reached.
-    key = (key << string_bits) | np.where(left < length, string, 0)
+    key = (_pack(text, left, length, bits) << string_bits) | np.where(left < length, string, 0)
     longest = left.max(initial=0)
     while True:
         order = np.argsort(key)
@@ -60,35 +69,37 @@ def build_shard(strings: list[bytes], numbers: np.ndarray) -> Shard:
         reaches = np.flatnonzero(left >= length)
         key[reaches] |= rank[reaches + length]
         length *= 2
-    begin = end - size + 1
-    return Shard(np.where(order == begin[string[order]], 0, text[order - 1]).astype(text.dtype),
-                 string[order], order - begin[string[order]], len(strings))
+    offset = order - (end - size + 1)[string[order]]
+    return Shard(np.where(offset >= step, ahead[np.maximum(order - step, 0)], -1), ahead[left < step], string[order], offset)
 
 
-def merge_to_depth(a: Shard, b: Shard, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def merge_to_depth(a: Shard, b: Shard, depth: int, step: int) -> tuple[np.ndarray, np.ndarray]:
     """Interleave two shards and find which suffixes share their first ``depth`` bytes.
 
     Returns, in merged order, which shard each suffix comes from, and a group
     number that is equal for suffixes with the same first ``depth`` bytes.
-    Round h refines an interleave that is right for h - 1 bytes: walking it in
-    order and dealing each suffix's predecessor out by the symbol between them
-    makes it right for h bytes.  Neighbours part in the round in which their
-    common prefix ends, which gives the common prefixes without comparing text.
+    A round refines an interleave that is right for h bytes: every suffix deals
+    out the one that starts ``step`` bytes earlier, by the symbols between them,
+    which makes it right for h + ``step`` bytes.  Neighbours part in the round in
+    which their common prefix ends, which gives the common prefixes without
+    comparing text.  ``depth`` is a multiple of ``step``.
     """
-    n_ends = a.n_strings + b.n_strings
-    source = np.concatenate([np.zeros(len(a.symbols), bool), np.ones(len(b.symbols), bool)])
-    group = np.zeros(len(source), np.int32)
-    symbols = np.empty(len(source), a.symbols.dtype)
-    ends = np.concatenate([np.zeros(a.n_strings, bool), np.ones(b.n_strings, bool)])
-    for _ in range(depth):
-        symbols[np.flatnonzero(~source)], symbols[np.flatnonzero(source)] = a.symbols, b.symbols
-        order = np.argsort(symbols, kind="stable")[n_ends:]
-        dealt, before = symbols[order], group[order]
-        source = np.concatenate([ends, source[order]])
-        parts = np.ones(len(source), bool)
-        parts[n_ends + 1:] = (dealt[1:] != dealt[:-1]) | (before[1:] != before[:-1])
-        group = np.cumsum(parts, dtype=np.int32)
-    return source, group
+    n = len(a.before) + len(b.before)
+    places = (2 * n + 1).bit_length()
+    short = np.concatenate([a.short << places, (b.short << places) | 1])
+    # Twice the group, plus 1 for the second shard.  Within a group, a shard's own suffixes keep their order.
+    member = np.repeat([0, 1], [len(a.before), len(b.before)])
+    before = np.empty(n, np.int64)
+    for _ in range(depth // step):
+        from_b = (member & 1).astype(bool)
+        before[np.flatnonzero(~from_b)], before[np.flatnonzero(from_b)] = a.before, b.before
+        dealt = before >= 0
+        key = np.sort(np.concatenate([short, ((before << places) | member)[dealt]]))
+        group = key >> 1
+        member = np.zeros(n, np.int64)
+        np.cumsum(group[1:] != group[:-1], out=member[1:])
+        member = (member << 1) | (key & 1)
+    return (member & 1).astype(bool), member >> 1
 
 
 def shared_prefixes(strings: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,12 +108,14 @@ def shared_prefixes(strings: list[bytes], depth: int) -> tuple[np.ndarray, np.nd
     The strings are transformed in two shards, which are then merged.
     """
     half = (len(strings) + 1) // 2
-    numbers = byte_numbers(strings)
-    a, b = build_shard(strings[:half], numbers), build_shard(strings[half:], numbers)
-    source, group = merge_to_depth(a, b, depth)
+    numbers, size = byte_numbers(strings), np.fromiter((len(s) for s in strings), np.int64, len(strings))
+    # As many symbols a round as fit into an integer beside the group.
+    room = 62 - int(2 * (size + 1).sum() + 1).bit_length()
+    step = max(s for s in range(1, depth + 1) if depth % s == 0 and (s == 1 or s * int(numbers.max(initial=1)).bit_length() <= room))
+    a, b = build_shard(strings[:half], numbers, step), build_shard(strings[half:], numbers, step)
+    source, group = merge_to_depth(a, b, depth, step)
     string, offset = np.empty(len(source), np.int64), np.empty(len(source), np.int64)
     string[~source], string[source] = a.string, b.string + half
     offset[~source], offset[source] = a.offset, b.offset
-    size = np.fromiter((len(s) for s in strings), np.int64, len(strings))
     whole = offset + depth <= size[string]
     return string[whole], offset[whole], group[whole]

@@ -32,7 +32,7 @@ from opsframe.operators.joins import sized_join
 from opsframe.session import fresh_location, storage_root
 
 LENGTH = 50
-ANCHOR = 20
+ANCHOR = 16
 # Anchors that one task compares, and snippet bytes whose suffixes are sorted together, about.  Sorting is
 # fastest while a batch fits into a processor's cache.
 ANCHORS_PER_PART = 2_000_000
