@@ -4,8 +4,8 @@
    scatters the shingles; a second one, shifted by 1, 2, 3, ... places, gives
    all coordinates of the signature.  So two permutations replace hundreds.
 2. Documents with the same shingle set are one class.  Classes that agree on
-   all rows of a band are candidates; each is tied to the band's smallest
-   class, never to every other one.  The components of these ties are groups
+   all rows of a band are candidates; each is tied to the smallest class met
+   in any band, never to every other one.  The components of these ties are groups
    that no true link can leave, but for the chance of a missed band.
 3. Groups are cut into parts of bounded size.  Each pair of parts is one unit
    of work: it compares full shingle sets as bit sets and returns one link per
@@ -158,7 +158,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_size: int = 5, threshold: flo
     keyed = classes.select("doc_id", F.posexplode("bands").alias("band", "key"))
     centres = (keyed.groupBy("band", "key").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
                .where("centre < last").drop("last"))
-    ties = keyed.join(centres, ["band", "key"]).where("doc_id <> centre").select("doc_id", "centre").distinct()
+    # Each class is tied to the smallest of its centres, and so are its other centres.  Members of a large group
+    # share most centres, so this leaves little more than one tie for each.
+    met = keyed.join(centres, ["band", "key"]).groupBy("doc_id").agg(F.collect_set("centre").alias("centres"))
+    ties = met.select(F.explode(F.array_append("centres", F.col("doc_id"))).alias("doc_id"), F.array_min("centres").alias("centre")).where(
+        "doc_id <> centre").distinct()
     groups = connected_components(ties, "doc_id", "centre").withColumnRenamed("id", "doc_id")
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / F.lit(PART_SIZE)).cast("int").alias("parts"))
     members = groups.join(sizes, "component")
