@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,28 +82,7 @@ def find_duplicate_keys(df: DataFrame, keys: Sequence[str], ci_keys: Sequence[st
     return grouped.where(F.col(count_name) > 1).select(*keys, count_name)
 
 
-def _key_window(df: DataFrame, keys: Sequence[str],
-                ci_keys: Sequence[str]) -> tuple[DataFrame, list[Column], list[str]]:
-    """Partition ``df`` for a window over ``keys`` and return the window's key columns.
-
-    The rows are hash-partitioned on the binary key parts only; the window
-    adds the collated parts as trailing keys.  That partitioning already
-    groups every key, so Spark adds no second shuffle, and the sort compares
-    collated text only between rows that tie on every binary part.  Without a
-    binary part, text keys are first mapped to canonical spellings.
-    """
-    plain = [k for k in keys if k not in ci_keys]
-    if not plain:
-        out, binary = df, []
-        for k in keys:
-            out = with_canonical(out, k, f"__canon_{k}")
-            binary.append(f"__canon_{k}")
-        return out, [F.col(b) for b in binary], binary
-    return (df.repartition(*plain), [*map(F.col, plain), *[ci(k) for k in ci_keys]],
-            list(keys))
-
-
-def _binary_keys(df: DataFrame, keys: Sequence[str],
+def binary_keys(df: DataFrame, keys: Sequence[str],
                  ci_keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Give every case/accent-insensitive key part a binary canonical column.
 
@@ -131,18 +110,22 @@ def purge_duplicate_keys(df: DataFrame, keys: Sequence[str], ci_keys: Sequence[s
     repeated keys are then removed with an anti join whose key side is
     broadcast when its size is checked to be small.  Idempotent.
     """
-    keyed, key_cols = _binary_keys(df, keys, ci_keys)
+    keyed, key_cols = binary_keys(df, keys, ci_keys)
     complete = keyed.where(~any_null(key_cols))
     repeated = (complete.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("__copies"))
                 .where(F.col("__copies") > 1).select(*key_cols))
     return sized_join(keyed, repeated, key_cols, "left_anti").select(*df.columns)
 
 
-def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                       ci_keys: Sequence[str] = ()) -> DataFrame:
-    """Keep one row per key: the first in ``order``; rows with a NULL key part all stay."""
-    parted, window_keys, null_parts = _key_window(df, keys, ci_keys)
-    w = Window.partitionBy(*window_keys).orderBy(*order)
-    numbered = parted.withColumn("__rn", F.row_number().over(w))
-    kept = numbered.where(any_null(null_parts) | (F.col("__rn") == 1))
-    return kept.select(*df.columns)
+    """Keep one row per key: the smallest by the columns ``order``, then by the others, NULLs first.
+
+    Rows with a NULL key part all stay.  The smallest row combines before the
+    shuffle, so a key with a large share of the rows costs one row per task.
+    """
+    keyed, key_cols = binary_keys(df, keys, ci_keys)
+    row = F.struct(*order, *[c for c in df.columns if c not in order])
+    first = keyed.where(~any_null(key_cols)).groupBy(*key_cols).agg(F.min(row).alias("__row"))
+    return keyed.where(any_null(key_cols)).select(*df.columns).unionByName(
+        first.select("__row.*").select(*df.columns))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opsframe.functions.dates import parse_date_dmy
-from opsframe.functions.numeric import exact_pct, exact_ratio
+from opsframe.functions.numeric import exact_mean, exact_pct, exact_ratio
 from opsframe.functions.text import ci, contains_ci, equals_ci
 from opsframe.operators import cleaning
 from opsframe.operators.canonical import with_canonical
@@ -93,11 +93,10 @@ def purge_duplicates(prepared: DataFrame) -> DataFrame:
     return cleaning.purge_duplicate_keys(prepared, MAINTENANCE_KEY, ci_keys=("equipo",))
 
 
-def keep_first_order() -> list[Column]:
+def keep_first_order() -> list[str]:
     """Row order deciding which copy of a key survives ``dedupe_keep_first``."""
     key_first = ["fecha", "equipo", "numero_otm", "operacion"]
-    rest = [c for c in PURGED_COLUMNS if c not in key_first]
-    return [F.col(c).asc_nulls_first() for c in (*key_first, *rest)]
+    return [*key_first, *[c for c in PURGED_COLUMNS if c not in key_first]]
 
 
 def dedupe_keep_first(prepared: DataFrame) -> DataFrame:
@@ -162,15 +161,6 @@ def parsed_dates_preview(raw: DataFrame) -> DataFrame:
 _BINARY_KEY = ["fecha", "numero_otm", "operacion"]
 
 
-def _by_key(prepared: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """Rows hash-partitioned on the binary key parts, and the full key's columns.
-
-    Grouping or windowing on the returned columns needs no further shuffle;
-    the unit code joins as a collated trailing key.
-    """
-    return prepared.repartition(*_BINARY_KEY), [*map(F.col, _BINARY_KEY), ci("equipo")]
-
-
 def _key_columns() -> list[Column]:
     """The work-operation key: binary parts first, the unit code collated last."""
     return [*map(F.col, _BINARY_KEY), ci("equipo").alias("__unit")]
@@ -225,9 +215,8 @@ def quality_report(raw: DataFrame, quarantine_location: str | None = None) -> Da
     """One row of defect counts over the raw log.
 
     Rows whose date text does not parse are written, raw text kept, to
-    ``quarantine_location`` when it is given.  The counts come from one
-    shuffle: the purge's window partitions rows by key, and exact copies (all
-    columns equal) always share a key, so their window needs no new shuffle.
+    ``quarantine_location`` when it is given.  Equal rows are counted first and
+    keys from those counts; both combine before their shuffle.
     """
     r = rename(raw).withColumn("fecha_text", F.col("fecha")).withColumn(
         "fecha", parse_date_dmy("fecha"))
@@ -236,23 +225,26 @@ def quality_report(raw: DataFrame, quarantine_location: str | None = None) -> Da
         quarantined = r.where(bad_date).select(
             *[F.col("fecha_text").alias(c) if c == "fecha" else F.col(c) for c in PURGED_COLUMNS])
         quarantined.write.mode("errorifexists").parquet(quarantine_location)
-    parted, key = _by_key(r)
-    every = [*key, *[F.col(c) for c in PURGED_COLUMNS if c != "fecha"], F.col("fecha_text")]
-    counted = (parted
-               .withColumn("__copies", F.count(F.lit(1)).over(Window.partitionBy(*key)))
-               .withColumn("__copy_no", F.row_number().over(
-                   Window.partitionBy(*every).orderBy(F.lit(1)))))
-    null_key = cleaning.any_null(list(MAINTENANCE_KEY))
-    return counted.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col("__copy_no") > 1).alias("exact_copies"),
-        F.count_if(bad_date).alias("bad_dates"),
-        F.count_if(F.col("fecha_text").isNull()).alias("null_dates"),
-        F.count_if(null_key).alias("null_key_rows"),
-        F.count_if(~null_key & (F.col("__copies") > 1)).alias("repeated_key_rows"),
-        F.count_if(F.col(TIME) == 0).alias("zero_time"),
-        F.count_if(F.col(SYSTEM).isNull()).alias("null_system"),
-    )
+    keyed, key = cleaning.binary_keys(r, MAINTENANCE_KEY, ["equipo"])
+    null_key = cleaning.any_null(key)
+    n = F.col("n")
+    equal = keyed.groupBy(*dict.fromkeys([*key, *PURGED_COLUMNS, "fecha_text"])).agg(F.count(F.lit(1)).alias("n"))
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, n)), F.lit(0))
+
+    per_key = equal.groupBy(*key).agg(
+        F.sum("n").alias("n"), F.sum(n - 1).alias("exact_copies"), rows_where(bad_date).alias("bad_dates"),
+        rows_where(F.col("fecha_text").isNull()).alias("null_dates"), rows_where(F.col(TIME) == 0).alias("zero_time"),
+        rows_where(F.col(SYSTEM).isNull()).alias("null_system"))
+
+    def all_of(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).alias(name)
+
+    return per_key.agg(
+        all_of("n").alias("row_count"), all_of("exact_copies"), all_of("bad_dates"), all_of("null_dates"),
+        rows_where(null_key).alias("null_key_rows"), rows_where(~null_key & (n > 1)).alias("repeated_key_rows"),
+        all_of("zero_time"), all_of("null_system"))
 
 
 # --------------------------------------------------------------------------
@@ -476,3 +468,19 @@ def approx_repair_time_quantiles(c: DataFrame, accuracy: int = 10_000) -> DataFr
     return g.where(F.col("n") > 0).select(
         SYSTEM, "n", F.col("__q")[0].cast("int").alias("p50"),
         F.col("__q")[1].cast("int").alias("p90"))
+
+
+def unit_downtime_gaps(c: DataFrame) -> DataFrame:
+    """Days between a unit's consecutive repair dates, with the unit's mean gap.
+
+    The log is first reduced to distinct dates per unit, so a busy unit costs
+    one row for each date that it was worked on.
+    """
+    dated = with_canonical(c.select("equipo", "fecha").where("fecha is not null"), "equipo", "unit")
+    days = dated.select(F.col("unit").alias("equipo"), "fecha").distinct()
+    unit = Window.partitionBy("equipo")
+    gaps = days.withColumn("previous_date", F.lag("fecha").over(unit.orderBy("fecha")))
+    all_days = F.datediff(F.max("fecha").over(unit), F.min("fecha").over(unit))
+    spans = gaps.withColumn("__days", all_days).withColumn("__gaps", F.count("previous_date").over(unit))
+    return spans.select("equipo", "fecha", "previous_date", F.datediff("fecha", "previous_date").alias("gap_days"),
+                        exact_mean("__days", "__gaps", 2).alias("avg_gap_days"))

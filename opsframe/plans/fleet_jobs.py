@@ -161,8 +161,8 @@ def fleet_time_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landing(data_dir: str, table: str) -> str:
-    # Raw files named after the table land beside the other tables.
-    return f"{data_dir.rstrip('/')}/{table}*.parquet"
+    # A stream reads a pattern; this one matches exactly the table, be it a file or a folder of files.
+    return f"{data_dir.rstrip('/')}/{{{table}.parquet}}"
 
 
 def fleet_incremental_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,3 +182,7 @@ def fleet_stream_time_by_system(spark: SparkSession, data_dir: str) -> DataFrame
 def fleet_repair_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from opsframe.plans.models import repair_time_model
     return repair_time_model(_clean(spark, data_dir))
+
+
+def fleet_unit_downtime_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.unit_downtime_gaps(_clean(spark, data_dir))

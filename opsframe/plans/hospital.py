@@ -511,3 +511,23 @@ def quality_report(patients: DataFrame, sw: DataFrame, ss: DataFrame,
         repeated.alias("repeated_ids"),
         "bad_arrivals", "bad_departures", "null_departures", "reversed_stays", "null_services",
         week_copies.alias("week_copies"), null_present.alias("null_present"))
+
+
+def absence_streaks(schedule: DataFrame) -> DataFrame:
+    """Longest run of consecutive scheduled weeks that each employee was absent.
+
+    A week counts as absent when a shift was missed and none was worked.  A
+    week without a shift does not end a streak; the earliest of equals is shown.
+    """
+    missed, worked = F.count_if(F.col("present") == 0), F.count_if(F.col("present") == 1)
+    weeks = schedule.groupBy("staff_id", "week").agg(((missed > 0) & (worked == 0)).alias("absent"))
+    in_order = Window.partitionBy("staff_id").orderBy("week")
+    # The number of weeks so far that were not absent names a streak.
+    streaks = weeks.withColumn("streak", F.count_if(~F.col("absent")).over(in_order)).groupBy("staff_id", "streak").agg(
+        F.count("week").alias("weeks"), F.count_if("absent").alias("length"),
+        F.min(F.when(F.col("absent"), F.col("week"))).alias("start"), F.max(F.when(F.col("absent"), F.col("week"))).alias("end"))
+    longest = F.min(F.struct((-F.col("length")).alias("length"), "start", "end"))
+    found = streaks.groupBy("staff_id").agg(F.sum("weeks").alias("scheduled_weeks"), F.sum("length").alias("absent_weeks"),
+                                            longest.alias("longest"))
+    return found.select("staff_id", "scheduled_weeks", "absent_weeks", (-F.col("longest.length")).alias("longest_streak"),
+                        F.col("longest.start").alias("streak_start"), F.col("longest.end").alias("streak_end"))

@@ -199,8 +199,8 @@ def hospital_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landing(data_dir: str, table: str) -> str:
-    # Raw files named after the table land beside the other tables.
-    return f"{data_dir.rstrip('/')}/{table}*.parquet"
+    # A stream reads a pattern; this one matches exactly the table, be it a file or a folder of files.
+    return f"{data_dir.rstrip('/')}/{{{table}.parquet}}"
 
 
 def hospital_stream_absence_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,3 +220,7 @@ def hospital_stream_patients_by_service(spark: SparkSession, data_dir: str) -> D
 def hospital_refusal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from opsframe.plans.models import refusal_forecast
     return refusal_forecast(h.read_services_weekly(spark, data_dir))
+
+
+def hospital_staff_absence_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return h.absence_streaks(h.read_staff_schedule(spark, data_dir))

@@ -42,9 +42,9 @@ def storage_root(spark: SparkSession) -> str:
     """Folder under which jobs write tables, checkpoints and stream state.
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``
-    (or the one set with ``SparkContext.setCheckpointDir``).  Only when the
-    session names none, as in a local test session, a folder is created here
-    and registered as the session's checkpoint folder.
+    (or the one set with ``SparkContext.setCheckpointDir``).  A local session
+    that names none gets a temporary folder.  On a cluster that would scatter
+    files over the executors' own disks, so there it is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -54,6 +54,8 @@ def storage_root(spark: SparkSession) -> str:
     if conf_root:
         sc.setCheckpointDir(conf_root)
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="opsframe-"))
     return sc.getCheckpointDir().rstrip("/")
 

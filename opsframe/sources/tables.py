@@ -24,20 +24,26 @@ def scan_table(spark: SparkSession, base_dir: str, name: str,
 
 
 def ingest_csv(spark: SparkSession, path: str, schema: T.StructType,
-               header_names: dict[str, str] | None = None) -> DataFrame:
+               header_names: dict[str, str] | None = None, multi_line: bool = True) -> DataFrame:
     """Load a raw CSV export with a header row, dates kept as text.
 
+    Quotes inside a quoted field are doubled, as spreadsheets write them.  A
+    value that does not fit its column's type becomes NULL.  With
+    ``multi_line`` a quoted field may hold line breaks, but Spark then reads
+    each file in one task; turn it off for large files without such fields.
+
     ``header_names`` maps export headers to schema names; the file's columns
     are renamed through it and then typed by ``schema``, so files whose header
     spells the first column with or without a byte-order mark both load.
     """
-    text = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+    text = (spark.read.option("header", True).option("encoding", "UTF-8").option("escape", '"')
+            .option("multiLine", multi_line).csv(path))
     mapping = header_names or {}
     renamed = text.withColumnsRenamed({c: mapping[c] for c in text.columns if c in mapping})
     missing = [f.name for f in schema.fields if f.name not in renamed.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
-    return renamed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return renamed.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def create_table(spark: SparkSession, schema: T.StructType, location: str,

@@ -79,7 +79,7 @@ class IncrementalCleanLog:
         return path_join(self.state_dir, part)
 
     def initialise(self) -> None:
-        """Create each table with an empty partition so it can always be read."""
+        """Give each table an empty partition so it can always be read; safe to repeat on every start."""
         for part, schema in _SCHEMAS.items():
             fields = T.StructType([f for f in schema.fields if f.name != BATCH])
             self.spark.createDataFrame([], fields).write.mode("overwrite").parquet(
@@ -124,7 +124,9 @@ class IncrementalCleanLog:
         null_key = any_null(KEY)
         keyed = rows.where(~null_key)
         batch_keys = keyed.groupBy(*BIN_KEY).agg(F.count(F.lit(1)).alias("n"))
-        prior = (self._table("keys", before=batch_id).groupBy(*BIN_KEY)
+        # Only the history of this batch's keys is grouped.
+        prior = (self._table("keys", before=batch_id)
+                 .join(batch_keys.select(*BIN_KEY), BIN_KEY, "left_semi").groupBy(*BIN_KEY)
                  .agg(F.sum("n").alias("n_prior")))
         seen = batch_keys.join(prior, BIN_KEY, "left").select(
             *BIN_KEY, "n", F.coalesce("n_prior", F.lit(0)).alias("n_prior")).persist()
@@ -196,8 +198,7 @@ def start_incremental_clean(spark: SparkSession, source: str, state_dir: str,
     ``state_dir`` resumes after the last committed batch.
     """
     log = IncrementalCleanLog(spark, state_dir)
-    if not _exists(spark, log.path("rows")):
-        log.initialise()
+    log.initialise()
     reader = spark.readStream.schema(MAINTENANCE_RAW)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -214,10 +215,3 @@ def run_incremental_clean(spark: SparkSession, source: str, state_dir: str,
     query, log = start_incremental_clean(spark, source, state_dir, max_files_per_trigger)
     query.awaitTermination()
     return log
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)

@@ -36,7 +36,7 @@ def test_purge_removes_every_copy_and_keeps_null_keys(spark):
 
 
 def test_keep_first_keeps_one_per_key(spark):
-    got = dedupe_keep_first(_keyed(spark), KEY, [F.col("row")], ci_keys=["equipo"])
+    got = dedupe_keep_first(_keyed(spark), KEY, ["row"], ci_keys=["equipo"])
     assert sorted(r.row for r in got.collect()) == [1, 4, 5, 6]
 
 

@@ -54,3 +54,14 @@ def test_clean_log_written_to_fresh_location(spark, data_root, scratch):
 def test_scan_uses_explicit_schema(spark, data_root):
     raw = fleet.read_raw(spark, os.path.join(data_root, "sf0.001"))
     assert raw.schema == MAINTENANCE_RAW
+
+
+def test_csv_export_with_quotes_line_breaks_and_bad_numbers(spark, scratch):
+    # Field values made up for the test.
+    path = os.path.join(scratch, "odd.csv")
+    _write_export(path, "EQUIPO", [
+        ["HT1", "LOC", "n/a", 'perno 3/4"', "05/03/2023", "CORRECTIVA", "VILCA", "10", "5", "x", "CHASIS"],
+        ["HT2", "LOC", "7", "first line\nsecond, line", "05/03/2023", "", "VILCA", "20", "5", "10", "CHASIS"]])
+    got = tables.ingest_csv(spark, path, MAINTENANCE_RAW, MAINTENANCE_EXPORT_HEADERS).orderBy("equipo").collect()
+    assert [(r.numero_otm, r.glosa, r.operacion, r.horas_hombre) for r in got] == [
+        (None, 'perno 3/4"', 10, None), (7, "first line\nsecond, line", 20, 10)]

@@ -5,9 +5,9 @@ import shutil
 
 import pyarrow.parquet as pq
 
-from opsframe.plans import fleet, hospital
+from opsframe.plans import fleet, fleet_jobs, hospital, hospital_jobs
 from opsframe.streaming import hospital_stream as hs
-from opsframe.streaming.fleet_stream import run_incremental_clean
+from opsframe.streaming.fleet_stream import IncrementalCleanLog, run_incremental_clean
 from oracle_compare import normalise
 
 
@@ -74,3 +74,23 @@ def test_patients_stream_matches_batch(spark, data_root, scratch):
     hs.start_patients_by_service(spark, parts, state, max_files_per_trigger=1).awaitTermination()
     expected = hospital.patients_by_service(hospital.read_patients(spark, odd))
     assert _rows(hs.latest_result(spark, state)) == _rows(expected)
+
+
+def test_streams_ignore_tables_with_similar_names(spark, data_root, scratch):
+    for table in ("patients", "mtt_camiones"):
+        for name in (table, f"{table}_archive"):
+            shutil.copy(os.path.join(data_root, "sf0.001", f"{table}.parquet"), os.path.join(scratch, f"{name}.parquet"))
+    assert _rows(hospital_jobs.hospital_stream_patients_by_service(spark, scratch)) == _rows(
+        hospital.patients_by_service(hospital.read_patients(spark, scratch)))
+    assert _rows(fleet_jobs.fleet_incremental_clean(spark, scratch)) == _rows(fleet.clean_log(fleet.read_raw(spark, scratch)))
+
+
+def test_incremental_clean_starts_after_an_interrupted_first_start(spark, data_root, scratch):
+    odd = os.path.join(data_root, "odd")
+    state = os.path.join(scratch, "state")
+    IncrementalCleanLog(spark, state).initialise()
+    for part in os.listdir(state):
+        if part != "rows":
+            shutil.rmtree(os.path.join(state, part))
+    log = run_incremental_clean(spark, os.path.join(odd, "{mtt_camiones.parquet}"), state)
+    assert _rows(log.current()) == _rows(fleet.clean_log(fleet.read_raw(spark, odd)))
