@@ -22,6 +22,8 @@ from opsframe.llm.wordhash import rolling_shingles, split_words
 # Labelled documents that a model is fitted on, at most.
 MAX_LABELLED = 4_000
 STEPS = 200
+# Texts whose lines are described together when fitting.
+FIT_BLOCK = 64
 # Kinds of characters whose share in a line is a feature.
 KINDS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"#*$%&<>", b"|", b"!", b".,;:?", b"{}[]()=_/\\@~^+")
 
@@ -125,7 +127,10 @@ class LineModel:
 
 def fit_lines(texts: list[str], labels: np.ndarray, steps: int = STEPS) -> LineModel:
     """Fit a chain by gradient steps of adaptive size; every document weighs the same for each line."""
-    x, _, first = line_features(texts)
+    # A few texts at a time: reading a text takes far more memory than its features.
+    parts = [line_features(texts[i:i + FIT_BLOCK]) for i in range(0, max(1, len(texts)), FIT_BLOCK)]
+    x = np.concatenate([part[0] for part in parts])
+    first = np.cumsum(np.concatenate([[0], *(np.diff(part[2]) for part in parts)])).astype(np.int64)
     model = LineModel(np.zeros(x.shape[1] + 1), np.zeros((2, 2)))
     if not len(x):
         return model
