@@ -10,8 +10,9 @@ log every report reads (called C below):
 4. crew size ``personal_involucrado`` derived right after ``horas_hombre``,
 5. vehicle system names unified by ordered fragment rules.
 
-All functions here take and return DataFrames and stay lazy, so a report over
-C only reads the columns it needs and Spark prunes the rest at the scan.
+All functions here take and return DataFrames. Steps 1 and 3 write two small
+tables while the plan is built; the rest is lazy, so a report over C only reads
+the columns it needs and Spark prunes the rest at the scan.
 Text keys group ignoring case and accents (``group_ci``); shares and means
 are exact and rounded half away from zero.
 """
