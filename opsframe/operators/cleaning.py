@@ -11,29 +11,17 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from opsframe.functions.text import ci, contains_ci
 from opsframe.operators.canonical import with_canonical
-from opsframe.operators.grouping import group_ci, rows
 from opsframe.operators.joins import sized_join
 
 
-def update_column(df: DataFrame, col: str, expr: Column) -> DataFrame:
-    """Rewrite ``col`` in every row."""
-    return df.withColumn(col, expr)
-
-
 def update_where(df: DataFrame, col: str, expr: Column, cond: Column) -> DataFrame:
     """Rewrite ``col`` where ``cond`` is true; false or NULL leaves the value."""
     return df.withColumn(col, F.when(cond, expr).otherwise(F.col(col)))
 
 
-def retype_column(df: DataFrame, col: str, dtype: T.DataType | str) -> DataFrame:
-    """Change the type of ``col``."""
-    return df.withColumn(col, F.col(col).cast(dtype))
-
-
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename columns by an explicit mapping; names not in ``df`` are ignored."""
     return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns and k != v})
@@ -76,9 +64,12 @@ def find_duplicate_keys(df: DataFrame, keys: Sequence[str], ci_keys: Sequence[st
 
     Keys in ``ci_keys`` compare ignoring case and accents and show their
     smallest spelling; NULL parts group together as in a plain GROUP BY.
+    Counts combine before the shuffle, so a key with a large share of the rows
+    is not gathered into one task.
     """
     plain = [k for k in keys if k not in ci_keys]
-    grouped = group_ci(df, list(ci_keys), {count_name: rows()}, plain_keys=plain)
+    grouped = df.groupBy(*plain, *[ci(k).alias(f"__ci_{k}") for k in ci_keys]).agg(
+        *[F.min(k).alias(k) for k in ci_keys], F.count(F.lit(1)).alias(count_name))
     return grouped.where(F.col(count_name) > 1).select(*keys, count_name)
 
 

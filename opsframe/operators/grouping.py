@@ -94,8 +94,8 @@ def group_ci(df: DataFrame, ci_keys: Sequence[str], aggs: Mapping[str, Agg],
     """Group by ``ci_keys`` ignoring case and accents, and by ``plain_keys`` exactly.
 
     NULL forms a group of its own for every key.  Output columns: each text
-    key (its smallest spelling in the group), each plain key, then ``aggs`` in
-    order.  Computed plain keys are added as columns before grouping.
+    key (its smallest spelling in that group; with several keys, the same text can
+    so appear in different spellings), each plain key, then ``aggs`` in order.  Computed plain keys are added as columns before grouping.
     ``distinct_ci`` maps output names to text columns whose distinct non-NULL
     values, ignoring case and accents, are counted per group; those columns
     join the first step's keys so every other aggregate still merges exactly.  With ``keep_ci_keys`` the collated keys stay as ``__ci_<name>``

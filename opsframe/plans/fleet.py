@@ -132,7 +132,12 @@ def clean_log(raw: DataFrame) -> DataFrame:
 def write_clean_log(raw: DataFrame, location: str) -> DataFrame:
     """Run the cleaning job, store C as Parquet at ``location`` and read it back."""
     clean_log(raw).write.mode("errorifexists").parquet(location)
-    return raw.sparkSession.read.schema(MAINTENANCE_CLEAN).parquet(location)
+    return read_clean_log(raw.sparkSession, location)
+
+
+def read_clean_log(spark: SparkSession, location: str) -> DataFrame:
+    """A cleaned log stored earlier."""
+    return spark.read.schema(MAINTENANCE_CLEAN).parquet(location)
 
 
 def working_copy(raw: DataFrame, location: str) -> DataFrame:
@@ -168,15 +173,8 @@ def _key_columns() -> list[Column]:
 
 
 def duplicate_keys(prepared: DataFrame) -> DataFrame:
-    """Work-operation keys found on more than one row, with their row count.
-
-    A grouped count: each task combines its rows per key before the shuffle,
-    so a key holding a large share of the rows is not gathered into one task.
-    """
-    grouped = prepared.groupBy(*_key_columns()).agg(
-        F.min("equipo").alias("equipo"), F.count(F.lit(1)).alias("copies"))
-    return grouped.where(F.col("copies") > 1).select(
-        "equipo", "fecha", "numero_otm", "operacion", "copies")
+    """Work-operation keys found on more than one row, with their row count."""
+    return cleaning.find_duplicate_keys(prepared, MAINTENANCE_KEY, ci_keys=("equipo",))
 
 
 def dedup_audit(prepared: DataFrame) -> DataFrame:
@@ -351,18 +349,25 @@ def busiest_technician(c: DataFrame) -> str | None:
 
 
 def _repeat_rows(c: DataFrame, technician: str | None) -> DataFrame:
-    if technician is None:
-        # The default needs one pass over C and the report another: keep C in
-        # the checkpoint folder so the cleaning job runs once.
-        storage_root(c.sparkSession)
-        c = c.checkpoint(eager=True)
-        technician = busiest_technician(c)
-    chosen = c.where(equals_ci("responsable", technician))
-    key_first = ["fecha", "equipo", "numero_otm", "operacion"]
-    order = [F.col(k).asc_nulls_first()
-             for k in (*key_first, *[x for x in CLEAN_COLUMNS if x not in key_first])]
-    w = Window.partitionBy(ci("glosa"), ci("responsable")).orderBy(*order)
-    return chosen.withColumn("occurrence", F.row_number().over(w))
+    """The technician's rows with their number within each task description.
+
+    Rows are numbered within a day, then moved up by the description's rows of
+    earlier days, which a small grouped table holds.  So no task gets more than
+    what one person did on one day, however common the description is.
+    """
+    chosen = c.where(equals_ci("responsable", busiest_technician(c) if technician is None else technician))
+    task = ci("glosa").alias("__task")
+    per_day = chosen.groupBy(task, F.col("fecha").alias("__day")).agg(F.count(F.lit(1)).alias("__rows"))
+    before = Window.partitionBy("__task").orderBy(F.asc_nulls_first("__day")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    earlier = per_day.select(F.col("__task").alias("__of"), "__day",
+                             F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__earlier"))
+    key_first = ["equipo", "numero_otm", "operacion"]
+    order = [F.asc_nulls_first(k) for k in (*key_first, *[x for x in CLEAN_COLUMNS if x not in key_first])]
+    numbered = chosen.select("*", task).withColumn(
+        "__of_day", F.row_number().over(Window.partitionBy("__task", "fecha").orderBy(*order)))
+    same = F.col("__task").eqNullSafe(F.col("__of")) & F.col("fecha").eqNullSafe(F.col("__day"))
+    return numbered.join(earlier, same).withColumn("occurrence", (F.col("__earlier") + F.col("__of_day")).cast("int"))
 
 
 def technician_repeats(c: DataFrame, technician: str | None = None) -> DataFrame:
@@ -485,3 +490,69 @@ def unit_downtime_gaps(c: DataFrame) -> DataFrame:
     spans = gaps.withColumn("__days", all_days).withColumn("__gaps", F.count("previous_date").over(unit))
     return spans.select("equipo", "fecha", "previous_date", F.datediff("fecha", "previous_date").alias("gap_days"),
                         exact_mean("__days", "__gaps", 2).alias("avg_gap_days"))
+
+
+def system_unit_concentration(c: DataFrame) -> DataFrame:
+    """The busiest unit of every vehicle system and its share of the system's repair time.
+
+    A high share points to one bad unit, a low one to a fault of the whole
+    fleet.  Ties go to the smallest unit code; units without a known time are
+    passed over.
+    """
+    per_unit = group_ci(c, [SYSTEM, "equipo"], {"unit_time": total(TIME)}, keep_ci_keys=True)
+    busiest = F.min(F.when(F.col("unit_time").isNotNull(), F.struct((-F.col("unit_time")).alias("less"), "equipo")))
+    g = per_unit.groupBy(ci_key(SYSTEM)).agg(
+        F.min(SYSTEM).alias(SYSTEM), F.count("equipo").alias("units"), F.sum("unit_time").alias("total_time"),
+        busiest.alias("top"))
+    top_time = -F.col("top.less")
+    return g.select(SYSTEM, "units", "total_time", F.col("top.equipo").alias("top_unit"), top_time.alias("top_time"),
+                    exact_pct(top_time, "total_time", 2).alias("top_unit_pct"))
+
+
+def returns_by_contract(c: DataFrame, days: int = 30) -> DataFrame:
+    """How often repairs come back within ``days`` days, per system and contract type.
+
+    A repair comes back when the same system of the same unit is worked on
+    again 1 to ``days`` days later, by anybody.  Rows without a technician,
+    date or system are not counted.  ``c`` is read several times, so pass a
+    stored log.
+    """
+    keyed = c.select("equipo", SYSTEM, "responsable", "fecha").where(
+        F.col("fecha").isNotNull() & F.col(SYSTEM).isNotNull())
+    for col, key in (("equipo", "unit"), (SYSTEM, "system"), ("responsable", "technician")):
+        keyed = with_canonical(keyed, col, key)
+    place = ["unit", "system", "fecha"]
+    following = F.lead("fecha").over(Window.partitionBy("unit", "system").orderBy("fecha"))
+    # Distinct dates of a unit's system: a short list, however many rows a date has.
+    dates = keyed.select(*place).distinct().withColumn(
+        "returned", F.coalesce(F.datediff(following, "fecha") <= days, F.lit(False)))
+    per_date = keyed.where(F.col("technician").isNotNull()).groupBy(*place, "technician").agg(
+        F.min(SYSTEM).alias(SYSTEM), F.count(F.lit(1)).alias("operations"))
+    done = per_date.join(dates, place).groupBy("system", "technician").agg(
+        F.min(SYSTEM).alias(SYSTEM), F.sum("operations").alias("operations"),
+        F.sum(F.when(F.col("returned"), F.col("operations")).otherwise(0)).alias("returned"))
+    contracts = contract_type(c).select(ci("responsable").alias("__who"), "contract_type")
+    g = done.join(contracts, ci("technician") == F.col("__who")).groupBy("system", "contract_type").agg(
+        F.min(SYSTEM).alias(SYSTEM), F.count(F.lit(1)).alias("technicians"), F.sum("operations").alias("operations"),
+        F.sum("returned").alias("returned"))
+    shown = F.min(SYSTEM).over(Window.partitionBy("system"))
+    return g.select(shown.alias(SYSTEM), "contract_type", "technicians", "operations", "returned",
+                    exact_pct("returned", "operations", 2).alias("returned_pct"))
+
+
+def workload_report(c: DataFrame) -> DataFrame:
+    """Operations and repair time by unit, month, technician, task, order class and system.
+
+    One long table with a row for each ``member`` of each ``breakdown``; every
+    breakdown adds up to the whole log.  Each one scans only its own columns of
+    ``c``, so pass a stored log.
+    """
+    members = {"unit": F.col("equipo"), "month": F.date_format("fecha", "yyyy-MM"), "technician": F.col("responsable"),
+               "task": F.col("glosa"), "order_class": F.col("clase_otm"), "system": F.col(SYSTEM)}
+    all_time = c.agg(F.sum(TIME)).scalar()
+    out = None
+    for breakdown, member in members.items():
+        g = group_ci(c.select(member.alias("member"), TIME), ["member"], {"operations": rows(), "total_time": total(TIME)})
+        part = g.select(F.lit(breakdown).alias("breakdown"), "member", "operations", "total_time")
+        out = part if out is None else out.unionByName(part)
+    return out.withColumn("time_pct", exact_pct("total_time", all_time, 2))

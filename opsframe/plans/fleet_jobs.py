@@ -1,7 +1,9 @@
 """Runnable fleet jobs: each reads the raw log under ``data_dir`` and returns a DataFrame.
 
-Reports over the cleaned log build it lazily from the raw table, so each job
-is self-contained; ``fleet_clean_log`` is the job that stores the cleaned log.
+Reports over the cleaned log clean the raw table themselves, so each job is
+self-contained.  To clean once for many reports, store the log with
+``fleet_clean_log`` or ``fleet.write_clean_log`` and pass its folder to each
+report as ``clean_log``.
 """
 
 from __future__ import annotations
@@ -12,10 +14,19 @@ from opsframe.plans import fleet
 from opsframe.session import fresh_location
 
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def _clean(spark: SparkSession, data_dir: str, clean_log: str | None) -> DataFrame:
+    if clean_log is not None:
+        return fleet.read_clean_log(spark, clean_log)
     return fleet.clean_log(fleet.read_raw(spark, data_dir))
 
 
+def _stored_clean(spark: SparkSession, data_dir: str, clean_log: str | None) -> DataFrame:
+    """The cleaned log as a stored table, for reports that read it several times."""
+    if clean_log is not None:
+        return fleet.read_clean_log(spark, clean_log)
+    return fleet.write_clean_log(fleet.read_raw(spark, data_dir), fresh_location(spark, "clean_log"))
+
+
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.prepare(fleet.read_raw(spark, data_dir))
 
@@ -80,84 +91,84 @@ def fleet_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                 fresh_location(spark, "fleet_quarantine"))
 
 
-def fleet_technician_same_day_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.technician_same_day_conflicts(_clean(spark, data_dir))
+def fleet_technician_same_day_conflicts(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.technician_same_day_conflicts(_clean(spark, data_dir, clean_log))
 
 
-def fleet_unit_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.unit_count(_clean(spark, data_dir))
+def fleet_unit_count(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.unit_count(_clean(spark, data_dir, clean_log))
 
 
-def fleet_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.date_range(_clean(spark, data_dir))
+def fleet_date_range(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.date_range(_clean(spark, data_dir, clean_log))
 
 
-def fleet_order_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.order_classes(_clean(spark, data_dir))
+def fleet_order_classes(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.order_classes(_clean(spark, data_dir, clean_log))
 
 
-def fleet_system_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.system_frequency(_clean(spark, data_dir))
+def fleet_system_frequency(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.system_frequency(_clean(spark, data_dir, clean_log))
 
 
-def fleet_unit_month_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.unit_month_time(_clean(spark, data_dir))
+def fleet_unit_month_time(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.unit_month_time(_clean(spark, data_dir, clean_log))
 
 
-def fleet_technician_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.technician_profile(_clean(spark, data_dir))
+def fleet_technician_profile(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.technician_profile(_clean(spark, data_dir, clean_log))
 
 
-def fleet_system_time_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.system_time_by_month(_clean(spark, data_dir))
+def fleet_system_time_by_month(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.system_time_by_month(_clean(spark, data_dir, clean_log))
 
 
-def fleet_approx_unit_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.approx_unit_count(_clean(spark, data_dir))
+def fleet_approx_unit_count(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.approx_unit_count(_clean(spark, data_dir, clean_log))
 
 
-def fleet_approx_repair_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.approx_repair_time_quantiles(_clean(spark, data_dir))
+def fleet_approx_repair_time_quantiles(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.approx_repair_time_quantiles(_clean(spark, data_dir, clean_log))
 
 
-def fleet_time_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.time_by_unit(_clean(spark, data_dir))
+def fleet_time_by_unit(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.time_by_unit(_clean(spark, data_dir, clean_log))
 
 
-def fleet_time_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.time_by_year(_clean(spark, data_dir))
+def fleet_time_by_year(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.time_by_year(_clean(spark, data_dir, clean_log))
 
 
-def fleet_time_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.time_by_month(_clean(spark, data_dir))
+def fleet_time_by_month(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.time_by_month(_clean(spark, data_dir, clean_log))
 
 
-def fleet_technician_workload(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.technician_workload(_clean(spark, data_dir))
+def fleet_technician_workload(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.technician_workload(_clean(spark, data_dir, clean_log))
 
 
-def fleet_technician_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.technician_repeats(_clean(spark, data_dir))
+def fleet_technician_repeats(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.technician_repeats(_clean(spark, data_dir, clean_log))
 
 
-def fleet_technician_repeats_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.technician_repeats_full(_clean(spark, data_dir))
+def fleet_technician_repeats_full(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.technician_repeats_full(_clean(spark, data_dir, clean_log))
 
 
-def fleet_technician_span(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.technician_span(_clean(spark, data_dir))
+def fleet_technician_span(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.technician_span(_clean(spark, data_dir, clean_log))
 
 
-def fleet_contract_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.contract_type(_clean(spark, data_dir))
+def fleet_contract_type(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.contract_type(_clean(spark, data_dir, clean_log))
 
 
-def fleet_top_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.top_tasks(_clean(spark, data_dir))
+def fleet_top_tasks(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.top_tasks(_clean(spark, data_dir, clean_log))
 
 
-def fleet_time_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.time_by_system(_clean(spark, data_dir))
+def fleet_time_by_system(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.time_by_system(_clean(spark, data_dir, clean_log))
 
 
 def _landing(data_dir: str, table: str) -> str:
@@ -179,10 +190,22 @@ def fleet_stream_time_by_system(spark: SparkSession, data_dir: str) -> DataFrame
     return log.time_by_system_result()
 
 
-def fleet_repair_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_repair_time_model(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
     from opsframe.plans.models import repair_time_model
-    return repair_time_model(_clean(spark, data_dir))
+    return repair_time_model(_clean(spark, data_dir, clean_log))
+
+
+def fleet_unit_downtime_gaps(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.unit_downtime_gaps(_clean(spark, data_dir, clean_log))
+
+
+def fleet_system_unit_concentration(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.system_unit_concentration(_clean(spark, data_dir, clean_log))
+
+
+def fleet_returns_by_contract(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.returns_by_contract(_stored_clean(spark, data_dir, clean_log))
 
 
-def fleet_unit_downtime_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.unit_downtime_gaps(_clean(spark, data_dir))
+def fleet_workload_report(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.workload_report(_stored_clean(spark, data_dir, clean_log))

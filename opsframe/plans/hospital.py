@@ -531,3 +531,78 @@ def absence_streaks(schedule: DataFrame) -> DataFrame:
                                             longest.alias("longest"))
     return found.select("staff_id", "scheduled_weeks", "absent_weeks", (-F.col("longest.length")).alias("longest_streak"),
                         F.col("longest.start").alias("streak_start"), F.col("longest.end").alias("streak_end"))
+
+
+def readmissions(p: DataFrame, days: int = 30) -> DataFrame:
+    """Share of stays followed by the same patient's return within ``days`` days, per service.
+
+    A return to any service counts; one on the day of departure is a transfer
+    and does not.  Repeated rows are one stay.  Stays with a missing date, or a
+    departure before the arrival, are left out.
+    """
+    valid = p.select("patient_id", "service", "arrival_date", "departure_date").where(
+        F.col("departure_date") >= F.col("arrival_date"))
+    stays = with_canonical(valid, "service", "shown").select(
+        "patient_id", "shown", "arrival_date", "departure_date").distinct()
+    # Departures and arrivals on one time line for each patient: a stay looks ahead for an arrival.
+    leaves = stays.select("patient_id", F.col("shown").alias("service"), F.unix_date("departure_date").alias("day"),
+                          F.lit(False).alias("arrives"))
+    comes = stays.select("patient_id", F.lit(None).cast("string").alias("service"),
+                         F.unix_date("arrival_date").alias("day"), F.lit(True).alias("arrives")).distinct()
+    ahead = Window.partitionBy("patient_id").orderBy("day").rangeBetween(1, days)
+    seen = leaves.unionByName(comes).withColumn("back", F.coalesce(F.max("arrives").over(ahead), F.lit(False)))
+    g = seen.where(~F.col("arrives")).groupBy("service").agg(
+        F.count(F.lit(1)).alias("stays"), F.count_if("back").alias("readmitted"))
+    return g.withColumn("readmitted_pct", exact_pct("readmitted", "stays", 2))
+
+
+def _correlation(x: Column, y: Column) -> Column:
+    """Pearson correlation over rows where both are known; NULL if either has fewer than two values."""
+    both = x.isNotNull() & y.isNotNull()
+    x, y = F.when(both, x.cast("double")), F.when(both, y.cast("double"))
+    varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    value = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varied, F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value)), 4))
+
+
+def refusal_drivers(sw: DataFrame, ss: DataFrame) -> DataFrame:
+    """How the share of refused patients moves with demand, beds, staff absence and morale.
+
+    One row per service; each of its weeks is an observation.  Absence is the
+    share of the week's shifts that were missed.
+    """
+    key = ci_key("service")
+    absence = group_ci(ss, ["service"], {"missed": count_if(F.col("present") == 0), "known": count("present"),
+                                         "shifts": rows()}, plain_keys=["week"], keep_ci_keys=True)
+    absence = absence.where(F.col("known") > 0).select(
+        F.col(key).alias("__of"), F.col("week").alias("__week"), (F.col("missed") / F.col("shifts")).alias("absence"))
+    weeks = sw.select("*", ci("service").alias(key)).join(
+        absence, (F.col(key) == F.col("__of")) & (F.col("week") == F.col("__week")), "left")
+    refused = F.try_divide(F.col("patients_refused").cast("double"), F.col("patients_request").cast("double"))
+    return weeks.groupBy(key).agg(
+        F.min("service").alias("service"), F.count(F.lit(1)).alias("service_weeks"),
+        _correlation(refused, F.col("patients_request")).alias("refused_vs_demand"),
+        _correlation(refused, F.col("available_beds")).alias("refused_vs_beds"),
+        _correlation(refused, F.col("absence")).alias("refused_vs_absence"),
+        _correlation(refused, F.col("staff_morale")).alias("refused_vs_morale")).drop(key)
+
+
+def service_week_occupancy(p: DataFrame, sw: DataFrame) -> DataFrame:
+    """Patients in house per service and week beside the available beds.
+
+    Weeks start on 1 January; week 53 has the one or two days that remain.
+    The beds of a week number hold for every year, as their table has no year.
+    """
+    census = with_canonical(daily_census(p), "service", "shown")
+    day_of_year = F.dayofyear("day")
+    weekly = census.groupBy(F.col("shown").alias("service"), F.year("day").alias("year"),
+                            F.ceil(day_of_year / 7).cast("int").alias("week")).agg(
+        F.sum("in_house").alias("patient_days"), F.max("in_house").alias("peak_in_house"))
+    beds = group_ci(sw, ["service"], {"available_beds": largest("available_beds")}, plain_keys=["week"],
+                    keep_ci_keys=True).select(F.col(ci_key("service")).alias("__of"), F.col("week").alias("__week"),
+                                              "available_beds")
+    last_day = F.dayofyear(F.make_date("year", F.lit(12), F.lit(31)))
+    days = F.least(F.lit(7), last_day - 7 * (F.col("week") - 1))
+    return weekly.join(beds, (ci("service") == F.col("__of")) & (F.col("week") == F.col("__week")), "left").select(
+        "service", "year", "week", "patient_days", "peak_in_house", "available_beds",
+        exact_pct("patient_days", F.col("available_beds") * days, 2).alias("occupancy_pct"))

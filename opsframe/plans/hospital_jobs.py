@@ -224,3 +224,16 @@ def hospital_refusal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hospital_staff_absence_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return h.absence_streaks(h.read_staff_schedule(spark, data_dir))
+
+
+def hospital_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return h.readmissions(h.clean_patients(h.read_patients(spark, data_dir)))
+
+
+def hospital_refusal_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return h.refusal_drivers(h.read_services_weekly(spark, data_dir), h.read_staff_schedule(spark, data_dir))
+
+
+def hospital_service_week_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return h.service_week_occupancy(h.clean_patients(h.read_patients(spark, data_dir)),
+                                    h.read_services_weekly(spark, data_dir))

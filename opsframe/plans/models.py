@@ -7,18 +7,19 @@ training mean, so a reader sees at once whether the model learned anything.
 * Repair time of a maintenance operation from its vehicle system, task text,
   work-order class and unit (Huber-loss linear regression: a few very long
   repairs do not dominate the fit).
-* Weekly refusals of a hospital service from month, event, beds and demand
-  (gradient-boosted trees: refusals are a non-linear function of demand
-  against capacity).
+* Weekly refusals of a hospital service from service, month, event, beds and
+  demand (gradient-boosted trees: refusals are a non-linear function of demand
+  against capacity).  The last weeks are held out, as for a real forecast.
 
-Feature extraction (indexing, tokenising, hashing) and training run as Spark
-jobs over the partitions of the input; nothing is collected to the driver.
+Feature extraction and training run as Spark jobs over the partitions of the
+input.  Categories are hashed, so vectors keep their length however many units
+or services there are, and no list of them is held in the driver.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, Imputer, RegexTokenizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from opsframe.session import storage_root
 
 HOLDOUT_FRACTION = 0.2
 SEED = 42
+CATEGORY_FEATURES = 1 << 12
 
 
 def _split(df: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -78,14 +80,12 @@ def repair_time_model(c: DataFrame) -> DataFrame:
         _norm_text("equipo").alias("unit"), F.coalesce(F.col("glosa"), F.lit("")).alias("task"),
         "equipo", "numero_otm", "operacion", "fecha")
     train, test = _split(data, ["equipo", "numero_otm", "operacion", "fecha"])
-    stages = []
-    for col in ("system", "order_class", "unit"):
-        stages += [StringIndexer(inputCol=col, outputCol=f"{col}_ix", handleInvalid="keep"),
-                   OneHotEncoder(inputCol=f"{col}_ix", outputCol=f"{col}_vec", handleInvalid="keep")]
-    stages += [RegexTokenizer(inputCol="task", outputCol="words", pattern=r"[^\p{L}\p{N}]+",
+    stages = [FeatureHasher(inputCols=["system", "order_class", "unit"], outputCol="category_vec",
+                            numFeatures=CATEGORY_FEATURES),
+              RegexTokenizer(inputCol="task", outputCol="words", pattern=r"[^\p{L}\p{N}]+",
                               toLowercase=True),
                HashingTF(inputCol="words", outputCol="task_vec", numFeatures=1 << 12),
-               VectorAssembler(inputCols=["system_vec", "order_class_vec", "unit_vec", "task_vec"],
+               VectorAssembler(inputCols=["category_vec", "task_vec"],
                                outputCol="features"),
                LinearRegression(featuresCol="features", labelCol=label, loss="huber",
                                 regParam=0.01, maxIter=50)]
@@ -94,21 +94,28 @@ def repair_time_model(c: DataFrame) -> DataFrame:
 
 
 def refusal_forecast(sw: DataFrame) -> DataFrame:
-    """Fit and evaluate a weekly refusals model on the services table."""
+    """Fit a weekly refusals model on the services table and test it on the last weeks.
+
+    A missing month, number of beds or demand takes the median of the training
+    weeks, and a flag tells the model that it was missing.
+    """
     label = "patients_refused"
-    data = sw.where(F.col(label).isNotNull()).select(
-        F.col(label).cast("double").alias(label), "week", "service",
-        F.coalesce(F.col("month"), F.lit(0)).cast("double").alias("month"),
-        _norm_text("event").alias("event_text"),
-        F.coalesce(F.col("available_beds"), F.lit(0)).cast("double").alias("beds"),
-        F.coalesce(F.col("patients_request"), F.lit(0)).cast("double").alias("demand"))
-    data = data.withColumn("excess", F.col("demand") - F.col("beds"))
-    train, test = _split(data, ["week", "service"])
-    stages = [StringIndexer(inputCol="event_text", outputCol="event_ix", handleInvalid="keep"),
-              VectorAssembler(inputCols=["month", "event_ix", "beds", "demand", "excess"],
+    storage_root(sw.sparkSession)
+    numbers = {"month": F.col("month"), "beds": F.col("available_beds"), "demand": F.col("patients_request"),
+               "excess": F.col("patients_request") - F.col("available_beds")}
+    data = sw.where(F.col(label).isNotNull() & F.col("week").isNotNull()).select(
+        F.col(label).cast("double").alias(label), "week",
+        _norm_text("service").alias("service"), _norm_text("event").alias("event"),
+        *[value.cast("double").alias(name) for name, value in numbers.items()],
+        *[value.isNull().cast("double").alias(f"no_{name}") for name, value in numbers.items()]).checkpoint()
+    last_trained = data.agg(F.percentile("week", 1 - HOLDOUT_FRACTION)).first()[0]
+    train, test = data.where(F.col("week") <= last_trained), data.where(F.col("week") > last_trained)
+    filled = [f"{name}_filled" for name in numbers]
+    stages = [Imputer(inputCols=list(numbers), outputCols=filled, strategy="median"),
+              FeatureHasher(inputCols=["service", "event"], outputCol="category_vec", numFeatures=128),
+              VectorAssembler(inputCols=[*filled, *[f"no_{name}" for name in numbers], "category_vec"],
                               outputCol="features"),
               GBTRegressor(featuresCol="features", labelCol=label, maxIter=40, maxDepth=4,
                            seed=SEED)]
     model = Pipeline(stages=stages).fit(train)
     return _metrics("gradient_boosted_trees", model.transform(test), train, label)
-

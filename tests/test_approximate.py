@@ -56,4 +56,4 @@ def test_distinct_patients_within_five_percent(spark, data_root):
         F.min("service").alias("s"), F.count_distinct("patient_id").alias("n")).collect()
     assert len(got) == len(exact)
     for row in exact:
-        assert abs(got[row.s] - row.n) <= max(1, 0.05 * row.n)
+        assert abs(got[row.s] - row.n) <= 0.05 * row.n

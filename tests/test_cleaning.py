@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from opsframe.operators.cleaning import (
-    dedupe_keep_first, find_duplicate_keys, purge_duplicate_keys,
+    dedupe_keep_first, find_duplicate_keys, purge_duplicate_keys, update_where,
 )
 from opsframe.plans import fleet, hospital
 from opsframe.sources.schemas import MAINTENANCE_RAW
@@ -40,6 +40,11 @@ def test_keep_first_keeps_one_per_key(spark):
     assert sorted(r.row for r in got.collect()) == [1, 4, 5, 6]
 
 
+def test_update_where_leaves_rows_without_a_true_condition(spark):
+    got = update_where(_keyed(spark), "operacion", F.lit(0), F.col("numero_otm") == 1)
+    assert [r.operacion for r in got.orderBy("row").collect()] == [0, 0, 0, 0, 10, 10]
+
+
 def _raw_log(spark, rows_):
     return spark.createDataFrame(rows_, MAINTENANCE_RAW)
 

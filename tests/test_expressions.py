@@ -116,3 +116,9 @@ def test_ascii_fast_path_agrees_with_the_collation(spark):
         assert all(r.fast == r.icu and r.fast_eq == r.icu_eq for r in got.collect())
 
     check()
+
+
+def test_each_group_shows_its_own_smallest_spelling(spark):
+    df = spark.createDataFrame([("ICU", 1), ("icu", 1), ("icu", 2)], "service string, week int")
+    got = group_ci(df, ["service"], {"n": rows()}, plain_keys=["week"]).collect()
+    assert sorted(map(tuple, got)) == [("ICU", 1, 2), ("icu", 2, 1)]
