@@ -6,23 +6,24 @@ its frequency.  Otherwise the code pays for an escape, and the words follow byte
 by byte, each with a closing space.  Where a run ends depends on its last two
 words alone, so nothing has to be said about it.
 
-Within a word, a byte is predicted from up to ``ORDER`` bytes before it.  If the longest known context has never been followed by the byte, the
-code pays for an escape and tries the next shorter context, leaving out the
-bytes that the longer one has already ruled out.
-
-As byte contexts stay within a word, a word costs the same wherever it stands.
-So every distinct word is coded once:
-
-1. Documents are stored in chunks with a dictionary of their own.
-2. Word and run counts are taken over all training documents.  Words give the counts of all contexts.
-3. The context trie is split by the last two bytes of a context.  Every part,
+A byte is predicted from up to ``ORDER`` bytes before it, over the space and into
+the words before.  If the longest known context has never been followed by the
+byte, the code pays for an escape and tries the next shorter context, leaving
+out the bytes that the longer one has already ruled out.
+
+1. Documents are stored in chunks, with a dictionary of their words and runs.
+2. Word and run counts are taken over all training documents.
+3. Every chunk counts its distinct contexts, each with the byte that follows.
+   They are dealt out in parts and added up over all chunks.
+4. The context trie is split by the last two bytes of a context.  Every piece,
    with the small table of one-byte contexts, settles its own probabilities.
-4. Words get the sum over their bytes and, with the runs, go back to the chunks
-   that use them.
+5. The costs go back to the chunks that have the contexts, where they are added
+   up over words and runs.
 """
 
 from __future__ import annotations
 
+import math
 import secrets
 from collections.abc import Callable, Iterator
 
@@ -33,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsframe.llm.blocks import text_blocks
-from opsframe.llm.wordhash import mix64, range_hashes, split_words
+from opsframe.llm.wordhash import Words, mix64, range_hashes, split_words
 from opsframe.session import storage_root
 from opsframe.sources.tables import write_fresh
 
@@ -43,6 +44,9 @@ CHUNK_BYTES = 16 << 20
 END = b"\n"
 # Mean number of words in a run.  A run is kept in the dictionary as a space and its hash.
 RUN_WORDS = 24
+# Contexts that one task adds up, about, and groups that the endings of contexts are settled in.
+CONTEXTS_PER_PART = 2_000_000
+ENDINGS = 1021
 _RUN = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -56,12 +60,23 @@ def word_runs(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate([[0], ends[:-1]]).astype(np.int64)[:len(ends)], ends
 
 
+def plain_text(words: Words) -> np.ndarray:
+    """The bytes that are coded: every word with a closing space, and the end mark after every text."""
+    buf = np.frombuffer(words.data, np.uint8).copy()
+    buf[words.ends] = 32
+    edge = np.zeros(len(buf) + 1, np.int8)
+    edge[words.starts] += 1
+    edge[words.ends + 1] -= 1
+    size = np.concatenate([[0], np.cumsum(words.ends - words.starts + 1)])
+    return np.insert(buf[np.cumsum(edge[:-1], dtype=np.int8) > 0], size[words.first[1:]], END[0])
+
+
 class _Chunk:
     """Documents in terms of a dictionary of their own words and runs."""
 
     def __init__(self) -> None:
         self.n_bytes = self.n_units = 0
-        self.ids, self.learn = [], []
+        self.ids, self.learn, self.texts = [], [], []
         self.parts: dict[str, list] = {name: [] for name in ("hashes", "units", "trained", "codes", "sizes", "runs", "run_sizes")}
 
     def add(self, block: pa.RecordBatch) -> None:
@@ -79,6 +94,7 @@ class _Chunk:
                             ("codes", word + self.n_units), ("sizes", np.diff(found.first)),
                             ("runs", run + self.n_units + len(words)), ("run_sizes", ends - starts)):
             self.parts[name].append(value)
+        self.texts.append(plain_text(found).tobytes())
         self.ids += block.column("doc_id").to_pylist()
         self.learn += learn.tolist()
         self.n_units += len(units)
@@ -94,7 +110,7 @@ class _Chunk:
         return pa.RecordBatch.from_pydict({
             "chunk": pa.array([secrets.randbits(62)], pa.int64()), "units": pa.ListArray.from_arrays(offsets, units),
             "trained": pa.ListArray.from_arrays(offsets, trained), "ids": pa.array([self.ids], pa.list_(pa.int64())),
-            "learn": pa.array([self.learn], pa.list_(pa.bool_())),
+            "learn": pa.array([self.learn], pa.list_(pa.bool_())), "texts": pa.array([self.texts], pa.list_(pa.binary())),
             **{name: pa.array([value.astype(np.int32).tobytes()], pa.binary()) for name, value in packed.items()}})
 
 
@@ -109,29 +125,105 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield chunk.row()
 
 
-def word_contexts(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every coded byte: the context before it with the byte itself, packed, and its word's number."""
-    size = pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
-    ends = pc.equal(words, END).to_numpy(zero_copy_only=False)
-    buf = np.frombuffer(b" ".join(words.to_pylist()) + b" ", np.uint8)
-    word = np.repeat(np.arange(len(words)), size + 1)
-    inside = np.arange(len(buf)) - np.repeat(np.cumsum(size + 1) - size - 1, size + 1)
-    packed = buf.astype(np.uint64)
+def byte_contexts(text: np.ndarray) -> np.ndarray:
+    """Every byte of coded texts, packed with the ``ORDER`` bytes before it; 0 stands before a text's start."""
+    packed = text.astype(np.uint64)
     for back in range(1, ORDER + 1):
-        earlier = np.zeros(len(buf), np.uint64)
-        earlier[back:] = buf[:-back]
-        packed |= np.where(inside >= back, earlier, np.uint64(0)) << np.uint64(8 * back)
-    coded = ~(ends[word] & (inside > 0))
-    return packed[coded], word[coded]
+        packed[back:] |= text[:-back].astype(np.uint64) << np.uint64(8 * back)
+    ends = np.flatnonzero(text == END[0])
+    starts = np.concatenate([[0], ends[:-1] + 1]).astype(np.int64)[:len(ends)]
+    for inside in range(ORDER):
+        packed[(starts + inside)[starts + inside <= ends]] &= np.uint64((1 << 8 * (inside + 1)) - 1)
+    return packed
+
+
+def _learned_bytes(text: np.ndarray, learn: np.ndarray) -> np.ndarray:
+    ends = np.flatnonzero(text == END[0])
+    return np.repeat(learn, np.diff(ends, prepend=-1))
 
 
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunk_contexts(chunk: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Contexts of every block of a chunk, and which of them are learned from."""
+    learn = np.array(chunk["learn"], bool)
+    for text in chunk["texts"]:
+        text = np.frombuffer(text, np.uint8)
+        n_docs = int((text == END[0]).sum())
+        yield byte_contexts(text), _learned_bytes(text, learn[:n_docs])
+        learn = learn[n_docs:]
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs = np.zeros(1 << 16, np.int64)
     for batch in batches:
-        if batch.num_rows:
-            packed, word = word_contexts(batch.column("word"))
-            known, place = np.unique(packed, return_inverse=True)
-            n = np.bincount(place, batch.column("n").to_numpy()[word], len(known)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(n)], ["context", "n"])
+        for i in range(batch.num_rows):
+            for packed, learned in _chunk_contexts(batch.slice(i, 1).to_pylist()[0]):
+                pairs += np.bincount((packed[learned] & np.uint64(65535)).astype(np.int64), minlength=1 << 16)
+    pair = np.flatnonzero(pairs)
+    yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(pairs[pair])], ["pair", "n"])
+
+
+def _squeeze(values: np.ndarray) -> bytes:
+    """Compress numbers byte plane by byte plane, contexts by the steps between them."""
+    if values.dtype == np.uint64:
+        values = np.diff(values, prepend=np.uint64(0))
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _expand(packed: bytes, kind: type) -> np.ndarray:
+    n, size = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed[8:], n * size, codec="zstd"), np.uint8).reshape(size, n)
+    values = np.ascontiguousarray(planes.T).reshape(-1).view(kind)
+    return np.cumsum(values, dtype=np.uint64) if values.dtype == np.uint64 else values
+
+
+def _add_equal(contexts: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct contexts with the sums of their counts."""
+    order = np.argsort(contexts)
+    contexts = contexts[order]
+    first = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]]))
+    return contexts[first], np.add.reduceat(n[order].astype(np.int32), first, dtype=np.int32)
+
+
+def _deal_contexts(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Distinct contexts of every chunk with their training counts, a row for each part."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                chunk = {name: batch.column(name)[i].as_py() for name in ("chunk", "learn", "texts")}
+                counted = []
+                for block in _chunk_contexts(chunk):
+                    counted.append(_add_equal(*block))
+                    # Adding up early keeps memory near that of the distinct contexts.
+                    if sum(len(x) for x, _ in counted[1:]) > len(counted[0][0]):
+                        counted = [_add_equal(*map(np.concatenate, zip(*counted)))]
+                contexts, n = _add_equal(*map(np.concatenate, zip(*counted)))
+                part = (mix64(contexts) % np.uint64(parts)).astype(np.int32)
+                order = np.argsort(part, kind="stable")
+                contexts, n, bounds = contexts[order], n[order], np.searchsorted(part[order], np.arange(parts + 1))
+                some = np.flatnonzero(np.diff(bounds))
+                yield pa.RecordBatch.from_pydict({
+                    "chunk": pa.array([chunk["chunk"]] * len(some), pa.int64()), "part": pa.array(some, pa.int32()),
+                    "contexts": pa.array([_squeeze(contexts[bounds[p]:bounds[p + 1]]) for p in some], pa.binary()),
+                    "n": pa.array([_squeeze(n[bounds[p]:bounds[p + 1]]) for p in some], pa.binary())})
+    return deal
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(_expand(packed, kind) for packed in column.to_pylist())])
+
+
+def _add_counts(group: pa.Table) -> pa.Table:
+    """Counts over all chunks, a row for each group of endings."""
+    contexts, place = np.unique(_joined(group.column("contexts"), np.uint64), return_inverse=True)
+    n = np.bincount(place, _joined(group.column("n"), np.int32), len(contexts)).astype(np.int64)
+    ending = ((contexts >> np.uint64(8) & np.uint64(65535)) % np.uint64(ENDINGS)).astype(np.int32)
+    order = np.argsort(ending, kind="stable")
+    contexts, n, bounds = contexts[order], n[order], np.searchsorted(ending[order], np.arange(ENDINGS + 1))
+    some = np.flatnonzero(np.diff(bounds))
+    return pa.table({"part": pa.array([group.column("part")[0].as_py()] * len(some), pa.int32()), "ending": pa.array(some, pa.int32()),
+                     "contexts": pa.array([_squeeze(contexts[bounds[e]:bounds[e + 1]]) for e in some], pa.binary()),
+                     "n": pa.array([_squeeze(n[bounds[e]:bounds[e + 1]]) for e in some], pa.binary())})
 
 
 def code_lengths(packed: np.ndarray, n: np.ndarray, pairs: np.ndarray) -> np.ndarray:
@@ -139,7 +231,7 @@ def code_lengths(packed: np.ndarray, n: np.ndarray, pairs: np.ndarray) -> np.nda
 
     ``packed`` must hold all contexts, seen in training or not, that share
     their last two bytes with one of its members; ``n`` has their training
-    counts and ``pairs[a, b]`` how often byte b followed a in all training words.
+    counts and ``pairs[a, b]`` how often byte b followed a in all training texts.
     """
     result, open_ = np.zeros(len(packed)), np.ones(len(packed), bool)
     hidden = np.zeros(len(packed)), np.zeros(len(packed))  # count and number of bytes ruled out
@@ -182,70 +274,96 @@ def code_lengths(packed: np.ndarray, n: np.ndarray, pairs: np.ndarray) -> np.nda
 
 
 def _settle(pairs: np.ndarray) -> Callable[[pa.Table], pa.Table]:
-    def settle(part: pa.Table) -> pa.Table:
-        packed = part.column("context").to_numpy().view(np.uint64)
-        return pa.table({"context": part.column("context"), "cost": code_lengths(packed, part.column("n").to_numpy(), pairs)})
+    def settle(group: pa.Table) -> pa.Table:
+        cost = code_lengths(_joined(group.column("contexts"), np.uint64), _joined(group.column("n"), np.int64), pairs)
+        ends = np.cumsum([int.from_bytes(x[:8], "little") for x in group.column("contexts").to_pylist()])
+        return pa.table({"part": group.column("part"), "contexts": group.column("contexts"),
+                         "costs": pa.array([_squeeze(x) for x in np.split(cost.astype(np.float32), ends[:-1])], pa.binary())})
     return settle
 
 
-def _split_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            packed, word = word_contexts(batch.column("word"))
-            yield pa.RecordBatch.from_arrays([batch.column("word").take(pa.array(word)), pa.array(packed.view(np.int64))], ["word", "context"])
-
-
-def _add_up(costs) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contexts, cost = costs.value
-        for batch in batches:
-            if batch.num_rows:
-                packed, word = word_contexts(batch.column("word"))
-                total = np.bincount(word, cost[np.searchsorted(contexts, packed)], batch.num_rows)
-                yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(total)], ["word", "n", "cost"])
-    return add_up
-
-
-# Contexts (16 bytes each) up to which their costs are sent to every executor.
-MAX_BROADCAST_CONTEXTS = 4_000_000
-
-
-def score_words(words: DataFrame, max_broadcast: int = MAX_BROADCAST_CONTEXTS) -> DataFrame:
-    """Add ``cost``, the log10 probability, to distinct ``word`` (binary) with training count ``n``."""
-    spark = words.sparkSession
-    contexts = words.mapInArrow(_count_contexts, "context bigint, n bigint").groupBy("context").agg(F.sum("n").alias("n")).checkpoint()
-    last = contexts.select(F.shiftright("context", 8).bitwiseAND(255).alias("a"), F.col("context").bitwiseAND(255).alias("b"), "n")
-    pairs = np.zeros((256, 256), np.int64)
-    for a, b, n in last.groupBy("a", "b").agg(F.sum("n")).collect():  # 65,536 rows at most
-        pairs[a, b] = n
-    costs = contexts.groupBy(F.shiftright("context", 8).bitwiseAND(65535).alias("part")).applyInArrow(
-        _settle(pairs), "context bigint, cost double").checkpoint()
-    if costs.count() <= max_broadcast:
-        table = costs.toArrow()
-        packed = table.column("context").to_numpy().view(np.uint64)
-        order = np.argsort(packed)
-        shared = spark.sparkContext.broadcast((packed[order], table.column("cost").to_numpy()[order]))
-        return words.mapInArrow(_add_up(shared), "word binary, n bigint, cost double")
-    split = words.mapInArrow(_split_contexts, "word binary, context bigint")
-    return words.join(split.join(costs, "context").groupBy("word").agg(F.sum("cost").alias("cost")), "word")
+def _send_back(dealt: pa.Table, settled: pa.Table) -> pa.Table:
+    """Costs of the contexts that every chunk has in this part."""
+    known, cost = _joined(settled.column("contexts"), np.uint64), _joined(settled.column("costs"), np.float32)
+    order = np.argsort(known)
+    known, cost = known[order], cost[order]
+    return pa.table({"chunk": dealt.column("chunk"), "contexts": dealt.column("contexts"), "costs": pa.array(
+        [_squeeze(cost[np.searchsorted(known, _expand(own, np.uint64))]) for own in dealt.column("contexts").to_pylist()], pa.binary())})
+
+
+def context_costs(chunks: DataFrame) -> DataFrame:
+    """log10 probabilities (``costs``) of the ``contexts`` of every ``chunk``, in several rows each."""
+    pairs = np.zeros(1 << 16, np.int64)
+    texts = chunks.select("chunk", "learn", "texts")
+    for row in texts.mapInArrow(_count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        pairs[row.pair] = row.n  # 65,536 rows at most
+    n_bytes = chunks.select(F.sum(F.aggregate("texts", F.lit(0).cast("bigint"), lambda n, x: n + F.octet_length(x)))).first()[0] or 0
+    # A chunk has about one distinct context for ten bytes.
+    parts = max(1, math.ceil(n_bytes / 10 / CONTEXTS_PER_PART))
+    dealt = texts.mapInArrow(_deal_contexts(parts), "chunk bigint, part int, contexts binary, n binary")
+    settled = dealt.groupBy("part").applyInArrow(_add_counts, "part int, ending int, contexts binary, n binary").groupBy(
+        "ending").applyInArrow(_settle(pairs.reshape(256, 256)), "part int, contexts binary, costs binary")
+    return dealt.groupBy("part").cogroup(settled.groupBy("part")).applyInArrow(_send_back, "chunk bigint, contexts binary, costs binary")
+
+
+class _Costs:
+    """Looks up the costs of many contexts in hash tables; what finds its slot taken goes to the next table."""
+
+    def __init__(self, contexts: np.ndarray, costs: np.ndarray):
+        self._tables = []
+        while len(contexts):
+            shift = np.uint64(64 - len(contexts).bit_length() - 1)
+            slot = mix64(contexts + np.uint64(len(self._tables))) >> shift
+            keys, values = np.zeros(1 << 64 - int(shift), np.uint64), np.zeros(1 << 64 - int(shift), np.float32)
+            owner = np.zeros(len(keys), np.int64)
+            owner[slot] = np.arange(len(contexts))
+            own = owner[slot] == np.arange(len(contexts))
+            keys[slot[own]], values[slot[own]] = contexts[own], costs[own]
+            self._tables.append((shift, keys, values))
+            contexts, costs = contexts[~own], costs[~own]
+
+    def of(self, packed: np.ndarray) -> np.ndarray:
+        cost, left = np.zeros(len(packed)), np.arange(len(packed))
+        for number, (shift, keys, values) in enumerate(self._tables):
+            wanted = packed[left]
+            slot = mix64(wanted + np.uint64(number)) >> shift
+            hit = keys[slot] == wanted
+            cost[left[hit]] = values[slot[hit]]
+            left = left[~hit]
+        return cost
+
+
+def _token_costs(texts: list[bytes], costs: _Costs) -> tuple[np.ndarray, np.ndarray]:
+    """Cost of every word with its closing space, and of every end mark."""
+    words, marks = [np.zeros(0)], [np.zeros(0)]
+    for text in texts:
+        text = np.frombuffer(text, np.uint8)
+        ends = np.flatnonzero((text == 32) | (text == END[0]))
+        cost = np.add.reduceat(costs.of(byte_contexts(text)), np.concatenate([[0], ends[:-1] + 1]))
+        is_mark = text[ends] == END[0]
+        words.append(cost[~is_mark])
+        marks.append(cost[is_mark])
+    return np.concatenate(words), np.concatenate(marks)
 
 
 def _score(totals: dict[str, float]) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def base(count: np.ndarray | float) -> np.ndarray:
         return np.log10((np.asarray(count) + 0.5) / (totals["n"] + 0.5 * (totals["distinct"] + 1)))
 
-    def score(chunk: pa.Table, units: pa.Table) -> pa.Table:
-        place = units.column("place").to_numpy()
+    def score(chunk: pa.Table, back: pa.Table) -> pa.Table:
+        units, settled = back.filter(pc.is_valid(back.column("place"))), back.filter(pc.is_valid(back.column("contexts")))
+        word_cost, end_cost = _token_costs(chunk.column("texts")[0].as_py(), _Costs(
+            _joined(settled.column("contexts"), np.uint64), _joined(settled.column("costs"), np.float32)))
         ids, learn = chunk.column("ids")[0].as_py(), chunk.column("learn")[0].as_py()
         codes, sizes, runs, run_sizes = (np.frombuffer(chunk.column(name)[0].as_py(), np.int32)
                                          for name in ("codes", "sizes", "runs", "run_sizes"))
         n_units = 1 + max(codes.max(initial=-1), runs.max(initial=-1))
-        # Runs that training has not seen stay at 0.
-        count, cost = np.zeros(n_units, np.int64), np.zeros(n_units)
-        count[place], cost[place] = units.column("n").to_numpy(), units.column("cost").to_numpy()
+        # Words and runs that training has not seen stay at 0.
+        count = np.zeros(n_units, np.int64)
+        count[units.column("place").to_numpy()] = units.column("n").to_numpy()
         doc, n_docs = np.repeat(np.arange(len(sizes)), sizes), len(sizes)
         run_start = np.cumsum(run_sizes) - run_sizes
-        spelled = np.add.reduceat(cost[codes], run_start) if len(runs) else np.zeros(0)
+        spelled = np.add.reduceat(word_cost, run_start) if len(runs) else np.zeros(0)
         # A run is either known as a whole or spelled out after an escape.
         n_runs = max(1.0, totals["runs"])
         escape = totals["distinct_runs"] / (2 * n_runs) if totals["runs"] else 1.0
@@ -258,7 +376,7 @@ def _score(totals: dict[str, float]) -> Callable[[pa.Table, pa.Table], pa.Table]
             "n_known": np.bincount(doc, count[codes] > 0, n_docs).astype(np.int64) + int(totals["ends"] > 0),
             "train_tokens": np.full(n_docs, totals["n"], np.int64),
             "base_score": np.bincount(doc, base(count)[codes], n_docs) + base(totals["ends"]),
-            "score": np.bincount(doc[run_start], run_cost, n_docs) + totals["end_cost"]})
+            "score": np.bincount(doc[run_start], run_cost, n_docs) + end_cost})
     return score
 
 
@@ -275,9 +393,9 @@ def score_documents(docs: DataFrame, learn_from: str) -> DataFrame:
     spark = docs.sparkSession
     storage_root(spark)
     marked = docs.select("doc_id", "text", F.coalesce(F.expr(learn_from), F.lit(False)).alias("learn"))
-    payload = ["ids", "learn", "codes", "sizes", "runs", "run_sizes"]
+    payload = ["ids", "learn", "texts", "codes", "sizes", "runs", "run_sizes"]
     stored = write_fresh(marked.mapInArrow(
-        _encode, "chunk bigint, units array<binary>, trained array<bigint>, ids array<bigint>, learn array<boolean>, "
+        _encode, "chunk bigint, units array<binary>, trained array<bigint>, ids array<bigint>, learn array<boolean>, texts array<binary>, "
                  "codes binary, sizes binary, runs binary, run_sizes binary"), spark, "encoded-text")
     chunks = spark.read.parquet(stored)
     ends = chunks.select(F.sum(F.size(F.filter("learn", lambda x: x)))).first()[0] or 0
@@ -290,10 +408,8 @@ def score_documents(docs: DataFrame, learn_from: str) -> DataFrame:
     totals = {"ends": ends, "n": 0, "distinct": 0, "runs": 0, "distinct_runs": 0}
     for row in units.groupBy(is_run.alias("run")).agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("distinct")).collect():
         totals |= {"runs": row.n, "distinct_runs": row.distinct} if row.run else {"n": row.n, "distinct": row.distinct}
-    scored = score_words(units.where(~is_run)).unionByName(units.where(is_run & (F.col("n") > 0)).withColumn("cost", F.lit(0.0)))
-    scored = spark.read.parquet(write_fresh(scored, spark, "unit-scores"))
-    totals["end_cost"] = scored.where(F.col("word") == F.lit(bytearray(END))).first().cost
-    back = used.drop("n").join(scored, "word").select("chunk", "place", "n", "cost")
+    back = used.drop("n").join(units.where("n > 0"), "word").select("chunk", "place", "n").unionByName(
+        context_costs(chunks), allowMissingColumns=True)
     return spark.read.parquet(stored).select("chunk", *payload).groupBy("chunk").cogroup(back.groupBy("chunk")).applyInArrow(
         _score(totals), "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
                         "base_score double, score double")

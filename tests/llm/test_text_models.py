@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from opsframe.llm.language_model import score_documents, score_words
+from opsframe.llm.language_model import byte_contexts, code_lengths, score_documents
 from opsframe.llm.line_quality import LineModel, learn_quality, score_quality
 from opsframe.llm.toxicity import LexiconAutomaton, learn_toxicity, score_toxicity
 
@@ -29,16 +29,56 @@ def test_base_score_and_counts_match_hand_count(spark):
         assert -1000 < row.score < 0
 
 
-def test_word_probabilities_do_not_exceed_one(spark):
-    """All words of up to two letters, with the end mark, are disjoint outcomes."""
-    learned = {b"ab": 5, b"a": 3, b"ba": 1, b"\n": 2}
-    words = {bytes(w) for n in (1, 2) for w in itertools.product(b"abcd", repeat=n)} | {b"\n"}
-    table = spark.createDataFrame([(bytearray(w), learned.get(w, 0)) for w in words], "word binary, n bigint")
-    for limit in (10**6, 0):  # with costs sent to the executors, and joined
-        cost = {bytes(r.word): r.cost for r in score_words(table, limit).collect()}
-        assert set(cost) == words
+def _byte_costs(learned, texts):
+    """Cost of every text, coded byte by byte with all counts at hand."""
+    seen = Counter(byte_contexts(np.frombuffer(b"".join(learned), np.uint8)).tolist())
+    own = [byte_contexts(np.frombuffer(text, np.uint8)) for text in texts]
+    packed = np.array(sorted(set(seen).union(*(x.tolist() for x in own))), np.uint64)
+    pairs = np.zeros((256, 256), np.int64)
+    for context, n in seen.items():
+        pairs[context >> 8 & 255, context & 255] += n
+    cost = code_lengths(packed, np.array([seen[x] for x in packed.tolist()]), pairs)
+    return [cost[np.searchsorted(packed, x)] for x in own]
+
+
+def test_word_probabilities_do_not_exceed_one():
+    """All words of up to two letters, with the end mark, are disjoint outcomes after any text."""
+    learned = [b"ab \n"] * 5 + [b"a ab \n"] * 3 + [b"ba \n", b"ab ba \n"]
+    words = [bytes(w) + b" " for n in (1, 2) for w in itertools.product(b"abcd", repeat=n)] + [b"\n"]
+    for before in (b"", b"a ", b"ab ", b"dd c "):
+        ends = [b"" if w == b"\n" else b"\n" for w in words]
+        costs = _byte_costs(learned, [before + w + end for w, end in zip(words, ends)])
+        cost = {w: x[len(before):len(before + w)].sum() for w, x in zip(words, costs)}
         assert 0.5 < sum(10 ** c for c in cost.values()) <= 1 + 1e-9
-        assert cost[b"ab"] > cost[b"ba"] > cost[b"dd"]
+        assert cost[b"ab "] > cost[b"dd "] and (before or cost[b"ab "] > cost[b"ba "] > cost[b"dd "])
+
+
+def test_scores_depend_on_the_words_before(spark):
+    rng = random.Random(3)
+    follows = {w: rng.sample(FILLER, 2) for w in FILLER}
+
+    def walk(n):  # made-up text in which every word has two successors
+        words = [rng.choice(FILLER)]
+        while len(words) < n:
+            words.append(rng.choice(follows[words[-1]]))
+        return words
+    rows = [(i, " ".join(walk(60))) for i in range(200)]
+    real = [walk(60) for _ in range(20)]
+    rows += [(1000 + i, " ".join(words)) for i, words in enumerate(real)]
+    rows += [(2000 + i, " ".join(rng.sample(words, 60))) for i, words in enumerate(real)]
+    found = {r.doc_id: r for r in score_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), "doc_id < 1000").collect()}
+    for i in range(20):
+        assert found[1000 + i].base_score == pytest.approx(found[2000 + i].base_score)
+        assert found[1000 + i].score > found[2000 + i].score + 10
+
+
+def test_scores_match_a_count_in_one_piece(spark):
+    rows = [(1, "one two"), (2, "one three two"), (3, ""), (4, "two  one\nthree"), (5, "four one")]
+    texts = {i: b"".join(w.encode() + b" " for w in text.split()) + b"\n" for i, text in rows}
+    held = "doc_id = 3"  # with only an empty text to learn from, no run of words is known
+    found = {r.doc_id: r.score for r in score_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), held).collect()}
+    costs = _byte_costs([texts[3]], texts.values())
+    assert found == pytest.approx({i: x.sum() for i, x in zip(texts, costs)}, rel=1e-5)
 
 
 def _distance(a, b):
