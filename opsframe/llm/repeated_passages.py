@@ -12,6 +12,8 @@ and need not be sorted:
    its smallest document.  Snippets meet by anchor; the suffixes of each batch
    are sorted in shards, whose Burrows-Wheeler transforms are merged.  Suffixes
    that share ``LENGTH`` bytes are one string, found in its smallest document.
+   An anchor with more snippets than a batch holds has them cut into windows,
+   which meet by their whole content.
 4. The strings go back to the documents as byte ranges.
 """
 
@@ -189,6 +191,30 @@ def _repeats(group: pa.Table) -> pa.Table:
                      "low": pa.array(offset[first], pa.int64()), "high": pa.array(offset[last] + LENGTH, pa.int64()), "least": pa.array(least[first])})
 
 
+def _crowded_anchors(found: DataFrame) -> DataFrame:
+    """Anchors whose distinct snippets are too many for one batch."""
+    most = BYTES_PER_PART // (LENGTH + 16)
+    if found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most).isEmpty():
+        return found.select("anchor").limit(0)
+    return found.select("anchor", "text_a", "text_b").distinct().groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("n")).where(F.col("n") > most).select("anchor").checkpoint()
+
+
+def _window_repeats(unique: DataFrame) -> DataFrame:
+    """What ``_repeats`` finds, by grouping whole windows; counts combine before the shuffle, so no group is large."""
+    starts = F.sequence(F.lit(1), F.octet_length("snippet") - LENGTH + 1)
+    windows = unique.select("text_a", "text_b", "earliest", "latest", F.posexplode(
+        F.transform(starts, lambda at: F.substring("snippet", at, F.lit(LENGTH)))).alias("offset", "window"))
+    strings = windows.groupBy("window").agg(F.min("earliest").alias("least"), F.max("latest").alias("last")).where("least < last")
+    offsets = sized_join(windows, strings.drop("last"), ["window"], "inner").where("least < latest").groupBy(
+        "text_a", "text_b", "least").agg(F.array_sort(F.collect_set("offset")).alias("at"))
+    lows = F.filter("at", lambda x: ~F.array_contains("at", x - 1))
+    highs = F.filter("at", lambda x: ~F.array_contains("at", x + 1))
+    runs = offsets.select("text_a", "text_b", "least", F.explode(F.arrays_zip(lows.alias("low"), highs.alias("high"))).alias("run"))
+    return runs.select("text_a", "text_b", F.col("run.low").cast("bigint").alias("low"),
+                       (F.col("run.high") + LENGTH).cast("bigint").alias("high"), "least")
+
+
 def _spans(block: pa.RecordBatch) -> Iterator[tuple[bytes, list[tuple[int, int]], bytes]]:
     """Text, removed runs and remaining bytes of every row."""
     for text, lows, highs in zip(_bytes(block.column("text")), block.column(_LOWS).to_pylist(), block.column(_HIGHS).to_pylist()):
@@ -242,8 +268,15 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.first("snippet").alias("snippet"))
     n_snippets = found.agg(F.approx_count_distinct("text_a")).first()[0]
     batches = max(1, math.ceil(n_snippets * (LENGTH + 16) / BYTES_PER_PART))
-    repeats = unique.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(batches)).alias("batch")).applyInArrow(
+    crowded = _crowded_anchors(found)
+    several = not crowded.isEmpty()
+    if several:
+        unique = sized_join(unique, crowded.withColumn("crowded", F.lit(True)), ["anchor"], "left")
+    few = unique.where("crowded is null") if several else unique
+    repeats = few.drop("crowded").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(batches)).alias("batch")).applyInArrow(
         _repeats, "text_a bigint, text_b bigint, low bigint, high bigint, least bigint")
+    if several:
+        repeats = repeats.unionByName(_window_repeats(unique.where("crowded")))
     ranges = found.select("doc_id", "start", "text_a", "text_b").join(repeats, ["text_a", "text_b"]).where("least < doc_id").groupBy(
         "doc_id").agg(F.collect_list(F.col("start") + F.col("low")).alias(_LOWS), F.collect_list(F.col("start") + F.col("high")).alias(_HIGHS)).mapInArrow(
         _join_ranges, _RANGES)

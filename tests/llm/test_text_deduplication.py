@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from opsframe.llm import repeated_passages
 from opsframe.llm.bwt import shared_prefixes
 from opsframe.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from opsframe.llm.repeated_passages import digest_repeats, drop_repeated_passages
@@ -82,6 +83,23 @@ def test_repeated_passages_match_brute_force(spark):
     assert {r.doc_id: tuple(r)[1:] for r in found} == _without_repeats(rows)
 
 
+def test_frequent_line_with_varied_surroundings_stays_in_bounded_batches(spark, monkeypatch):
+    rng = random.Random(8)
+    line = "this made-up line stands in every one of the texts, whatever is around it"
+    rows = [(i, f"{rng.random()} {rng.random()} {line} {rng.random()} {rng.random()}", "own", None) for i in range(500)]
+    compare = repeated_passages._repeats
+
+    def compare_few(group):
+        n_bytes = sum(map(len, group.column("snippet").to_pylist()))
+        if n_bytes > 20_000:
+            raise MemoryError(f"{n_bytes} bytes in one batch")
+        return compare(group)
+    monkeypatch.setattr(repeated_passages, "_repeats", compare_few)
+    monkeypatch.setattr(repeated_passages, "BYTES_PER_PART", 5_000)
+    found = digest_repeats(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in found} == _without_repeats(rows)
+
+
 def test_documents_that_only_repeat_are_dropped(spark):
     rows = [(1, "a text with enough bytes to be seen as a passage of its own", "x"), (3, None, "y"), (4, "", None)]
     rows.append((2, rows[0][1], "z"))
