@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame
 
 from opsframe.llm.blocks import text_blocks
 
-# Comments, elements whose content is not text, and tags with quoted attributes.
+# Comments, elements whose content is not text, and tags with quoted attributes.  A head needs no closing tag: apart from
+# its title, all that it may hold is left out anyway.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|iframe|textarea|select)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
+    r"|<(script|style|noscript|template|svg|title|iframe|textarea|select)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/a-zA-Z][^>]*(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
@@ -59,7 +61,7 @@ MAX_LINK_DENSITY = 0.5
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in FURNITURE_TAGS or (tag == "header" and not in_article):
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
+    if not attributes or tag in ("html", "head", "body", "article", "main"):
         return False
     names = {word.lower() for groups in _NAMES.findall(attributes) for word in _WORD.findall("".join(groups))}
     return not FURNITURE_NAMES.isdisjoint(names) or bool(_HIDDEN.search(attributes))

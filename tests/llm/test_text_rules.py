@@ -31,6 +31,13 @@ def test_main_text_keeps_the_article_only(spark):
     assert [tuple(r) for r in found] == [(1, "u", expected, len(expected)), (2, None, "", 0), (3, "v", "", 0), (4, "w", "", 0)]
 
 
+def test_main_text_survives_open_heads_and_closed_icons():
+    expected = main_text(PAGE)
+    assert main_text(PAGE.replace("</head>", "")) == main_text(PAGE.replace("</head><body>", "")) == expected
+    assert main_text(PAGE.replace("<h1>", "<svg class='icon' viewBox=\"0 0 9 9\"/><h1>")) == expected
+    assert main_text(PAGE.replace("<h1>", "<svg><title>Icon</title><path d='M0'/></svg><h1>")) == expected
+
+
 def test_transcripts_give_back_their_turns(spark):
     """The chats are made up; every other one leaves out the marker of its last turn."""
     rows, turns = [], {}
