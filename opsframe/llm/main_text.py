@@ -27,7 +27,9 @@ _MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/a-zA-Z][^>]*(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
-_HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.I)
+_QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
+_HIDDEN = re.compile(r"(?<!\S)hidden(?![^\s=/])", re.I)
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 BLOCK_TAGS = frozenset("""
 address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form
@@ -35,7 +37,9 @@ h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summar
 """.split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav".split())
-# Words in a class, id or role that name page furniture.
+# How sure it is that an element is page furniture: by a name alone, or by its tag or because it is hidden.
+NAMED, CERTAIN = 1, 2
+# Classes, ids and roles, or their first words, that name page furniture.
 FURNITURE_NAMES = frozenset("""
 ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies
 disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice popup promo promoted related replies
@@ -58,28 +62,39 @@ MIN_STOP_DENSITY = 0.15
 MAX_LINK_DENSITY = 0.5
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+def _named_furniture(attributes: str) -> int:
+    names = {name.lower() for groups in _NAMES.findall(attributes) for name in "".join(groups).split()}
+    if "hidden" in names or _HIDDEN.search(_QUOTED.sub("'' ", attributes)) or _NOT_SHOWN.search(attributes):
+        return CERTAIN
+    firsts = {found[0] for found in map(_WORD.search, names) if found}
+    return 0 if FURNITURE_NAMES.isdisjoint(firsts) else NAMED
+
+
+def _furniture(tag: str, attributes: str, around: int, in_article: bool) -> int:
+    """Whether an element is page furniture, given what is ``around`` it."""
     if tag in FURNITURE_TAGS or (tag == "header" and not in_article):
-        return True
-    if not attributes or tag in ("html", "head", "body", "article", "main"):
-        return False
-    names = {word.lower() for groups in _NAMES.findall(attributes) for word in _WORD.findall("".join(groups))}
-    return not FURNITURE_NAMES.isdisjoint(names) or bool(_HIDDEN.search(attributes))
+        return CERTAIN
+    if tag in ("article", "main"):
+        # A wrapper's name says little about an article, unless that is named like a reader's comment.
+        return 0 if around == NAMED and not _named_furniture(attributes) else around
+    if not attributes or tag in ("html", "head", "body"):
+        return around
+    return max(around, _named_furniture(attributes))
 
 
 def page_blocks(page: str) -> list[tuple[str, int, bool, bool]]:
     """Blocks in page order: text, characters in links, in page furniture, in an article."""
     blocks: list[tuple[str, int, bool, bool]] = []
     pieces: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []  # open tag, furniture here, article here
-    furniture = article = False
+    stack: list[tuple[str, int, bool]] = []  # open tag, furniture here, article here
+    furniture, article = 0, False
     links = link_chars = at = 0
 
     def close_block() -> None:
         nonlocal link_chars
         text = " ".join("".join(pieces).split())
         if text:
-            blocks.append((text, link_chars, furniture, article))
+            blocks.append((text, link_chars, furniture > 0, article))
         pieces.clear()
         link_chars = 0
 
@@ -110,9 +125,9 @@ def page_blocks(page: str) -> list[tuple[str, int, bool, bool]]:
                     del stack[depth:]
                     break
         elif tag != "hr" and not found[4].endswith("/"):
-            here = furniture or _is_furniture(tag, found[4], article)
+            here = _furniture(tag, found[4], furniture, article)
             stack.append((tag, here, article or tag in ("article", "main")))
-        furniture, article = stack[-1][1:] if stack else (False, False)
+        furniture, article = stack[-1][1:] if stack else (0, False)
     take(page[at:])
     close_block()
     return blocks

@@ -38,6 +38,21 @@ def test_main_text_survives_open_heads_and_closed_icons():
     assert main_text(PAGE.replace("<h1>", "<svg><title>Icon</title><path d='M0'/></svg><h1>")) == expected
 
 
+@pytest.mark.parametrize(("wrapper", "kept"), [
+    ('class="has-sidebar"', True), ('class="overflow-hidden"', True), ('class="sidebar-left"', True), ('aria-hidden="false"', True),
+    ("hidden", False), ('class="a hidden"', False), ('style="display: none"', False)])
+def test_main_text_looks_past_the_names_of_wrappers(wrapper, kept):
+    page = PAGE.replace("<article>", f"<div {wrapper}><article>").replace("</article>", "</article></div>")
+    assert main_text(page) == (main_text(PAGE) if kept else "")
+    plain = page.replace("article>", "section>")
+    assert ("It was raining" in main_text(plain)) == (kept and "sidebar-left" not in wrapper)
+
+
+def test_main_text_leaves_out_comments_that_are_articles():
+    comment = '<div class="comments"><article class="comment-body"><p>I do not think that this is the best of all the articles that they have written.</p></article></div>'
+    assert main_text(PAGE.replace("<footer>", comment + "<footer>")) == main_text(PAGE)
+
+
 def test_transcripts_give_back_their_turns(spark):
     """The chats are made up; every other one leaves out the marker of its last turn."""
     rows, turns = [], {}
