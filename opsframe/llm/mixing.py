@@ -10,7 +10,8 @@ a mix has a fixed size, whatever the chances are.
 
 The rank is never computed over a whole source.  Words are summed per source
 and slice of the rank, which finds the one slice where the target is reached;
-only the documents in that slice are put in order.
+only the documents in that slice are put in order.  Documents without a chance
+of one more copy are in no slice.
 """
 
 from __future__ import annotations
@@ -54,6 +55,14 @@ def _uniform(seed: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11).cast("double") + 0.5) / float(1 << 53)
 
 
+def _with_slices(ranked: DataFrame, seed: int) -> DataFrame:
+    """Add ``place``, the rank from 0 to 1, and its ``slice``, which is null without a chance."""
+    odds = _uniform(seed) / (1 - _uniform(seed)) * (1 - F.col("chance")) / F.nullif("chance", F.lit(0.0))
+    # The odds ratio from 0 to infinity, as a place from 0 to 1; no chance comes last.
+    return ranked.withColumn("place", F.coalesce(odds / (1 + odds), F.lit(1.0))).withColumn("slice", F.when(
+        F.col("chance") > 0, F.least(F.floor(F.col("place") * SLICES), F.lit(SLICES - 1)).cast("int")))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copies: int = 3,
                 preference: str | None = None, seed: int = 17) -> DataFrame:
     """How often each document enters the mix.
@@ -79,17 +88,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copie
     ranked = sized_join(sized, targets.drop("source"), ["host"], "inner").withColumn("expected", expected)
     ranked = ranked.withColumn("whole", F.floor(F.col("expected") + 1e-9)).withColumn(
         "chance", F.greatest(F.col("expected") - F.col("whole"), F.lit(0.0)))
-    odds = _uniform(seed) / (1 - _uniform(seed)) * (1 - F.col("chance")) / F.nullif("chance", F.lit(0.0))
-    # The odds ratio from 0 to infinity, as a place from 0 to 1; no chance comes last.
-    ranked = ranked.withColumn("place", F.coalesce(odds / (1 + odds), F.lit(1.0))).withColumn(
-        "slice", F.least(F.floor(F.col("place") * SLICES), F.lit(SLICES - 1)).cast("int"))
+    ranked = _with_slices(ranked, seed)
     slices = ranked.groupBy("host", "slice").agg(
-        F.sum("size").alias("words"), F.sum(F.col("whole") * F.col("size")).alias("certain"), F.first("target").alias("target"))
+        F.sum(F.when(F.col("slice").isNotNull(), F.col("size")).otherwise(0)).alias("words"), F.sum(F.col("whole") * F.col("size")).alias("certain"), F.first("target").alias("target"))
     by_host = Window.partitionBy("host")
     before = F.coalesce(F.sum("words").over(by_host.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     open_words = F.col("target") - F.sum("certain").over(by_host)
     filled = slices.select("host", "slice", "words", before.alias("before"), open_words.alias("open"))
-    edge = filled.where("before + words > open").groupBy("host").agg(F.min(F.struct("slice", "before", "open")).alias("edge"))
+    edge = filled.where("slice is not null and before + words > open").groupBy("host").agg(F.min(F.struct("slice", "before", "open")).alias("edge"))
     edge = edge.select("host", F.col("edge.slice").alias("edge"), "edge.before", "edge.open")
     placed = sized_join(ranked, edge, ["host"], "left")
     inside = F.col("slice") == F.col("edge")
