@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.llm import (decontamination, host_rules, language_model, line_quality, main_text, mixing, near_duplicates,
-                          repeated_passages, toxicity)
+                          packing, repeated_passages, toxicity)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -67,3 +69,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once passages of earlier documents are removed."""
     return repeated_passages.digest_repeats(read(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pieces of all documents in training sequences of 2,048 tokens, with a checksum of each piece's ids."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        packed = packing.pack_documents(read(spark, data_dir, "documents"), file.read())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
