@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from opsframe.llm.blocks import text_blocks
 
@@ -33,6 +33,9 @@ LEAST_PIECE = 32
 # Bytes of text that are encoded at once, and words whose ids a worker remembers.
 ENCODED_BYTES = 1 << 22
 KNOWN_WORDS = 1 << 20
+LEARNED_AT_ONCE = 1 << 14
+# It holds white space, so no word contains it.
+BETWEEN_WORDS = " | "
 
 PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 PACKED = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
@@ -46,20 +49,32 @@ class WordEncoder:
 
     def __init__(self, tokenizer: str):
         self.tokenizer, self.known = Tokenizer.from_str(tokenizer), {}
+        self.tokenizer.add_special_tokens([AddedToken(BETWEEN_WORDS, normalized=False)])
+        self.between = self.tokenizer.token_to_id(BETWEEN_WORDS)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode all ``words`` as one text, with a token of its own between them."""
+        found, = self.tokenizer.encode_batch_fast([BETWEEN_WORDS.join(words)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        ends = 4 * np.append(np.flatnonzero(ids == self.between), len(ids))
+        content, start = ids.tobytes(), 0
+        for word, end in zip(words, ends.tolist()):
+            self.known[word] = content[start:end]
+            start = end + 4
 
     def _ids(self, words: list[str]) -> list[bytes]:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [self.known[w] for w in words]
+        new = [w for w, ids in zip(words, map(self.known.get, words)) if ids is None]
+        for at in range(0, len(new), LEARNED_AT_ONCE):
+            self._learn(new[at:at + LEARNED_AT_ONCE])
+        return list(map(self.known.__getitem__, words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and where each text's ids end."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = words.flatten().dictionary_encode()
-        per_word = self._ids(coded.dictionary.to_pylist())
+        per_word = self._ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids = np.frombuffer(b"".join(per_word) or b"", "<u4") if per_word else np.zeros(0, "<u4")
         size = np.fromiter(map(len, per_word), np.int64, len(per_word)) // 4
         at = coded.indices.to_numpy(zero_copy_only=False)
