@@ -246,6 +246,17 @@ def quality_report(raw: DataFrame, quarantine_location: str | None = None) -> Da
         all_of("zero_time"), all_of("null_system"))
 
 
+def standard_codes(c: DataFrame) -> DataFrame:
+    """C with unit, technician and order class in capitals without outer spaces.
+
+    For systems that compare text exactly, where ``ht1 `` and ``HT1`` would be two units.
+    """
+    for name in ("equipo", "responsable", "clase_otm"):
+        standard = F.upper(F.trim(name))
+        c = cleaning.update_where(c, name, standard, F.col(name) != standard)
+    return c
+
+
 # --------------------------------------------------------------------------
 # Reports over the cleaned log C
 # --------------------------------------------------------------------------

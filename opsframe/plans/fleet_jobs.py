@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsframe.plans import fleet
+from opsframe.plans import fleet, reliability
+from opsframe.plans.task_wordings import task_wordings
 from opsframe.session import fresh_location
 
 
@@ -209,3 +210,32 @@ def fleet_returns_by_contract(spark: SparkSession, data_dir: str, clean_log: str
 
 def fleet_workload_report(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
     return fleet.workload_report(_stored_clean(spark, data_dir, clean_log))
+
+
+def fleet_standard_codes(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return fleet.standard_codes(_clean(spark, data_dir, clean_log))
+
+
+def fleet_repair_time_outliers(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return reliability.repair_time_outliers(_stored_clean(spark, data_dir, clean_log))
+
+
+def fleet_time_to_next_failure(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return reliability.time_to_next_failure(_stored_clean(spark, data_dir, clean_log))
+
+
+def fleet_failure_sequences(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return reliability.failure_sequences(_stored_clean(spark, data_dir, clean_log))
+
+
+def fleet_season_shift(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return reliability.season_shift(_stored_clean(spark, data_dir, clean_log))
+
+
+def fleet_task_wordings(spark: SparkSession, data_dir: str, clean_log: str | None = None) -> DataFrame:
+    return task_wordings(_clean(spark, data_dir, clean_log))
+
+
+def fleet_shop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    from opsframe.streaming.shop_visits import run_shop_visits
+    return run_shop_visits(spark, _landing(data_dir, "mtt_camiones"), fresh_location(spark, "fleet_shop_visits")).visits()

@@ -280,15 +280,12 @@ def event_demand(sw: DataFrame) -> DataFrame:
 
 def event_months(sw: DataFrame) -> DataFrame:
     """One representative weekly row per month and event."""
-    part = Window.partitionBy("month", ci("event"))
-    ordered = part.orderBy(F.asc_nulls_first("week"), F.asc_nulls_first("service"),
-                           F.asc_nulls_first("patients_request"))
-    ranked = sw.select("month", "event", "week", "service", "patients_request",
-                       F.row_number().over(ordered).alias("row_num"),
-                       F.min("event").over(part).alias("__shown"))
-    return ranked.where(F.col("row_num") == 1).select(
-        "month", F.col("__shown").alias("event"), "patients_request", "row_num"
-    ).orderBy(F.asc_nulls_first("event"), F.asc_nulls_first("month"))
+    row = F.struct("week", "service", "patients_request")
+    # The first row is a minimum, which combines before the shuffle.
+    first = sw.groupBy("month", "event").agg(F.min(row).alias("row")).groupBy("month", ci("event").alias(ci_key("event"))).agg(
+        F.min("event").alias("event"), F.min("row").alias("row"))
+    return first.select("month", "event", "row.patients_request", F.lit(1).alias("row_num")).orderBy(
+        F.asc_nulls_first("event"), F.asc_nulls_first("month"))
 
 
 def event_morale(sw: DataFrame) -> DataFrame:
@@ -379,10 +376,9 @@ def _unstaffed_weeks(ss: DataFrame) -> DataFrame:
 
 def unstaffed_week_events(sw: DataFrame, ss: DataFrame) -> DataFrame:
     """Events, and the row with the smallest service, of each unstaffed week."""
-    ordered = Window.partitionBy("week", ci("event")).orderBy(
-        F.asc_nulls_first("service"), F.asc_nulls_first("event"))
-    first = sw.select("week", "event", "service", F.row_number().over(ordered).alias("__rn")
-                      ).where(F.col("__rn") == 1)
+    row = F.struct("service", "event")
+    first = sw.groupBy("week", "event").agg(F.min(row).alias("row")).groupBy("week", ci("event").alias(ci_key("event"))).agg(
+        F.min("row").alias("row")).select("week", "row.event", "row.service")
     weeks = _unstaffed_weeks(ss).select("week", "presences", "absence_pct")
     return first.join(weeks, "week").select(
         "week", "event", "service", "presences", "absence_pct"

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsframe.plans import beds_and_events
 from opsframe.plans import hospital as h
 from opsframe.session import fresh_location
 
@@ -237,3 +238,16 @@ def hospital_refusal_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def hospital_service_week_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return h.service_week_occupancy(h.clean_patients(h.read_patients(spark, data_dir)),
                                     h.read_services_weekly(spark, data_dir))
+
+
+def hospital_bed_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return beds_and_events.bed_transfer(h.read_services_weekly(spark, data_dir))
+
+
+def hospital_event_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return beds_and_events.event_effect(h.read_services_weekly(spark, data_dir))
+
+
+def hospital_staff_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return beds_and_events.staff_cover(h.clean_patients(h.read_patients(spark, data_dir)),
+                                       h.read_services_weekly(spark, data_dir), h.read_staff_schedule(spark, data_dir))

@@ -152,11 +152,14 @@ class IncrementalCleanLog:
         self._write(newly_dead, "dead", batch_id)
         self._write_share(batch_id)
 
+    def stored_rows(self, before: int | None = None) -> DataFrame:
+        """Stored rows minus withdrawn keys, as of the batches before ``before``."""
+        dead = self._table("dead", before).drop(BATCH)
+        return self._table("rows", before).join(dead, BIN_KEY, "left_anti")
+
     def current(self) -> DataFrame:
-        """The clean log as it stands: stored rows minus withdrawn keys."""
-        rows = self._table("rows")
-        dead = self._table("dead").drop(BATCH)
-        return rows.join(dead, BIN_KEY, "left_anti").select(*fleet.CLEAN_COLUMNS)
+        """The clean log as it stands."""
+        return self.stored_rows().select(*fleet.CLEAN_COLUMNS)
 
     def time_by_system(self) -> DataFrame:
         """Repair time and its share per system over the current clean log."""
@@ -189,15 +192,16 @@ class IncrementalCleanLog:
 
 
 def start_incremental_clean(spark: SparkSession, source: str, state_dir: str,
-                            max_files_per_trigger: int | None = None,
-                            available_now: bool = True) -> tuple[StreamingQuery, IncrementalCleanLog]:
+                            max_files_per_trigger: int | None = None, available_now: bool = True,
+                            log: IncrementalCleanLog | None = None) -> tuple[StreamingQuery, IncrementalCleanLog]:
     """Start the stream that merges raw files under ``source`` into the clean log.
 
     ``source`` is a folder (or glob pattern) where raw Parquet files land.
     Progress lives in ``state_dir/_checkpoint``; starting again with the same
-    ``state_dir`` resumes after the last committed batch.
+    ``state_dir`` resumes after the last committed batch.  A ``log`` of another
+    kind may take more from each batch.
     """
-    log = IncrementalCleanLog(spark, state_dir)
+    log = log or IncrementalCleanLog(spark, state_dir)
     log.initialise()
     reader = spark.readStream.schema(MAINTENANCE_RAW)
     if max_files_per_trigger:
@@ -210,8 +214,9 @@ def start_incremental_clean(spark: SparkSession, source: str, state_dir: str,
 
 
 def run_incremental_clean(spark: SparkSession, source: str, state_dir: str,
-                          max_files_per_trigger: int | None = None) -> IncrementalCleanLog:
+                          max_files_per_trigger: int | None = None,
+                          log: IncrementalCleanLog | None = None) -> IncrementalCleanLog:
     """Process every file available under ``source`` and return the clean log handle."""
-    query, log = start_incremental_clean(spark, source, state_dir, max_files_per_trigger)
+    query, log = start_incremental_clean(spark, source, state_dir, max_files_per_trigger, log=log)
     query.awaitTermination()
     return log
