@@ -5,8 +5,9 @@ Every source gets a target number of words.  A document is expected to be used
 whole part of that number is certain.  The remaining fraction is the chance of
 one more copy: documents are ranked by their random odds over their inclusion
 odds, and the first in that order get the copy while it fits the source's
-target.  The last place goes to the open document that fits the rest best.  So
-a mix has a fixed size, whatever the chances are.
+target.  A document that is too long for the rest is passed over, and filling goes on
+behind it.  The last place goes to the open document that fits the rest best.
+So a mix has a fixed size, whatever the chances are.
 
 The rank is never computed over a whole source.  Words are summed per source
 and slice of the rank, which finds the one slice where the target is reached;
@@ -25,6 +26,8 @@ from opsframe.session import storage_root
 WORD = r"[^\x20\x09-\x0D]+"
 # Slices of the rank; a task orders about one in so many of a source's documents.
 SLICES = 4096
+# Share of its target by which a source may fall short before filling goes on behind a document that did not fit.
+NEAR = 0.001
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copies: int = 3) -> DataFrame:
@@ -63,6 +66,20 @@ def _with_slices(ranked: DataFrame, seed: int) -> DataFrame:
         F.col("chance") > 0, F.least(F.floor(F.col("place") * SLICES), F.lit(SLICES - 1)).cast("int")))
 
 
+def _take_in_order(placed: DataFrame) -> DataFrame:
+    """Set ``extra`` for each source's first documents by ``place``, as many as fit its ``room``."""
+    slices = placed.groupBy("host", "slice").agg(F.sum("size").alias("words"), F.first("room").alias("room"))
+    earlier = Window.partitionBy("host").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    filled = slices.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+    edge = filled.where("before + words > room").groupBy("host").agg(F.min(F.struct("slice", "before")).alias("edge"))
+    split = sized_join(placed, edge, ["host"], "left").withColumn("inside", F.coalesce(F.col("slice") == F.col("edge.slice"), F.lit(False)))
+    order = Window.partitionBy("host").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    at_edge = split.where("inside").withColumn(
+        "extra", (F.col("edge.before") + F.sum("size").over(order) <= F.col("room")).cast("int"))
+    return at_edge.unionByName(split.where("not inside").withColumn(
+        "extra", (F.col("edge").isNull() | (F.col("slice") < F.col("edge.slice"))).cast("int")))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copies: int = 3,
                 preference: str | None = None, seed: int = 17) -> DataFrame:
     """How often each document enters the mix.
@@ -89,25 +106,20 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copie
     ranked = ranked.withColumn("whole", F.floor(F.col("expected") + 1e-9)).withColumn(
         "chance", F.greatest(F.col("expected") - F.col("whole"), F.lit(0.0)))
     ranked = _with_slices(ranked, seed)
-    slices = ranked.groupBy("host", "slice").agg(
-        F.sum(F.when(F.col("slice").isNotNull(), F.col("size")).otherwise(0)).alias("words"), F.sum(F.col("whole") * F.col("size")).alias("certain"), F.first("target").alias("target"))
-    by_host = Window.partitionBy("host")
-    before = F.coalesce(F.sum("words").over(by_host.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    open_words = F.col("target") - F.sum("certain").over(by_host)
-    filled = slices.select("host", "slice", "words", before.alias("before"), open_words.alias("open"))
-    edge = filled.where("slice is not null and before + words > open").groupBy("host").agg(F.min(F.struct("slice", "before", "open")).alias("edge"))
-    edge = edge.select("host", F.col("edge.slice").alias("edge"), "edge.before", "edge.open")
-    placed = sized_join(ranked, edge, ["host"], "left")
-    inside = F.col("slice") == F.col("edge")
-    order = Window.partitionBy("host").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    at_edge = placed.where(inside).withColumn("earlier", F.col("before") + F.coalesce(F.sum("size").over(order), F.lit(0)))
-    at_edge = at_edge.withColumn("extra", (F.col("earlier") + F.col("size") <= F.col("open")).cast("int"))
-    others = placed.where(~F.coalesce(inside, F.lit(False))).withColumn(
-        "extra", (F.col("edge").isNull() | (F.col("slice") < F.col("edge"))).cast("int"))
-    extra = F.when(F.col("chance") > 0, F.col("extra")).otherwise(0)
-    columns = ["host", "doc_id", "size", "source_size", "target", "place", "whole",
-               (F.col("chance") > 0).alias("open"), extra.cast("int").alias("extra")]
-    drawn = others.select(*columns).unionByName(at_edge.select(*columns)).checkpoint()
+    drawn = ranked.select("host", "doc_id", "size", "source_size", "target", "place", "slice", "whole",
+                          (F.col("chance") > 0).alias("open"), F.lit(0).alias("extra")).checkpoint()
+    first = True
+    while True:
+        room = drawn.groupBy("host").agg(
+            (F.first("target") - F.sum(F.col("size") * (F.col("whole") + F.col("extra")))).alias("room"))
+        fits = F.col("open") & (F.col("extra") == 0) & (F.col("size") <= F.col("room")) & (
+            F.lit(first) | (F.col("room") > F.col("target") * NEAR))
+        placed = sized_join(drawn, room, ["host"], "inner").withColumn("fits", fits)
+        if placed.where("fits").isEmpty():
+            break
+        drawn = placed.where("not fits").select(*drawn.columns).unionByName(
+            _take_in_order(placed.where("fits")).select(*drawn.columns)).checkpoint()
+        first = False
     rest = drawn.groupBy("host").agg((F.first("target") - F.sum(F.col("size") * (F.col("whole") + F.col("extra")))).alias("rest"))
     misfit = F.abs(F.col("size") - F.col("rest"))
     last = (sized_join(drawn.where("open and extra = 0 and size > 0"), rest, ["host"], "inner").where(misfit < F.abs("rest"))
@@ -120,6 +132,6 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copie
 
 def draw_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copies: int = 3) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken, numbered in ``copy``."""
-    copies = mix_sources(docs, weights, max_copies).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+    copies = mix_sources(docs, weights, max_copies).where("copies > 0").select("doc_id", F.col("copies").alias("__copies"))
+    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(
         *[c for c in docs.columns if c != "copy"], "copy")
