@@ -142,13 +142,36 @@ def _learned_bytes(text: np.ndarray, learn: np.ndarray) -> np.ndarray:
     return np.repeat(learn, np.diff(ends, prepend=-1))
 
 
+def _word_ends(text: np.ndarray) -> np.ndarray:
+    """Places of the spaces and end marks that close words and texts."""
+    return np.flatnonzero((text == 32) | (text == END[0]))
+
+
+def _ends_instead(text: np.ndarray, packed: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """The end mark in place of the first byte of the words numbered by ``opens``."""
+    ends = _word_ends(text)
+    starts = np.concatenate([[0], ends[:-1] + 1]).astype(np.int64)[:len(ends)][text[ends] == 32]
+    return (packed[starts[opens]] & ~np.uint64(255)) | np.uint64(END[0])
+
+
+def _opening_words(run_sizes: np.ndarray, texts: list[bytes]) -> Iterator[np.ndarray]:
+    """Numbers of the words that open a run, in each block of a chunk."""
+    opens, before = np.cumsum(run_sizes) - run_sizes, 0
+    for text in texts:
+        after = before + text.count(b" ")
+        yield opens[np.searchsorted(opens, before):np.searchsorted(opens, after)] - before
+        before = after
+
+
 def _chunk_contexts(chunk: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Contexts of every block of a chunk, and which of them are learned from."""
     learn = np.array(chunk["learn"], bool)
-    for text in chunk["texts"]:
+    for text, opens in zip(chunk["texts"], _opening_words(np.frombuffer(chunk["run_sizes"], np.int32), chunk["texts"])):
         text = np.frombuffer(text, np.uint8)
         n_docs = int((text == END[0]).sum())
-        yield byte_contexts(text), _learned_bytes(text, learn[:n_docs])
+        packed = byte_contexts(text)
+        yield (np.concatenate([packed, _ends_instead(text, packed, opens)]),
+               np.concatenate([_learned_bytes(text, learn[:n_docs]), np.zeros(len(opens), bool)]))
         learn = learn[n_docs:]
 
 
@@ -190,7 +213,7 @@ def _deal_contexts(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                chunk = {name: batch.column(name)[i].as_py() for name in ("chunk", "learn", "texts")}
+                chunk = {name: batch.column(name)[i].as_py() for name in ("chunk", "learn", "texts", "run_sizes")}
                 counted = []
                 for block in _chunk_contexts(chunk):
                     counted.append(_add_equal(*block))
@@ -294,7 +317,7 @@ def _send_back(dealt: pa.Table, settled: pa.Table) -> pa.Table:
 def context_costs(chunks: DataFrame) -> DataFrame:
     """log10 probabilities (``costs``) of the ``contexts`` of every ``chunk``, in several rows each."""
     pairs = np.zeros(1 << 16, np.int64)
-    texts = chunks.select("chunk", "learn", "texts")
+    texts = chunks.select("chunk", "learn", "texts", "run_sizes")
     for row in texts.mapInArrow(_count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).collect():
         pairs[row.pair] = row.n  # 65,536 rows at most
     n_bytes = chunks.select(F.sum(F.aggregate("texts", F.lit(0).cast("bigint"), lambda n, x: n + F.octet_length(x)))).first()[0] or 0
@@ -333,17 +356,18 @@ class _Costs:
         return cost
 
 
-def _token_costs(texts: list[bytes], costs: _Costs) -> tuple[np.ndarray, np.ndarray]:
-    """Cost of every word with its closing space, and of every end mark."""
-    words, marks = [np.zeros(0)], [np.zeros(0)]
-    for text in texts:
+def _token_costs(texts: list[bytes], run_sizes: np.ndarray, costs: _Costs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cost of every word with its closing space, of every end mark, and of an end where each run opens."""
+    words, marks, instead = [np.zeros(0)], [np.zeros(0)], [np.zeros(0)]
+    for text, opens in zip(texts, _opening_words(run_sizes, texts)):
         text = np.frombuffer(text, np.uint8)
-        ends = np.flatnonzero((text == 32) | (text == END[0]))
-        cost = np.add.reduceat(costs.of(byte_contexts(text)), np.concatenate([[0], ends[:-1] + 1]))
+        ends, packed = _word_ends(text), byte_contexts(text)
+        cost = np.add.reduceat(costs.of(packed), np.concatenate([[0], ends[:-1] + 1]))
         is_mark = text[ends] == END[0]
         words.append(cost[~is_mark])
         marks.append(cost[is_mark])
-    return np.concatenate(words), np.concatenate(marks)
+        instead.append(costs.of(_ends_instead(text, packed, opens)))
+    return np.concatenate(words), np.concatenate(marks), np.concatenate(instead)
 
 
 def _score(totals: dict[str, float]) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -352,11 +376,11 @@ def _score(totals: dict[str, float]) -> Callable[[pa.Table, pa.Table], pa.Table]
 
     def score(chunk: pa.Table, back: pa.Table) -> pa.Table:
         units, settled = back.filter(pc.is_valid(back.column("place"))), back.filter(pc.is_valid(back.column("contexts")))
-        word_cost, end_cost = _token_costs(chunk.column("texts")[0].as_py(), _Costs(
-            _joined(settled.column("contexts"), np.uint64), _joined(settled.column("costs"), np.float32)))
         ids, learn = chunk.column("ids")[0].as_py(), chunk.column("learn")[0].as_py()
         codes, sizes, runs, run_sizes = (np.frombuffer(chunk.column(name)[0].as_py(), np.int32)
                                          for name in ("codes", "sizes", "runs", "run_sizes"))
+        word_cost, end_cost, instead = _token_costs(chunk.column("texts")[0].as_py(), run_sizes, _Costs(
+            _joined(settled.column("contexts"), np.uint64), _joined(settled.column("costs"), np.float32)))
         n_units = 1 + max(codes.max(initial=-1), runs.max(initial=-1))
         # Words and runs that training has not seen stay at 0.
         count = np.zeros(n_units, np.int64)
@@ -367,7 +391,7 @@ def _score(totals: dict[str, float]) -> Callable[[pa.Table, pa.Table], pa.Table]
         # A run is either known as a whole or spelled out after an escape.
         n_runs = max(1.0, totals["runs"])
         escape = totals["distinct_runs"] / (2 * n_runs) if totals["runs"] else 1.0
-        known = np.maximum(count[runs] - 0.5, 0) / n_runs
+        known = np.maximum(count[runs] - 0.5, 0) / n_runs * np.maximum(1 - 10 ** instead, 0)
         with np.errstate(divide="ignore"):
             run_cost = np.logaddexp2(np.log2(known), np.log2(escape) + spelled * np.log2(10)) * np.log10(2)
         return pa.table({

@@ -72,6 +72,15 @@ def test_scores_depend_on_the_words_before(spark):
         assert found[1000 + i].score > found[2000 + i].score + 10
 
 
+@pytest.mark.parametrize("learned", [["", "aa bb"], ["aa"], ["aa bb", "aa bb aa", "bb"]])
+def test_all_texts_together_have_a_probability_of_at_most_one(spark, learned):
+    texts = learned * 50 + [" ".join(w) for n in range(5) for w in itertools.product(["aa", "bb", "a"], repeat=n)]
+    rows = list(enumerate(texts))
+    found = score_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), f"doc_id < {50 * len(learned)}").collect()
+    score = {texts[r.doc_id]: r.score for r in found}
+    assert 0.5 < sum(10 ** x for x in score.values()) <= 1 + 1e-6
+
+
 def test_scores_match_a_count_in_one_piece(spark):
     rows = [(1, "one two"), (2, "one three two"), (3, ""), (4, "two  one\nthree"), (5, "four one")]
     texts = {i: b"".join(w.encode() + b" " for w in text.split()) + b"\n" for i, text in rows}
