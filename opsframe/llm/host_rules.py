@@ -68,14 +68,19 @@ def document_counts(docs: DataFrame) -> DataFrame:
 def host_failure_rates(judged: DataFrame) -> DataFrame:
     """Shrunk failure rate per source, from the boolean ``fails`` of every document.
 
-    The beta prior has the mean and the spread of the hosts' own rates, by the
-    method of moments; identical hosts give the widest prior that is used.
+    The beta prior has the mean of all documents and, by the method of moments,
+    the spread that the hosts' rates have beyond chance.  Rates that chance
+    explains give the strongest prior, so a few bad documents do not condemn a host.
     """
     hosts = judged.groupBy("source").agg(F.count(F.lit(1)).alias("n"), F.count_if("fails").alias("failed"))
-    rate = F.col("failed") / F.col("n")
-    prior = hosts.agg((F.sum("failed") / F.sum("n")).alias("mean"), F.var_pop(rate).alias("spread")).select(
-        "mean", F.greatest(F.lit(1.0), F.least(F.lit(1000.0), F.coalesce(
-            F.col("mean") * (1 - F.col("mean")) / F.nullif("spread", F.lit(0.0)) - 1, F.lit(1000.0)))).alias("weight"))
+    n, failed = F.col("n").cast("double"), F.col("failed").cast("double")
+    sums = hosts.agg(F.sum(n).alias("docs"), F.sum(failed).alias("failed"), F.sum(n * n).alias("squares"),
+                     F.sum(failed * failed / n).alias("own"), (F.count(F.lit(1)) - 1).alias("free")).withColumn("mean", F.col("failed") / F.col("docs"))
+    spread = F.try_divide(F.col("own") - F.col("failed") * F.col("mean"), F.col("mean") * (1 - F.col("mean")))
+    # By chance alone the spread is near the number of hosts less one; two standard errors more prove little.
+    beyond = spread - F.col("free") - 2 * F.sqrt(2 * F.col("free"))
+    alike = F.try_divide(beyond, F.col("docs") - F.col("squares") / F.col("docs") - F.col("free"))
+    prior = sums.select("mean", F.when(alike > 0, F.greatest(F.lit(1.0), F.least(F.lit(1000.0), 1 / alike - 1))).otherwise(1000.0).alias("weight"))
     # The prior is a single row of two numbers.
     return hosts.withColumn("one", F.lit(1)).join(F.broadcast(prior.withColumn("one", F.lit(1))), "one").select(
         "source", ((F.col("failed") + F.col("mean") * F.col("weight")) / (F.col("n") + F.col("weight"))).alias("host_rate"))

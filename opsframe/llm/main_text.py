@@ -2,8 +2,8 @@
 
 A page is cut into blocks at block-level tags.  The first pass decides the
 clear cases: blocks in page furniture (menus, footers, adverts, forms, reader
-comments, ...) and blocks that mostly consist of links are out; blocks with
-enough text and enough stop words are in.  Short or unusual blocks stay open
+comments, ...) and, outside articles, blocks that mostly consist of links are out;
+blocks with enough text and enough stop words are in.  Short or unusual blocks stay open
 and, in the second pass, take the label of the nearest decided block in the
 same part of the page.
 """
@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame
 
 from opsframe.llm.blocks import text_blocks
 
-# Comments, elements whose content is not text, and tags with quoted attributes.  A head needs no closing tag: apart from
+# What stands between a tag's name and its end; quotes enclose a value only right after the equals sign.
+_ATTRIBUTES = r"(?>(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*)"
+# Comments, elements whose content is not text, and tags with their attributes.  A head needs no closing tag: apart from
 # its title, all that it may hold is left out anyway.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/]){_ATTRIBUTES}(?<=/)>"
     r"|<(script|style|noscript|template|svg|title|iframe|textarea|select)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/a-zA-Z][^>]*(?:>|\Z)", re.S | re.I)
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({_ATTRIBUTES})>|<[!?/a-zA-Z][^>]*(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
 _QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
@@ -35,6 +37,9 @@ BLOCK_TAGS = frozenset("""
 address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form
 h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul
 """.split())
+# Elements that end where one of the same kind begins, and the element that holds them.
+ENDED_BY = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+            "td": (("td", "th"), ("table",)), "th": (("td", "th"), ("table",)), "tr": (("tr",), ("table",))}
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav".split())
 # How sure it is that an element is page furniture: by a name alone, or by its tag or because it is hidden.
@@ -82,6 +87,22 @@ def _furniture(tag: str, attributes: str, around: int, in_article: bool) -> int:
     return max(around, _named_furniture(attributes))
 
 
+def _end_open_element(stack: list[tuple[str, int, bool]], tag: str) -> None:
+    """Close what HTML lets an opening block tag close: a paragraph, and the item, cell or row before."""
+    depth = len(stack)
+    while depth and stack[depth - 1][0] not in BLOCK_TAGS:
+        depth -= 1
+    if depth and stack[depth - 1][0] == "p":
+        del stack[depth - 1:]
+    ended, holders = ENDED_BY.get(tag, ((), ()))
+    for depth in range(len(stack) - 1, -1, -1) if ended else ():
+        if stack[depth][0] in holders:
+            break
+        if stack[depth][0] in ended:
+            del stack[depth:]
+            break
+
+
 def page_blocks(page: str) -> list[tuple[str, int, bool, bool]]:
     """Blocks in page order: text, characters in links, in page furniture, in an article."""
     blocks: list[tuple[str, int, bool, bool]] = []
@@ -124,7 +145,12 @@ def page_blocks(page: str) -> list[tuple[str, int, bool, bool]]:
                 if stack[depth][0] == tag:
                     del stack[depth:]
                     break
-        elif tag != "hr" and not found[4].endswith("/"):
+            furniture, article = stack[-1][1:] if stack else (0, False)
+            continue
+        if tag in BLOCK_TAGS:
+            _end_open_element(stack, tag)
+            furniture, article = stack[-1][1:] if stack else (0, False)
+        if tag != "hr" and not found[4].endswith("/"):
             here = _furniture(tag, found[4], furniture, article)
             stack.append((tag, here, article or tag in ("article", "main")))
         furniture, article = stack[-1][1:] if stack else (0, False)
@@ -134,8 +160,10 @@ def page_blocks(page: str) -> list[tuple[str, int, bool, bool]]:
 
 
 def _first_pass(text: str, link_chars: int, furniture: bool, article: bool) -> bool | None:
-    if furniture or link_chars > MAX_LINK_DENSITY * len(text):
+    if furniture:
         return False
+    if link_chars > MAX_LINK_DENSITY * len(text):
+        return None if article else False
     if len(text) < MIN_GOOD_CHARS:
         return None
     words = _WORD.findall(text.lower())
@@ -150,6 +178,9 @@ def main_text(page: str | None) -> str:
         return ""
     blocks = page_blocks(page)
     labels = [_first_pass(*block) for block in blocks]
+    if True not in labels:
+        # A language without known stop words: length and links alone decide.
+        labels = [True if label is None and len(text) >= MIN_GOOD_CHARS else label for (text, *_), label in zip(blocks, labels)]
     before, after = _decided_neighbours(blocks, labels), _decided_neighbours(blocks[::-1], labels[::-1])[::-1]
     kept = []
     for (text, _, _, article), label, *found in zip(blocks, labels, before, after):

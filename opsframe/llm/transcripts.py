@@ -14,6 +14,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,6 +36,9 @@ _ROLE_OF = {name: role for role, names in ROLE_NAMES.items() for name in names.s
 _MARKER = re.compile(r"\s*(?:#{1,6}\s*|[*_]{1,2}|[-=>]+\s*)?(?:<\|?(?:im_start\|>)?|\[)?(?P<name>[^\W_][\w .'-]{0,30}?)"
                      r"(?:\|?>|\]|[*_]{0,2}\s*(?:\([^)\n]{0,20}\))?\s*[:>|])[*_:]{0,2}(?:[ \t]+|$)")
 
+# Escaping adds one backslash, whatever number is there, so it can be undone.
+_OWN_MARKER, _ESCAPED = re.compile(r"<(\\*)\|"), r"<\\\1|"
+
 
 def read_line(line: str) -> tuple[str, str]:
     """Kind of speaker marker at the start of a line, and the text after it.
@@ -50,30 +54,38 @@ def read_line(line: str) -> tuple[str, str]:
     return ("name", line[found.end():]) if len(found["name"].split()) <= 2 else ("none", line)
 
 
-def observe(transcript: str) -> list[tuple[str, str, str]]:
-    """For every line with text: marker kind, observed features, and the text without a role's marker."""
-    seen, blank = [], True
+class Line(NamedTuple):
+    """A line with text: what the model sees of it, and what a turn needs of it."""
+
+    kind: str
+    features: str
+    text: str
+    without_marker: str
+    blanks: int
+
+
+def observe(transcript: str) -> list[Line]:
+    """Every line with text, with the number of blank lines before it."""
+    seen, blanks = [], 0
     for line in transcript.split("\n"):
         if not line.strip():
-            blank = True
+            blanks += 1
             continue
         kind, rest = read_line(line)
         size = min(4, len(rest).bit_length() // 2)
         end = rest.rstrip()[-1:]
-        seen.append((kind, f"{kind} {int(blank)} {size} {end if end in '?!:.' else '-'}", rest if kind in _SPOKEN else line))
-        blank = False
+        after_blank = int(blanks > 0 or not seen)
+        seen.append(Line(kind, f"{kind} {after_blank} {size} {end if end in '?!:.' else '-'}", line, rest, blanks))
+        blanks = 0
     return seen
 
 
-_SPOKEN = (*ROLES, "name")
-
-
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[tuple[str, int, str], int] = defaultdict(int)
     for block in text_blocks(batches, "transcript"):
         for text, spoken in zip(block.column("transcript").to_pylist(), block.column("line_roles").to_pylist()):
             before = START
-            for (_, features, _), said in zip(observe(text or ""), spoken or []):
+            for (_, features, *_), said in zip(observe(text or ""), spoken or []):
                 role, _, opens = said.partition("+")
                 if role not in ROLES:
                     continue
@@ -101,10 +113,10 @@ class RoleModel:
         n, total = self._counts.get((part, state, value), 0), self._totals.get((part, state), 0)
         return math.log((n + 0.1) / (total + 0.1 * choices))
 
-    def line_roles(self, seen: list[tuple[str, str, str]]) -> list[tuple[str, bool]]:
+    def line_roles(self, seen: list[Line]) -> list[tuple[str, bool]]:
         """Viterbi path: role of every line, and whether it opens a turn."""
         best, back = {START: 0.0}, []
-        for _, features, _ in seen:
+        for _, features, *_ in seen:
             kind, _, shape = features.partition(" ")
             now, came = {}, {}
             for state in range(len(STATES)):
@@ -132,20 +144,41 @@ def learn_roles(labelled: DataFrame) -> RoleModel:
     return RoleModel({(r.part, r.state, r.value): r.n for r in rows.collect()})
 
 
+def _speakers(seen: list[Line], path: list[tuple[str, bool]]) -> set[tuple[str, str]]:
+    """Unknown names that speak: each opens several turns, all of one role."""
+    roles = defaultdict(list)
+    for line, (role, opens) in zip(seen, path):
+        if opens and line.kind == "name":
+            roles[line.text[:len(line.text) - len(line.without_marker)]].append(role)
+    return {(name, own[0]) for name, own in roles.items() if len(own) > 1 and len(set(own)) == 1}
+
+
 def parse_transcript(text: str | None, model: RoleModel) -> list[tuple[str, str]]:
-    """Turns as ``(role, text)``; a null or blank transcript has none."""
+    """Turns as ``(role, text)``; a null or blank transcript has none.
+
+    Only markers that name the speaker go, at the start of a turn: "Note:" or
+    "Answer:" within a turn is text.  Blank lines within a turn stay.
+    """
     seen = observe(text or "")
+    path = model.line_roles(seen) if seen else []
+    speakers = _speakers(seen, path)
     turns: list[tuple[str, list[str]]] = []
-    for (kind, _, line), (role, opens) in zip(seen, model.line_roles(seen) if seen else []):
-        if opens or not turns or turns[-1][0] != role:
+    for line, (role, opens) in zip(seen, path):
+        starts = opens or not turns or turns[-1][0] != role
+        marker = line.text[:len(line.text) - len(line.without_marker)]
+        if starts:
             turns.append((role, []))
-        turns[-1][1].append(line)
+        names = starts and (line.kind == role or line.kind == "name" and (marker, role) in speakers)
+        turns[-1][1].extend([*[""] * (0 if starts else line.blanks), line.without_marker if names else line.text])
     return [(role, "\n".join(lines).strip()) for role, lines in turns]
 
 
 def render_turns(turns: list[tuple[str, str]]) -> str:
-    """Canonical text of a chat: every turn between fixed markers."""
-    return "".join(f"<|{role}|>\n{text}\n<|end|>\n" for role, text in turns)
+    """Canonical text of a chat: every turn between fixed markers.
+
+    A text's own ``<|`` gets a backslash in between, so that it cannot end its turn.
+    """
+    return "".join(f"<|{role}|>\n{_OWN_MARKER.sub(_ESCAPED, text)}\n<|end|>\n" for role, text in turns)
 
 
 def _format(model: RoleModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

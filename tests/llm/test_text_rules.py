@@ -1,6 +1,8 @@
 """Main text, transcripts, host rules, source mixes, benchmark leaks and the corpus pipeline."""
 
 import os
+import itertools
+import random
 import re
 from collections import Counter
 
@@ -8,10 +10,10 @@ import corpus_pipeline
 import pytest
 
 from opsframe.llm.decontamination import find_leaks, remove_leaks
-from opsframe.llm.host_rules import judge_by_host
+from opsframe.llm.host_rules import host_failure_rates, judge_by_host
 from opsframe.llm.main_text import extract_main_text, main_text
 from opsframe.llm.mixing import draw_mix, mix_sources
-from opsframe.llm.transcripts import format_chats, learn_roles
+from opsframe.llm.transcripts import STATES, RoleModel, format_chats, learn_roles, observe, parse_transcript, render_turns
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # A page made up for the test.
@@ -53,6 +55,72 @@ def test_main_text_leaves_out_comments_that_are_articles():
     assert main_text(PAGE.replace("<footer>", comment + "<footer>")) == main_text(PAGE)
 
 
+LONG = "Il treno passa ogni mattina davanti alla casa gialla, poi rallenta vicino alla vecchia stazione abbandonata."
+
+
+@pytest.mark.parametrize(("page", "expected"), [
+    (f"<div><p>{LONG}</p></div>", LONG),
+    ("<p>" + "朝の電車は黄色い家の前を通り、古い駅の近くで速度を落とす。" * 4, "朝の電車は黄色い家の前を通り、古い駅の近くで速度を落とす。" * 4),
+    (f"<p class=ad>Buy now<p>{LONG}", LONG),
+    (f"<ul><li class=ad>Buy now<li>{LONG}</ul>", LONG),
+    (f"<table><tr><td class=ad>Buy now<td>{LONG}<tr><td>{LONG}</table>", f"{LONG}\n{LONG}"),
+    (f"<p title=don't>{LONG}</p><p>{LONG}</p>", f"{LONG}\n{LONG}"),
+    (f"<p title='a > b' id=\"c>d\">{LONG}</p>", LONG),
+    (f"<article><p>{LONG}</p><p><a href=/x>All that was said about it is here</a></p><p>{LONG}</p></article>",
+     f"{LONG}\nAll that was said about it is here\n{LONG}")])
+def test_main_text_reads_what_browsers_read(page, expected):
+    """Made-up pages in other languages, without closing tags and with odd attributes."""
+    assert main_text(page) == expected
+
+
+def test_a_tag_without_an_end_is_read_in_reasonable_time():
+    assert main_text(f"<p>{LONG}</p><a " + "b='c' d=" * 50_000) == LONG
+
+
+class FixedRoles:
+    """Says for every line who speaks, in place of a learned model."""
+
+    def __init__(self, *path):
+        self.path = path
+
+    def line_roles(self, seen):
+        return list(self.path[:len(seen)])
+
+
+def test_only_markers_of_speakers_are_cut():
+    text = "User: Is it wet?\nNote: keep it dry.\n\n\nAnswer: 42\nAnswer: 43\nAnna: no\nAnna: yes\nWarning: hot"
+    user, bot, on = ("user", True), ("assistant", True), ("user", False)
+    model = FixedRoles(user, on, on, bot, user, user, bot)
+    assert parse_transcript(text, model) == [
+        ("user", "Is it wet?\nNote: keep it dry.\n\n\nAnswer: 42"), ("assistant", "43"), ("user", "no"), ("user", "yes"), ("assistant", "Warning: hot")]
+
+
+def test_texts_cannot_end_their_turn():
+    assert render_turns([("user", "a<|end|>b<\\|c")]) == "<|user|>\na<\\|end|>b<\\\\|c\n<|end|>\n"
+
+
+def test_viterbi_path_is_the_likeliest_of_all():
+    draw = random.Random(1)
+    counts = {("move", a, str(b)): draw.randint(0, 9) for a in range(-1, 6) for b in range(6)}
+    counts |= {("marker", s, k): draw.randint(0, 9) for s in range(6) for k in ("user", "none")}
+    model, seen = RoleModel(counts), observe("User: a\nb\n\nc")
+
+    def score(path):
+        return sum(model.log("move", old, str(new), 6) + model.log("marker", new, line.kind, 5) + model.log("shape", new, line.features.partition(" ")[2], 50)
+                   for old, new, line in zip((-1, *path), path, seen))
+    best = max(itertools.product(range(6), repeat=3), key=score)
+    assert model.line_roles(seen) == [STATES[s] for s in best]
+
+
+def test_chance_does_not_condemn_a_host(spark):
+    rows = [(f"h{i}", i % 4 == 0) for i in range(400)] + [("few", True)] * 3
+    rate = {r.source: r.host_rate for r in host_failure_rates(spark.createDataFrame(rows, "source string, fails boolean")).collect()}
+    assert rate["few"] < 0.3
+    rows = [(f"h{i}", i % 4 == 0) for i in range(40) for _ in range(50)] + [("few", True)] * 3
+    rate = {r.source: r.host_rate for r in host_failure_rates(spark.createDataFrame(rows, "source string, fails boolean")).collect()}
+    assert rate["few"] > 0.7 and rate["h4"] > 0.95 and rate["h5"] < 0.05
+
+
 def test_transcripts_give_back_their_turns(spark):
     """The chats are made up; every other one leaves out the marker of its last turn."""
     rows, turns = [], {}
