@@ -8,13 +8,15 @@ and need not be sorted:
 2. Every window of ``LENGTH`` bytes names an anchor, its smallest hashed
    substring.  Equal windows name equal anchors, so only windows whose anchor
    occurs in several documents can repeat.
-3. The text around a shared anchor is a snippet.  Equal snippets are one, with
-   its smallest document.  Snippets meet by anchor; the suffixes of each batch
+3. The text around a shared anchor is a snippet.  Blocks of documents send each
+   of their snippets once, with its smallest and largest document, and keep
+   where it stands.  Snippets meet by anchor; the suffixes of each batch
    are sorted in shards, whose Burrows-Wheeler transforms are merged.  Suffixes
    that share ``LENGTH`` bytes are one string, found in its smallest document.
-   An anchor with more snippets than a batch holds has them cut into windows,
-   which meet by their whole content.
-4. The strings go back to the documents as byte ranges.
+   Around an anchor with more snippets than a batch holds, every window counts as
+   a snippet of its own.  With more than a task holds, they even meet by their
+   whole content, so that no task gets all of them.
+4. The strings go back to the blocks, which turn them into byte ranges.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +42,17 @@ ANCHOR = 16
 # fastest while a batch fits into a processor's cache.
 ANCHORS_PER_PART = 2_000_000
 BYTES_PER_PART = 250_000
+# Snippet bytes that one task receives, about.
+BYTES_PER_TASK = 16_000_000
 _KEY = 5  # bytes of an anchor's hash that are kept
 _PLACE = np.uint64((1 << 30) - 1)
+_CROWDED = 1 << 31  # marks the number of an anchor with very many snippets
 _LOWS, _HIGHS = "__removed_from", "__removed_to"
 _RANGES = f"doc_id bigint, {_LOWS} array<bigint>, {_HIGHS} array<bigint>"
+# What a block sends and gets back, each column an array of numbers as bytes.
+_SENT = "block bigint, part int, number binary, key binary, earliest binary, latest binary, size binary, content binary"
+_FOUND = "block bigint, number binary, low binary, high binary, least binary"
+_KEPT = -1  # part of the rows that say where a block's snippets stand
 
 
 def find_anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -103,8 +113,12 @@ def _anchors(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return anchors
 
 
-def _shared(group: pa.Table) -> pa.Table:
+def _shared(crowd: int) -> Callable[[pa.Table], pa.Table]:
     """Numbers of the anchors that occur in several documents, a row for each block of text."""
+    return lambda group: _shared_anchors(group, crowd)
+
+
+def _shared_anchors(group: pa.Table, crowd: int) -> pa.Table:
     keys = np.concatenate([_unpack(packed) for packed in group.column("keys").to_pylist()])
     numbers = np.frombuffer(b"".join(group.column("numbers").to_pylist()), np.uint32)
     ids, counts = (group.column(name).combine_chunks().flatten().to_numpy() for name in ("ids", "counts"))
@@ -119,7 +133,8 @@ def _shared(group: pa.Table) -> pa.Table:
     n_docs = np.array([len(x) for x in group.column("ids").to_pylist()])
     docs = np.concatenate([[0], np.cumsum(n_docs)])
     ends = np.concatenate([[0], np.cumsum(left)])[docs]
-    packed = numbers[shared].tobytes()
+    crowded = (np.bincount(place, minlength=len(known)) > crowd)[place]
+    packed = np.where(crowded, numbers | np.uint32(_CROWDED), numbers)[shared].tobytes()
     some = np.flatnonzero(np.diff(ends))
     return pa.table({
         "block": group.column("block").take(pa.array(some)),
@@ -146,34 +161,70 @@ def _join_numbers(block: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_ranges_batch(pa.array(docs), runs)])
 
 
-def _join_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield _ranges_batch(batch.column("doc_id"), [
-            _runs(np.array(lows, np.int64), np.array(highs, np.int64))
-            for lows, highs in zip(batch.column(_LOWS).to_pylist(), batch.column(_HIGHS).to_pylist())])
-
-
 def _ranges_batch(ids: pa.Array, runs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([ids, *(pa.array([run[i] for run in runs], pa.list_(pa.int64())) for i in (0, 1))],
                                       ["doc_id", _LOWS, _HIGHS])
 
 
-def _snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
-        texts = _bytes(block.column("text"))
-        text, first, last, key = find_anchors(texts)
-        begin = np.searchsorted(text, np.arange(len(texts)))
-        use = np.concatenate([np.arange(at + low, at + high) for at, lows, highs in zip(
-            begin, block.column(_LOWS).to_pylist(), block.column(_HIGHS).to_pylist()) for low, high in zip(lows, highs)])
-        text, first, last = text[use], first[use], last[use]
-        pieces = [texts[t][a:b] for t, a, b in zip(text.tolist(), first.tolist(), (last + LENGTH).tolist())]
-        yield pa.RecordBatch.from_arrays([
-            block.column("doc_id").take(pa.array(text)), pa.array(first, pa.int64()), pa.array(key[use].view(np.int64)),
-            pa.array(pieces, pa.binary())], ["doc_id", "start", "anchor", "snippet"])
+def _numbers(values: np.ndarray, kind: str) -> bytes:
+    return values.astype(kind).tobytes()
+
+
+def _read_numbers(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _snippets(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Task that sends the snippets of each block to their parts, and keeps where they stand."""
+    def snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            texts, ids = _bytes(block.column("text")), block.column("doc_id").to_numpy()
+            text, start, stop, key = _places(texts, block.column(_LOWS).to_pylist(), block.column(_HIGHS).to_pylist())
+            known: dict[bytes, int] = {}
+            # Equal snippets have equal anchors, so their bytes alone tell them apart.
+            number = np.fromiter((known.setdefault(texts[t][a:b], len(known)) for t, a, b in zip(
+                text.tolist(), start.tolist(), stop.tolist())), np.int64, len(text))
+            pieces = list(known)
+            earliest, latest = np.full(len(pieces), np.iinfo(np.int64).max), np.full(len(pieces), np.iinfo(np.int64).min)
+            np.minimum.at(earliest, number, ids[text])
+            np.maximum.at(latest, number, ids[text])
+            keys, size = np.zeros(len(pieces), np.uint64), np.fromiter(map(len, pieces), np.int64, len(pieces))
+            keys[number] = key
+            part = (keys % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            bounds = np.searchsorted(part[order], np.arange(parts + 1))
+            rows = [(_KEPT, _numbers(number, "<u4"), b"", _numbers(ids[text], "<i8"), b"", _numbers(start, "<i8"), b"")]
+            for p in np.flatnonzero(np.diff(bounds)):
+                own = order[bounds[p]:bounds[p + 1]]
+                content = pa.compress(b"".join(pieces[i] for i in own), codec="zstd", asbytes=True)
+                rows.append((int(p), _numbers(own, "<u4"), _numbers(keys[own], "<u8"), _numbers(earliest[own], "<i8"),
+                             _numbers(latest[own], "<i8"), _numbers(size[own], "<i8"), content))
+            names = ["part", "number", "key", "earliest", "latest", "size", "content"]
+            columns = [pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))]
+            yield pa.RecordBatch.from_arrays([pa.array([int(ids[0])] * len(rows), pa.int64()), *columns], ["block", *names])
+    return snippets
+
+
+def _places(texts: list[bytes], lows: list[list[int]], highs: list[list[int]]) -> tuple[np.ndarray, ...]:
+    """Text, start, end and key of the snippets around the anchors that the ranges number."""
+    text, first, last, key = find_anchors(texts)
+    begin = np.searchsorted(text, np.arange(len(texts)))
+    crowded, usual = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for at, own_lows, own_highs in zip(begin, lows, highs):
+        for low, high in zip(own_lows, own_highs):
+            (crowded if low >= _CROWDED else usual).append(at + np.arange(low, high) % _CROWDED)
+    use, many = np.concatenate(usual), np.concatenate(crowded)
+    count = last[many] - first[many] + 1
+    window = np.repeat(first[many] - np.cumsum(count) + count, count) + np.arange(count.sum())
+    owner = np.repeat(text[many], count)
+    # A window's key is a hash of all its bytes.
+    whole = np.fromiter((xxhash.xxh64_intdigest(texts[t][a:a + LENGTH]) for t, a in zip(owner.tolist(), window.tolist())), np.uint64, len(owner))
+    return (np.concatenate([text[use], owner]), np.concatenate([first[use], window]),
+            np.concatenate([last[use] + LENGTH, window + LENGTH]), np.concatenate([key[use], whole]))
 
 
 def _repeats(group: pa.Table) -> pa.Table:
-    """Ranges of window starts in a snippet whose string is in document ``earliest`` or only later."""
+    """Ranges of bytes in a snippet whose strings are in document ``least`` first."""
     snippets = group.column("snippet").to_pylist()
     earliest, latest = group.column("earliest").to_numpy(), group.column("latest").to_numpy()
     string, offset, same = shared_prefixes(snippets, LENGTH)
@@ -181,38 +232,99 @@ def _repeats(group: pa.Table) -> pa.Table:
     np.minimum.at(least, same, earliest[string])
     order = np.lexsort((offset, string))
     string, offset, least = string[order], offset[order], least[same[order]]
+    return _join_windows(string, offset, least, latest)
+
+
+def _join_windows(string: np.ndarray, offset: np.ndarray, least: np.ndarray, latest: np.ndarray) -> pa.Table:
+    """Ranges of neighbouring windows that are in the same document first."""
     keep = least < latest[string]
     string, offset, least = string[keep], offset[keep], least[keep]
     opens = np.ones(len(string), bool)
     opens[1:] = (string[1:] != string[:-1]) | (offset[1:] != offset[:-1] + 1) | (least[1:] != least[:-1])
     first = np.flatnonzero(opens)
     last = np.append(first[1:], len(string))[:len(first)] - 1
-    return pa.table({"text_a": group.column("text_a").take(pa.array(string[first])), "text_b": group.column("text_b").take(pa.array(string[first])),
-                     "low": pa.array(offset[first], pa.int64()), "high": pa.array(offset[last] + LENGTH, pa.int64()), "least": pa.array(least[first])})
-
-
-def _crowded_anchors(found: DataFrame) -> DataFrame:
-    """Anchors whose distinct snippets are too many for one batch."""
-    most = BYTES_PER_PART // (LENGTH + 16)
-    if found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most).isEmpty():
-        return found.select("anchor").limit(0)
-    return found.select("anchor", "text_a", "text_b").distinct().groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n")).where(F.col("n") > most).select("anchor").checkpoint()
-
-
-def _window_repeats(unique: DataFrame) -> DataFrame:
-    """What ``_repeats`` finds, by grouping whole windows; counts combine before the shuffle, so no group is large."""
-    starts = F.sequence(F.lit(1), F.octet_length("snippet") - LENGTH + 1)
-    windows = unique.select("text_a", "text_b", "earliest", "latest", F.posexplode(
-        F.transform(starts, lambda at: F.substring("snippet", at, F.lit(LENGTH)))).alias("offset", "window"))
-    strings = windows.groupBy("window").agg(F.min("earliest").alias("least"), F.max("latest").alias("last")).where("least < last")
-    offsets = sized_join(windows, strings.drop("last"), ["window"], "inner").where("least < latest").groupBy(
-        "text_a", "text_b", "least").agg(F.array_sort(F.collect_set("offset")).alias("at"))
-    lows = F.filter("at", lambda x: ~F.array_contains("at", x - 1))
-    highs = F.filter("at", lambda x: ~F.array_contains("at", x + 1))
-    runs = offsets.select("text_a", "text_b", "least", F.explode(F.arrays_zip(lows.alias("low"), highs.alias("high"))).alias("run"))
-    return runs.select("text_a", "text_b", F.col("run.low").cast("bigint").alias("low"),
-                       (F.col("run.high") + LENGTH).cast("bigint").alias("high"), "least")
+    return pa.table({"string": string[first], "low": offset[first], "high": offset[last] + LENGTH, "least": least[first]})
+
+
+def _crowded_repeats(group: pa.Table, repeats: Callable[[pa.Table], pa.Table], batch_bytes: int) -> pa.Table:
+    """``repeats`` for more snippets than a batch holds: their distinct windows are compared, batch by batch."""
+    snippets, earliest, latest = group.column("snippet").to_pylist(), group.column("earliest").to_numpy(), group.column("latest").to_numpy()
+    count = np.fromiter((len(s) - LENGTH + 1 for s in snippets), np.int64, len(snippets))
+    string = np.repeat(np.arange(len(snippets)), count)
+    known: dict[bytes, int] = {}
+    window = np.fromiter((known.setdefault(s[i:i + LENGTH], len(known)) for s in snippets for i in range(len(s) - LENGTH + 1)), np.int64, len(string))
+    first, last = np.full(len(known), np.iinfo(np.int64).max), np.full(len(known), np.iinfo(np.int64).min)
+    np.minimum.at(first, window, earliest[string])
+    np.maximum.at(last, window, latest[string])
+    windows, least = pa.array(list(known), pa.binary()), np.full(len(known), np.iinfo(np.int64).max)
+    step = max(1, batch_bytes // LENGTH)
+    for at in range(0, len(known), step):
+        found = repeats(pa.table({"snippet": windows.slice(at, step), "earliest": first[at:at + step], "latest": last[at:at + step]}))
+        least[at + found.column("string").to_numpy()] = found.column("least").to_numpy()
+    return _join_windows(string, np.arange(len(string)) - np.repeat(np.cumsum(count) - count, count), least[window], latest)
+
+
+def _compare(repeats: Callable[[pa.Table], pa.Table], batch_bytes: int) -> Callable[[pa.Table], pa.Table]:
+    """Task that compares the snippets of one part and answers the blocks that sent them."""
+    def compare(group: pa.Table) -> pa.Table:
+        number, key, earliest, latest, size = (_read_numbers(group.column(name), kind) for name, kind in (
+            ("number", "<u4"), ("key", "<u8"), ("earliest", "<i8"), ("latest", "<i8"), ("size", "<i8")))
+        counts = np.array([len(x) // 4 for x in group.column("number").to_pylist()])
+        sums = np.add.reduceat(size, np.cumsum(counts) - counts)
+        content = b"".join(pa.decompress(c, int(n), codec="zstd", asbytes=True) for c, n in zip(group.column("content").to_pylist(), sums))
+        ends = np.cumsum(size)
+        known: dict[bytes, int] = {}
+        which = np.fromiter((known.setdefault(content[a:b], len(known)) for a, b in zip((ends - size).tolist(), ends.tolist())), np.int64, len(size))
+        snippets = list(known)
+        least, most, keys = np.full(len(snippets), np.iinfo(np.int64).max), np.full(len(snippets), np.iinfo(np.int64).min), np.zeros(len(snippets), np.uint64)
+        np.minimum.at(least, which, earliest)
+        np.maximum.at(most, which, latest)
+        keys[which] = key
+        order = np.argsort(keys, kind="stable")
+        lengths = np.fromiter((len(snippets[i]) for i in order), np.int64, len(order))
+        opens = np.append(True, keys[order][1:] != keys[order][:-1])
+        # Snippets with the same key stay together.
+        batch = (np.cumsum(lengths) - lengths)[opens][np.cumsum(opens) - 1] // batch_bytes
+        found = []
+        for own in np.split(order, np.flatnonzero(np.diff(batch)) + 1):
+            rows = pa.table({"snippet": pa.array([snippets[i] for i in own], pa.binary()), "earliest": least[own], "latest": most[own]})
+            crowded = rows.column("snippet").nbytes > 3 * batch_bytes
+            runs = _crowded_repeats(rows, repeats, batch_bytes) if crowded else repeats(rows)
+            found.append((own[runs.column("string").to_numpy()], *(runs.column(c).to_numpy() for c in ("low", "high", "least"))))
+        string, low, high, least = (np.concatenate(c) for c in zip(*found))
+        order = np.argsort(string, kind="stable")
+        begin, stop = (np.searchsorted(string[order], which, side) for side in ("left", "right"))
+        sender = np.repeat(np.arange(len(which)), stop - begin)
+        run = order[np.repeat(begin - np.cumsum(stop - begin) + stop - begin, stop - begin) + np.arange(len(sender))]
+        use = least[run] < latest[sender]
+        sender, run = sender[use], run[use]
+        bounds = np.searchsorted(sender, np.concatenate([[0], np.cumsum(counts)]))
+        some = np.flatnonzero(np.diff(bounds))
+        columns = {"number": _numbers(number[sender], "<u4"), "low": _numbers(low[run], "<i8"), "high": _numbers(high[run], "<i8"), "least": _numbers(least[run], "<i8")}
+        width = {"number": 4}
+        return pa.table({"block": group.column("block").take(pa.array(some)), **{
+            name: pa.array([data[width.get(name, 8) * bounds[i]:width.get(name, 8) * bounds[i + 1]] for i in some], pa.binary())
+            for name, data in columns.items()}})
+    return compare
+
+
+def _block_ranges(places: pa.Table, found: pa.Table) -> pa.Table:
+    """Byte ranges to remove from each document of a block."""
+    number, low, high, least = (_read_numbers(found.column(name), kind) for name, kind in (
+        ("number", "<u4"), ("low", "<i8"), ("high", "<i8"), ("least", "<i8")))
+    order = np.argsort(number, kind="stable")
+    own, docs, start = (_read_numbers(places.column(name), kind) for name, kind in (("number", "<u4"), ("earliest", "<i8"), ("size", "<i8")))
+    begin, stop = (np.searchsorted(number[order], own, side) for side in ("left", "right"))
+    place = np.repeat(np.arange(len(own)), stop - begin)
+    run = order[np.repeat(begin - np.cumsum(stop - begin) + stop - begin, stop - begin) + np.arange(len(place))]
+    use = least[run] < docs[place]
+    place, run = place[use], run[use]
+    order = np.argsort(docs[place], kind="stable")
+    place, run = place[order], run[order]
+    ids, first = np.unique(docs[place], return_index=True)
+    lows, highs = (np.split(start[place] + x[run], first[1:]) for x in (low, high))
+    runs = [_runs(a, b) for a, b in zip(lows, highs)] if len(ids) else []
+    return pa.Table.from_batches([_ranges_batch(pa.array(ids, pa.int64()), runs)])
 
 
 def _spans(block: pa.RecordBatch) -> Iterator[tuple[bytes, list[tuple[int, int]], bytes]]:
@@ -256,30 +368,17 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     n_bytes = keyed.agg(F.sum("size")).first()[0] or 0
     parts = max(1, math.ceil(n_bytes / 16 / ANCHORS_PER_PART))
     distinct = marked.where(~F.col("copied")).select("doc_id", "text")
+    crowd = BYTES_PER_TASK // (LENGTH + ANCHOR)
     shared = distinct.mapInArrow(_anchors(parts), "block bigint, part int, ids array<bigint>, counts array<int>, keys binary, numbers binary").groupBy(
-        "part").applyInArrow(_shared, "block bigint, ids array<bigint>, counts array<int>, numbers binary").groupBy(
+        "part").applyInArrow(_shared(crowd), "block bigint, ids array<bigint>, counts array<int>, numbers binary").groupBy(
         "block").applyInArrow(_join_numbers, _RANGES)
-    # Neighbouring snippets overlap, so they are stored well compressed.
     location = fresh_location(spark, "snippets")
     sized_join(distinct, shared, ["doc_id"], "inner").select("doc_id", "text", _LOWS, _HIGHS).mapInArrow(
-        _snippets, "doc_id bigint, start bigint, anchor bigint, snippet binary").write.option("compression", "zstd").parquet(location)
-    found = spark.read.parquet(location).withColumn("text_a", F.xxhash64("snippet")).withColumn("text_b", F.xxhash64(F.lit(7), "snippet"))
-    unique = found.groupBy("anchor", "text_a", "text_b").agg(
-        F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.first("snippet").alias("snippet"))
-    n_snippets = found.agg(F.approx_count_distinct("text_a")).first()[0]
-    batches = max(1, math.ceil(n_snippets * (LENGTH + 16) / BYTES_PER_PART))
-    crowded = _crowded_anchors(found)
-    several = not crowded.isEmpty()
-    if several:
-        unique = sized_join(unique, crowded.withColumn("crowded", F.lit(True)), ["anchor"], "left")
-    few = unique.where("crowded is null") if several else unique
-    repeats = few.drop("crowded").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(batches)).alias("batch")).applyInArrow(
-        _repeats, "text_a bigint, text_b bigint, low bigint, high bigint, least bigint")
-    if several:
-        repeats = repeats.unionByName(_window_repeats(unique.where("crowded")))
-    ranges = found.select("doc_id", "start", "text_a", "text_b").join(repeats, ["text_a", "text_b"]).where("least < doc_id").groupBy(
-        "doc_id").agg(F.collect_list(F.col("start") + F.col("low")).alias(_LOWS), F.collect_list(F.col("start") + F.col("high")).alias(_HIGHS)).mapInArrow(
-        _join_ranges, _RANGES)
+        _snippets(max(1, math.ceil(n_bytes / BYTES_PER_TASK))), _SENT).write.option("compression", "zstd").parquet(location)
+    sent = spark.read.schema(_SENT).parquet(location)
+    found = sent.where(F.col("part") != _KEPT).groupBy("part").applyInArrow(_compare(_repeats, BYTES_PER_PART), _FOUND)
+    ranges = sent.where(F.col("part") == _KEPT).select("block", "number", "earliest", "size").groupBy("block").cogroup(
+        found.groupBy("block")).applyInArrow(_block_ranges, _RANGES)
     whole = marked.where("copied").select("doc_id", F.array(F.lit(0).cast("bigint")).alias(_LOWS), F.array("size").alias(_HIGHS))
     return ranges.unionByName(whole)
 

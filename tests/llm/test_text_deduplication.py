@@ -100,6 +100,16 @@ def test_frequent_line_with_varied_surroundings_stays_in_bounded_batches(spark,
     assert {r.doc_id: tuple(r)[1:] for r in found} == _without_repeats(rows)
 
 
+@pytest.mark.parametrize("task_bytes", [2_000, 20_000])
+def test_snippets_of_a_frequent_line_are_dealt_over_tasks(spark, monkeypatch, task_bytes):
+    rng = random.Random(9)
+    line = "this made-up line stands in every one of the texts, whatever is around it"
+    rows = [(i, f"{rng.random()} {line} {rng.randrange(5)} and then {line}", "own", None) for i in range(300)]
+    monkeypatch.setattr(repeated_passages, "BYTES_PER_TASK", task_bytes)
+    found = digest_repeats(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in found} == _without_repeats(rows)
+
+
 def test_documents_that_only_repeat_are_dropped(spark):
     rows = [(1, "a text with enough bytes to be seen as a passage of its own", "x"), (3, None, "y"), (4, "", None)]
     rows.append((2, rows[0][1], "z"))
