@@ -47,6 +47,8 @@ RUN_WORDS = 24
 # Contexts that one task adds up, about, and groups that the endings of contexts are settled in.
 CONTEXTS_PER_PART = 2_000_000
 ENDINGS = 1021
+# Bytes of words and runs whose counts one task adds up, about.
+UNIT_BYTES_PER_PART = 8_000_000
 _RUN = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -104,12 +106,13 @@ class _Chunk:
         part = {name: np.concatenate(arrays) for name, arrays in self.parts.items() if name != "units"}
         distinct, first, code = np.unique(part["hashes"], return_index=True, return_inverse=True)
         units = pa.concat_arrays(self.parts["units"]).take(pa.array(first))
-        trained = pa.array(np.bincount(code, part["trained"], len(distinct)).astype(np.int64))
-        offsets = pa.array([0, len(distinct)], pa.int32())
         packed = {name: code[part[name]] if name in ("codes", "runs") else part[name] for name in ("codes", "sizes", "runs", "run_sizes")}
+        packed["unit_sizes"] = pc.binary_length(units).to_numpy(zero_copy_only=False)
         return pa.RecordBatch.from_pydict({
-            "chunk": pa.array([secrets.randbits(62)], pa.int64()), "units": pa.ListArray.from_arrays(offsets, units),
-            "trained": pa.ListArray.from_arrays(offsets, trained), "ids": pa.array([self.ids], pa.list_(pa.int64())),
+            "chunk": pa.array([secrets.randbits(62)], pa.int64()), "units": pa.array([b"".join(units.to_pylist())], pa.binary()),
+            "hashes": pa.array([distinct.tobytes()], pa.binary()),
+            "trained": pa.array([np.bincount(code, part["trained"], len(distinct)).astype(np.int64).tobytes()], pa.binary()),
+            "ids": pa.array([self.ids], pa.list_(pa.int64())),
             "learn": pa.array([self.learn], pa.list_(pa.bool_())), "texts": pa.array([self.texts], pa.list_(pa.binary())),
             **{name: pa.array([value.astype(np.int32).tobytes()], pa.binary()) for name, value in packed.items()}})
 
@@ -125,6 +128,46 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield chunk.row()
 
 
+def _deal_units(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Words and runs of every chunk with their training counts, a row for each part of the hashes."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                chunk, units, hashes, trained, sizes = (batch.column(name)[row].as_py() for name in (
+                    "chunk", "units", "hashes", "trained", "unit_sizes"))
+                trained, sizes = np.frombuffer(trained, np.int64), np.frombuffer(sizes, np.int32)
+                # Units are in the order of their hashes, so a part is a slice of them.
+                part = (np.frombuffer(hashes, np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+                bounds, ends = np.searchsorted(part, np.arange(parts + 1)), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+                some = np.flatnonzero(np.diff(bounds))
+                slices = [(int(bounds[p]), int(bounds[p + 1])) for p in some]
+                yield pa.RecordBatch.from_pydict({
+                    "chunk": pa.array([chunk] * len(some), pa.int64()), "part": pa.array(some, pa.int32()),
+                    "place": pa.array([a for a, _ in slices], pa.int64()),
+                    "units": pa.array([pa.compress(units[ends[a]:ends[b]], codec="zstd", asbytes=True) for a, b in slices], pa.binary()),
+                    "sizes": pa.array([_squeeze(sizes[a:b]) for a, b in slices], pa.binary()),
+                    "n": pa.array([_squeeze(trained[a:b]) for a, b in slices], pa.binary())})
+    return deal
+
+
+def _count_units(group: pa.Table) -> pa.Table:
+    """Training counts over all chunks, sent back to each, and the totals of this part on its first row."""
+    sizes = [_expand(packed, np.int32) for packed in group.column("sizes").to_pylist()]
+    content = b"".join(pa.decompress(packed, int(own.sum()), codec="zstd", asbytes=True)
+                       for packed, own in zip(group.column("units").to_pylist(), sizes))
+    offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes), dtype=np.int64)])
+    units = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(content)]).dictionary_encode()
+    which = units.indices.to_numpy(zero_copy_only=False)
+    n = np.bincount(which, _joined(group.column("n"), np.int64), len(units.dictionary)).astype(np.int64)
+    is_run = np.zeros(len(n), bool)
+    is_run[which] = np.frombuffer(content, np.uint8)[offsets[:-1]] == 32
+    totals = {"words": n[~is_run].sum(), "distinct": (n[~is_run] > 0).sum(), "runs": n[is_run].sum(), "distinct_runs": (n[is_run] > 0).sum()}
+    return pa.table({
+        "chunk": group.column("chunk"), "place": group.column("place"),
+        "counts": pa.array([_squeeze(own) for own in np.split(n[which], np.cumsum([len(x) for x in sizes])[:-1])], pa.binary()),
+        **{name: pa.array([int(total)] + [0] * (group.num_rows - 1), pa.int64()) for name, total in totals.items()}})
+
+
 def byte_contexts(text: np.ndarray) -> np.ndarray:
     """Every byte of coded texts, packed with the ``ORDER`` bytes before it; 0 stands before a text's start."""
     packed = text.astype(np.uint64)
@@ -375,7 +418,7 @@ def _score(totals: dict[str, float]) -> Callable[[pa.Table, pa.Table], pa.Table]
         return np.log10((np.asarray(count) + 0.5) / (totals["n"] + 0.5 * (totals["distinct"] + 1)))
 
     def score(chunk: pa.Table, back: pa.Table) -> pa.Table:
-        units, settled = back.filter(pc.is_valid(back.column("place"))), back.filter(pc.is_valid(back.column("contexts")))
+        counted, settled = back.filter(pc.is_valid(back.column("place"))), back.filter(pc.is_valid(back.column("contexts")))
         ids, learn = chunk.column("ids")[0].as_py(), chunk.column("learn")[0].as_py()
         codes, sizes, runs, run_sizes = (np.frombuffer(chunk.column(name)[0].as_py(), np.int32)
                                          for name in ("codes", "sizes", "runs", "run_sizes"))
@@ -384,7 +427,9 @@ def _score(totals: dict[str, float]) -> Callable[[pa.Table, pa.Table], pa.Table]
         n_units = 1 + max(codes.max(initial=-1), runs.max(initial=-1))
         # Words and runs that training has not seen stay at 0.
         count = np.zeros(n_units, np.int64)
-        count[units.column("place").to_numpy()] = units.column("n").to_numpy()
+        for place, packed in zip(counted.column("place").to_pylist(), counted.column("counts").to_pylist()):
+            own = _expand(packed, np.int64)
+            count[place:place + len(own)] = own
         doc, n_docs = np.repeat(np.arange(len(sizes)), sizes), len(sizes)
         run_start = np.cumsum(run_sizes) - run_sizes
         spelled = np.add.reduceat(word_cost, run_start) if len(runs) else np.zeros(0)
@@ -419,21 +464,18 @@ def score_documents(docs: DataFrame, learn_from: str) -> DataFrame:
     marked = docs.select("doc_id", "text", F.coalesce(F.expr(learn_from), F.lit(False)).alias("learn"))
     payload = ["ids", "learn", "texts", "codes", "sizes", "runs", "run_sizes"]
     stored = write_fresh(marked.mapInArrow(
-        _encode, "chunk bigint, units array<binary>, trained array<bigint>, ids array<bigint>, learn array<boolean>, texts array<binary>, "
-                 "codes binary, sizes binary, runs binary, run_sizes binary"), spark, "encoded-text")
+        _encode, "chunk bigint, units binary, hashes binary, trained binary, ids array<bigint>, learn array<boolean>, texts array<binary>, "
+                 "codes binary, sizes binary, runs binary, run_sizes binary, unit_sizes binary"), spark, "encoded-text")
     chunks = spark.read.parquet(stored)
     ends = chunks.select(F.sum(F.size(F.filter("learn", lambda x: x)))).first()[0] or 0
-    used = chunks.select("chunk", F.posexplode(F.arrays_zip("units", "trained")).alias("place", "unit")).select(
-        "chunk", "place", F.col("unit.units").alias("word"), F.col("unit.trained").alias("n"))
-    counted = used.groupBy("word").agg(F.sum("n").alias("n")).unionByName(
-        spark.createDataFrame([(bytearray(END), ends)], "word binary, n bigint"))
-    units = spark.read.parquet(write_fresh(counted, spark, "unit-counts"))
-    is_run = F.substring("word", 1, 1) == F.lit(bytearray(b" "))
-    totals = {"ends": ends, "n": 0, "distinct": 0, "runs": 0, "distinct_runs": 0}
-    for row in units.groupBy(is_run.alias("run")).agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("distinct")).collect():
-        totals |= {"runs": row.n, "distinct_runs": row.distinct} if row.run else {"n": row.n, "distinct": row.distinct}
-    back = used.drop("n").join(units.where("n > 0"), "word").select("chunk", "place", "n").unionByName(
-        context_costs(chunks), allowMissingColumns=True)
+    n_bytes = chunks.select(F.sum(F.octet_length("units").cast("bigint"))).first()[0] or 0
+    counted = spark.read.parquet(write_fresh(chunks.select("chunk", "units", "hashes", "trained", "unit_sizes").mapInArrow(
+        _deal_units(1 + n_bytes // UNIT_BYTES_PER_PART), "chunk bigint, part int, place bigint, units binary, sizes binary, n binary").groupBy(
+        "part").applyInArrow(_count_units, "chunk bigint, place bigint, counts binary, words bigint, distinct bigint, runs bigint, distinct_runs bigint"),
+        spark, "unit-counts"))
+    found = counted.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("words", "distinct", "runs", "distinct_runs")]).first()
+    totals = {"ends": ends, "n": found.words + ends, "distinct": found.distinct + (ends > 0), "runs": found.runs, "distinct_runs": found.distinct_runs}
+    back = counted.select("chunk", "place", "counts").unionByName(context_costs(chunks), allowMissingColumns=True)
     return spark.read.parquet(stored).select("chunk", *payload).groupBy("chunk").cogroup(back.groupBy("chunk")).applyInArrow(
         _score(totals), "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
                         "base_score double, score double")
