@@ -73,6 +73,32 @@ def plain_text(words: Words) -> np.ndarray:
     return np.insert(buf[np.cumsum(edge[:-1], dtype=np.int8) > 0], size[words.first[1:]], END[0])
 
 
+def _zip(content: bytes) -> bytes:
+    return len(content).to_bytes(8, "little") + pa.compress(content, codec="zstd", asbytes=True)
+
+
+def _unzip(packed: bytes) -> bytes:
+    size = int.from_bytes(packed[:8], "little")
+    return pa.decompress(packed[8:], size, codec="zstd", asbytes=True) if size else b""
+
+
+def _squeeze(values: np.ndarray) -> bytes:
+    """Compress numbers byte plane by byte plane, contexts by the steps between them."""
+    if values.dtype == np.uint64:
+        values = np.diff(values, prepend=np.uint64(0))
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _expand(packed: bytes, kind: type) -> np.ndarray:
+    n, size = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
+    if not n:
+        return np.zeros(0, kind)
+    planes = np.frombuffer(pa.decompress(packed[8:], n * size, codec="zstd"), np.uint8).reshape(size, n)
+    values = np.ascontiguousarray(planes.T).reshape(-1).view(kind)
+    return np.cumsum(values, dtype=np.uint64) if values.dtype == np.uint64 else values
+
+
 class _Chunk:
     """Documents in terms of a dictionary of their own words and runs."""
 
@@ -109,12 +135,13 @@ class _Chunk:
         packed = {name: code[part[name]] if name in ("codes", "runs") else part[name] for name in ("codes", "sizes", "runs", "run_sizes")}
         packed["unit_sizes"] = pc.binary_length(units).to_numpy(zero_copy_only=False)
         return pa.RecordBatch.from_pydict({
-            "chunk": pa.array([secrets.randbits(62)], pa.int64()), "units": pa.array([b"".join(units.to_pylist())], pa.binary()),
-            "hashes": pa.array([distinct.tobytes()], pa.binary()),
-            "trained": pa.array([np.bincount(code, part["trained"], len(distinct)).astype(np.int64).tobytes()], pa.binary()),
+            "chunk": pa.array([secrets.randbits(62)], pa.int64()), "n_bytes": pa.array([sum(map(len, self.texts))], pa.int64()),
+            "units": pa.array([_zip(b"".join(units.to_pylist()))], pa.binary()),
+            "hashes": pa.array([_squeeze(distinct)], pa.binary()),
+            "trained": pa.array([_squeeze(np.bincount(code, part["trained"], len(distinct)).astype(np.int64))], pa.binary()),
             "ids": pa.array([self.ids], pa.list_(pa.int64())),
-            "learn": pa.array([self.learn], pa.list_(pa.bool_())), "texts": pa.array([self.texts], pa.list_(pa.binary())),
-            **{name: pa.array([value.astype(np.int32).tobytes()], pa.binary()) for name, value in packed.items()}})
+            "learn": pa.array([self.learn], pa.list_(pa.bool_())), "texts": pa.array([[_zip(text) for text in self.texts]], pa.list_(pa.binary())),
+            **{name: pa.array([_squeeze(value.astype(np.int32))], pa.binary()) for name, value in packed.items()}})
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,9 +162,9 @@ def _deal_units(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
             for row in range(batch.num_rows):
                 chunk, units, hashes, trained, sizes = (batch.column(name)[row].as_py() for name in (
                     "chunk", "units", "hashes", "trained", "unit_sizes"))
-                trained, sizes = np.frombuffer(trained, np.int64), np.frombuffer(sizes, np.int32)
+                units, trained, sizes = _unzip(units), _expand(trained, np.int64), _expand(sizes, np.int32)
                 # Units are in the order of their hashes, so a part is a slice of them.
-                part = (np.frombuffer(hashes, np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+                part = (_expand(hashes, np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
                 bounds, ends = np.searchsorted(part, np.arange(parts + 1)), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
                 some = np.flatnonzero(np.diff(bounds))
                 slices = [(int(bounds[p]), int(bounds[p + 1])) for p in some]
@@ -208,8 +235,8 @@ def _opening_words(run_sizes: np.ndarray, texts: list[bytes]) -> Iterator[np.nda
 
 def _chunk_contexts(chunk: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Contexts of every block of a chunk, and which of them are learned from."""
-    learn = np.array(chunk["learn"], bool)
-    for text, opens in zip(chunk["texts"], _opening_words(np.frombuffer(chunk["run_sizes"], np.int32), chunk["texts"])):
+    learn, texts = np.array(chunk["learn"], bool), list(map(_unzip, chunk["texts"]))
+    for text, opens in zip(texts, _opening_words(_expand(chunk["run_sizes"], np.int32), texts)):
         text = np.frombuffer(text, np.uint8)
         n_docs = int((text == END[0]).sum())
         packed = byte_contexts(text)
@@ -228,21 +255,6 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(pairs[pair])], ["pair", "n"])
 
 
-def _squeeze(values: np.ndarray) -> bytes:
-    """Compress numbers byte plane by byte plane, contexts by the steps between them."""
-    if values.dtype == np.uint64:
-        values = np.diff(values, prepend=np.uint64(0))
-    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
-    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
-
-
-def _expand(packed: bytes, kind: type) -> np.ndarray:
-    n, size = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
-    planes = np.frombuffer(pa.decompress(packed[8:], n * size, codec="zstd"), np.uint8).reshape(size, n)
-    values = np.ascontiguousarray(planes.T).reshape(-1).view(kind)
-    return np.cumsum(values, dtype=np.uint64) if values.dtype == np.uint64 else values
-
-
 def _add_equal(contexts: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct contexts with the sums of their counts."""
     order = np.argsort(contexts)
@@ -363,7 +375,7 @@ def context_costs(chunks: DataFrame) -> DataFrame:
     texts = chunks.select("chunk", "learn", "texts", "run_sizes")
     for row in texts.mapInArrow(_count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).collect():
         pairs[row.pair] = row.n  # 65,536 rows at most
-    n_bytes = chunks.select(F.sum(F.aggregate("texts", F.lit(0).cast("bigint"), lambda n, x: n + F.octet_length(x)))).first()[0] or 0
+    n_bytes = chunks.agg(F.sum("n_bytes")).first()[0] or 0
     # A chunk has about one distinct context for ten bytes.
     parts = max(1, math.ceil(n_bytes / 10 / CONTEXTS_PER_PART))
     dealt = texts.mapInArrow(_deal_contexts(parts), "chunk bigint, part int, contexts binary, n binary")
@@ -420,9 +432,9 @@ def _score(totals: dict[str, float]) -> Callable[[pa.Table, pa.Table], pa.Table]
     def score(chunk: pa.Table, back: pa.Table) -> pa.Table:
         counted, settled = back.filter(pc.is_valid(back.column("place"))), back.filter(pc.is_valid(back.column("contexts")))
         ids, learn = chunk.column("ids")[0].as_py(), chunk.column("learn")[0].as_py()
-        codes, sizes, runs, run_sizes = (np.frombuffer(chunk.column(name)[0].as_py(), np.int32)
+        codes, sizes, runs, run_sizes = (_expand(chunk.column(name)[0].as_py(), np.int32)
                                          for name in ("codes", "sizes", "runs", "run_sizes"))
-        word_cost, end_cost, instead = _token_costs(chunk.column("texts")[0].as_py(), run_sizes, _Costs(
+        word_cost, end_cost, instead = _token_costs(list(map(_unzip, chunk.column("texts")[0].as_py())), run_sizes, _Costs(
             _joined(settled.column("contexts"), np.uint64), _joined(settled.column("costs"), np.float32)))
         n_units = 1 + max(codes.max(initial=-1), runs.max(initial=-1))
         # Words and runs that training has not seen stay at 0.
@@ -464,11 +476,12 @@ def score_documents(docs: DataFrame, learn_from: str) -> DataFrame:
     marked = docs.select("doc_id", "text", F.coalesce(F.expr(learn_from), F.lit(False)).alias("learn"))
     payload = ["ids", "learn", "texts", "codes", "sizes", "runs", "run_sizes"]
     stored = write_fresh(marked.mapInArrow(
-        _encode, "chunk bigint, units binary, hashes binary, trained binary, ids array<bigint>, learn array<boolean>, texts array<binary>, "
+        _encode, "chunk bigint, n_bytes bigint, units binary, hashes binary, trained binary, ids array<bigint>, learn array<boolean>, texts array<binary>, "
                  "codes binary, sizes binary, runs binary, run_sizes binary, unit_sizes binary"), spark, "encoded-text")
     chunks = spark.read.parquet(stored)
     ends = chunks.select(F.sum(F.size(F.filter("learn", lambda x: x)))).first()[0] or 0
-    n_bytes = chunks.select(F.sum(F.octet_length("units").cast("bigint"))).first()[0] or 0
+    # Words and runs take about a quarter of the text.
+    n_bytes = (chunks.agg(F.sum("n_bytes")).first()[0] or 0) // 4
     counted = spark.read.parquet(write_fresh(chunks.select("chunk", "units", "hashes", "trained", "unit_sizes").mapInArrow(
         _deal_units(1 + n_bytes // UNIT_BYTES_PER_PART), "chunk bigint, part int, place bigint, units binary, sizes binary, n binary").groupBy(
         "part").applyInArrow(_count_units, "chunk bigint, place bigint, counts binary, words bigint, distinct bigint, runs bigint, distinct_runs bigint"),
