@@ -103,9 +103,9 @@ class _Chunk:
     """Documents in terms of a dictionary of their own words and runs."""
 
     def __init__(self) -> None:
-        self.n_bytes = self.n_units = 0
+        self.n_bytes = 0
         self.ids, self.learn, self.texts = [], [], []
-        self.parts: dict[str, list] = {name: [] for name in ("hashes", "units", "trained", "codes", "sizes", "runs", "run_sizes")}
+        self.parts: dict[str, list] = {name: [] for name in ("hashes", "units", "trained", "sizes", "run_sizes")}
 
     def add(self, block: pa.RecordBatch) -> None:
         found = split_words(block.column("text").to_pylist())
@@ -119,21 +119,19 @@ class _Chunk:
         for name, value in (("hashes", np.concatenate([words, runs])), ("units", pa.array(units, pa.binary())),
                             ("trained", np.concatenate([np.bincount(word, trained, len(words)),
                                                         np.bincount(run, trained[starts], len(runs))])),
-                            ("codes", word + self.n_units), ("sizes", np.diff(found.first)),
-                            ("runs", run + self.n_units + len(words)), ("run_sizes", ends - starts)):
+                            ("sizes", np.diff(found.first)), ("run_sizes", ends - starts)):
             self.parts[name].append(value)
         self.texts.append(plain_text(found).tobytes())
         self.ids += block.column("doc_id").to_pylist()
         self.learn += learn.tolist()
-        self.n_units += len(units)
         self.n_bytes += len(found.data)
 
     def row(self) -> pa.RecordBatch:
         part = {name: np.concatenate(arrays) for name, arrays in self.parts.items() if name != "units"}
         distinct, first, code = np.unique(part["hashes"], return_index=True, return_inverse=True)
         units = pa.concat_arrays(self.parts["units"]).take(pa.array(first))
-        packed = {name: code[part[name]] if name in ("codes", "runs") else part[name] for name in ("codes", "sizes", "runs", "run_sizes")}
-        packed["unit_sizes"] = pc.binary_length(units).to_numpy(zero_copy_only=False)
+        packed = {"sizes": part["sizes"], "run_sizes": part["run_sizes"],
+                  "unit_sizes": pc.binary_length(units).to_numpy(zero_copy_only=False)}
         return pa.RecordBatch.from_pydict({
             "chunk": pa.array([secrets.randbits(62)], pa.int64()), "n_bytes": pa.array([sum(map(len, self.texts))], pa.int64()),
             "units": pa.array([_zip(b"".join(units.to_pylist()))], pa.binary()),
@@ -144,6 +142,21 @@ class _Chunk:
             **{name: pa.array([_squeeze(value.astype(np.int32))], pa.binary()) for name, value in packed.items()}})
 
 
+def _unit_numbers(texts: list[bytes], run_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the chunk's dictionary of all its words and runs, which are in the order of their hashes."""
+    hashes = [np.zeros(0, np.uint64)]
+    for text in texts:
+        text = np.frombuffer(text, np.uint8)
+        ends = _word_ends(text)
+        starts = np.concatenate([[0], ends[:-1] + 1])
+        is_word = text[ends] == 32
+        hashes.append(range_hashes(text, starts[is_word], ends[is_word]))
+    words, run_ends = np.concatenate(hashes), np.cumsum(run_sizes, dtype=np.int64)
+    runs = range_hashes(words, run_ends - run_sizes, run_ends) ^ _RUN
+    place = np.unique(np.concatenate([words, runs]), return_inverse=True)[1].astype(np.int32)
+    return place[:len(words)], place[len(words):]
+
+
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chunk = _Chunk()
     for block in text_blocks(batches):
@@ -263,6 +276,28 @@ def _add_equal(contexts: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndar
     return contexts[first], np.add.reduceat(n[order].astype(np.int32), first, dtype=np.int32)
 
 
+def _by_part(contexts: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts contexts into their parts, and where each part begins."""
+    part = (mix64(contexts) % np.uint64(parts)).astype(np.uint16 if parts <= 1 << 16 else np.int64)
+    return np.argsort(part, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
+
+
+def _distinct(contexts: np.ndarray) -> np.ndarray:
+    contexts = np.sort(contexts)
+    return contexts[np.concatenate([[True], contexts[1:] != contexts[:-1]])]
+
+
+def _dealt_contexts(chunk: dict, parts: int) -> np.ndarray:
+    """All contexts of a chunk in the order in which ``_deal_contexts`` sends them."""
+    contexts, new = np.zeros(0, np.uint64), []
+    for packed, _ in _chunk_contexts(chunk):
+        new.append(_distinct(packed))
+        if sum(map(len, new)) > len(contexts):
+            contexts, new = _distinct(np.concatenate([contexts, *new])), []
+    contexts = _distinct(np.concatenate([contexts, *new]))
+    return contexts[_by_part(contexts, parts)[0]]
+
+
 def _deal_contexts(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Distinct contexts of every chunk with their training counts, a row for each part."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -276,9 +311,8 @@ def _deal_contexts(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                     if sum(len(x) for x, _ in counted[1:]) > len(counted[0][0]):
                         counted = [_add_equal(*map(np.concatenate, zip(*counted)))]
                 contexts, n = _add_equal(*map(np.concatenate, zip(*counted)))
-                part = (mix64(contexts) % np.uint64(parts)).astype(np.int32)
-                order = np.argsort(part, kind="stable")
-                contexts, n, bounds = contexts[order], n[order], np.searchsorted(part[order], np.arange(parts + 1))
+                order, bounds = _by_part(contexts, parts)
+                contexts, n = contexts[order], n[order]
                 some = np.flatnonzero(np.diff(bounds))
                 yield pa.RecordBatch.from_pydict({
                     "chunk": pa.array([chunk["chunk"]] * len(some), pa.int64()), "part": pa.array(some, pa.int32()),
@@ -361,16 +395,16 @@ def _settle(pairs: np.ndarray) -> Callable[[pa.Table], pa.Table]:
 
 
 def _send_back(dealt: pa.Table, settled: pa.Table) -> pa.Table:
-    """Costs of the contexts that every chunk has in this part."""
+    """Costs of the contexts that every chunk has in this part, in the chunk's own order."""
     known, cost = _joined(settled.column("contexts"), np.uint64), _joined(settled.column("costs"), np.float32)
     order = np.argsort(known)
     known, cost = known[order], cost[order]
-    return pa.table({"chunk": dealt.column("chunk"), "contexts": dealt.column("contexts"), "costs": pa.array(
+    return pa.table({"chunk": dealt.column("chunk"), "part": dealt.column("part"), "costs": pa.array(
         [_squeeze(cost[np.searchsorted(known, _expand(own, np.uint64))]) for own in dealt.column("contexts").to_pylist()], pa.binary())})
 
 
-def context_costs(chunks: DataFrame) -> DataFrame:
-    """log10 probabilities (``costs``) of the ``contexts`` of every ``chunk``, in several rows each."""
+def context_costs(chunks: DataFrame) -> tuple[DataFrame, int]:
+    """log10 probabilities (``costs``) of the distinct contexts of every ``chunk`` and ``part``, and the number of parts."""
     pairs = np.zeros(1 << 16, np.int64)
     texts = chunks.select("chunk", "learn", "texts", "run_sizes")
     for row in texts.mapInArrow(_count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).collect():
@@ -381,7 +415,7 @@ def context_costs(chunks: DataFrame) -> DataFrame:
     dealt = texts.mapInArrow(_deal_contexts(parts), "chunk bigint, part int, contexts binary, n binary")
     settled = dealt.groupBy("part").applyInArrow(_add_counts, "part int, ending int, contexts binary, n binary").groupBy(
         "ending").applyInArrow(_settle(pairs.reshape(256, 256)), "part int, contexts binary, costs binary")
-    return dealt.groupBy("part").cogroup(settled.groupBy("part")).applyInArrow(_send_back, "chunk bigint, contexts binary, costs binary")
+    return dealt.groupBy("part").cogroup(settled.groupBy("part")).applyInArrow(_send_back, "chunk bigint, part int, costs binary"), parts
 
 
 class _Costs:
@@ -425,17 +459,18 @@ def _token_costs(texts: list[bytes], run_sizes: np.ndarray, costs: _Costs) -> tu
     return np.concatenate(words), np.concatenate(marks), np.concatenate(instead)
 
 
-def _score(totals: dict[str, float]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _score(totals: dict[str, float], parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def base(count: np.ndarray | float) -> np.ndarray:
         return np.log10((np.asarray(count) + 0.5) / (totals["n"] + 0.5 * (totals["distinct"] + 1)))
 
     def score(chunk: pa.Table, back: pa.Table) -> pa.Table:
-        counted, settled = back.filter(pc.is_valid(back.column("place"))), back.filter(pc.is_valid(back.column("contexts")))
-        ids, learn = chunk.column("ids")[0].as_py(), chunk.column("learn")[0].as_py()
-        codes, sizes, runs, run_sizes = (_expand(chunk.column(name)[0].as_py(), np.int32)
-                                         for name in ("codes", "sizes", "runs", "run_sizes"))
-        word_cost, end_cost, instead = _token_costs(list(map(_unzip, chunk.column("texts")[0].as_py())), run_sizes, _Costs(
-            _joined(settled.column("contexts"), np.uint64), _joined(settled.column("costs"), np.float32)))
+        counted, settled = back.filter(pc.is_valid(back.column("place"))), back.filter(pc.is_valid(back.column("costs"))).sort_by("part")
+        row = {name: chunk.column(name)[0].as_py() for name in ("ids", "learn", "texts", "sizes", "run_sizes")}
+        ids, learn, texts = row["ids"], row["learn"], list(map(_unzip, row["texts"]))
+        sizes, run_sizes = (_expand(row[name], np.int32) for name in ("sizes", "run_sizes"))
+        word_cost, end_cost, instead = _token_costs(texts, run_sizes, _Costs(
+            _dealt_contexts(row, parts), _joined(settled.column("costs"), np.float32)))
+        codes, runs = _unit_numbers(texts, run_sizes)
         n_units = 1 + max(codes.max(initial=-1), runs.max(initial=-1))
         # Words and runs that training has not seen stay at 0.
         count = np.zeros(n_units, np.int64)
@@ -474,10 +509,10 @@ def score_documents(docs: DataFrame, learn_from: str) -> DataFrame:
     spark = docs.sparkSession
     storage_root(spark)
     marked = docs.select("doc_id", "text", F.coalesce(F.expr(learn_from), F.lit(False)).alias("learn"))
-    payload = ["ids", "learn", "texts", "codes", "sizes", "runs", "run_sizes"]
+    payload = ["ids", "learn", "texts", "sizes", "run_sizes"]
     stored = write_fresh(marked.mapInArrow(
         _encode, "chunk bigint, n_bytes bigint, units binary, hashes binary, trained binary, ids array<bigint>, learn array<boolean>, texts array<binary>, "
-                 "codes binary, sizes binary, runs binary, run_sizes binary, unit_sizes binary"), spark, "encoded-text")
+                 "sizes binary, run_sizes binary, unit_sizes binary"), spark, "encoded-text")
     chunks = spark.read.parquet(stored)
     ends = chunks.select(F.sum(F.size(F.filter("learn", lambda x: x)))).first()[0] or 0
     # Words and runs take about a quarter of the text.
@@ -488,7 +523,8 @@ def score_documents(docs: DataFrame, learn_from: str) -> DataFrame:
         spark, "unit-counts"))
     found = counted.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("words", "distinct", "runs", "distinct_runs")]).first()
     totals = {"ends": ends, "n": found.words + ends, "distinct": found.distinct + (ends > 0), "runs": found.runs, "distinct_runs": found.distinct_runs}
-    back = counted.select("chunk", "place", "counts").unionByName(context_costs(chunks), allowMissingColumns=True)
+    costs, parts = context_costs(chunks)
+    back = counted.select("chunk", "place", "counts").unionByName(costs, allowMissingColumns=True)
     return spark.read.parquet(stored).select("chunk", *payload).groupBy("chunk").cogroup(back.groupBy("chunk")).applyInArrow(
-        _score(totals), "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
+        _score(totals, parts), "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
                         "base_score double, score double")
