@@ -40,7 +40,7 @@ from opsframe.sources.tables import write_fresh
 
 ORDER = 6
 # Text that one chunk, with one dictionary, holds.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 10 << 20
 END = b"\n"
 # Mean number of words in a run.  A run is kept in the dictionary as a space and its hash.
 RUN_WORDS = 24
