@@ -4,7 +4,9 @@ The lexicon holds the words, and the stems with any ending, that toxic
 documents use and clean ones do not, learned from labels.  Its trie is run together with Levenshtein automata: a
 state is a set of trie nodes, each with the number of edits spent, so one pass
 over a word finds the terms within reach.  States are built when first met and
-then shared by all words.
+then shared by all words.  A missing, extra or other letter is an edit, and so are
+two swapped ones and a symbol that masks a letter.  Words that clean documents use
+as often as toxic ones are no misspellings.
 
 A hit counts by its surroundings.  In a window of words, quotation marks and
 words of reporting speak for a quotation; words that address somebody speak for
@@ -37,8 +39,13 @@ MIN_RATIO = 20.0
 STEM_CHARS = (3, 12)
 # A longer stem, or a word, replaces a stem if it has this share of its uses.
 SAME_USES = 0.9
-# Whole words of at least so many bytes also match with one edit.
-MIN_FUZZY_BYTES = 5
+# Whole words of at least so many bytes also match with one edit, and with two.
+FUZZY_BYTES = (5, 9)
+# Only terms with so many uses for each toxic document are looked for misspelled: rare ones resemble too many other words.
+MIN_FUZZY_SHARE = 0.05
+# Symbols that may mask a letter inside a word.
+MASKS = b"@*$#!"
+_MASKED = bytes(b if b in MASKS else PLAIN[b] for b in range(256))
 WINDOW = 6
 QUOTE_MARKS = ('"', "“", "”", "„", "«", "»")
 REPORTING = frozenset("""said says wrote called calling quote quoted word term insult slur dit écrit appelé mot sagte
@@ -46,56 +53,83 @@ schrieb nannte wort dijo escribió llamó palabra""".split())
 ADDRESSING = frozenset("you your you're u ur tu te toi vous votre du dich dir ihr euch tú usted vosotros eres".split())
 
 
+def allowed_edits(term: bytes) -> int:
+    """Edits within which a term matches; a stem only matches as it is."""
+    return 0 if term.endswith(b"*") else sum(len(term) >= size for size in FUZZY_BYTES)
+
+
 class LexiconAutomaton:
-    """Looks up words in a lexicon, allowing one edit in longer words; a term that ends in ``*`` is a stem."""
+    """Looks up words in a lexicon, allowing edits in longer words; a term that ends in ``*`` is a stem.
 
-    def __init__(self, terms: list[bytes]):
+    The terms in ``exact`` only match as they are.
+    """
+
+    def __init__(self, terms: list[bytes], exact: frozenset[bytes] = frozenset()):
         self.terms = terms
+        self._edits = [0 if term in exact else allowed_edits(term) for term in terms]
         self._children: list[dict[int, int]] = [{}]
-        self._term: list[int] = [-1]
+        self._word, self._stem = [-1], [-1]
+        # Most edits that any term below a node allows.
+        self._reach = [0]
         for number, term in enumerate(terms):
-            node = 0
+            node, edits = 0, self._edits[number]
+            self._reach[0] = max(self._reach[0], edits)
             for byte in term.removesuffix(b"*"):
                 if byte not in self._children[node]:
                     self._children[node][byte] = len(self._children)
                     self._children.append({})
-                    self._term.append(-1)
+                    for values, empty in ((self._word, -1), (self._stem, -1), (self._reach, 0)):
+                        values.append(empty)
                 node = self._children[node][byte]
-            self._term[node] = number
+                self._reach[node] = max(self._reach[node], edits)
+            (self._stem if term.endswith(b"*") else self._word)[node] = number
         self._moves: list[dict[int, int]] = []
         self._accepts: list[tuple[int, int] | None] = []
-        self._members: list[frozenset[tuple[int, int]]] = []
-        self._known: dict[frozenset[tuple[int, int]], int] = {}
-        self._start = self._state({(0, 0)})
-
-    def _state(self, members: set[tuple[int, int]]) -> int:
-        # A term's byte may be missing from the word: step down the trie for one edit.
-        members = members | {(child, 1) for node, edits in members if edits == 0 for child in self._children[node].values()}
-        key = frozenset(m for m in members if m[1] == 0 or (m[0], 0) not in members)
+        # A member is a node, the edits so far, and the byte that must come next to complete a swap (or -1).
+        self._members: list[frozenset[tuple[int, int, int]]] = []
+        self._known: dict[frozenset[tuple[int, int, int]], int] = {}
+        self._start = self._state({(0, 0, -1)})
+
+    def _state(self, members: set[tuple[int, int, int]]) -> int:
+        fewest: dict[tuple[int, int], int] = {}
+        todo = list(members)
+        while todo:
+            node, edits, awaited = todo.pop()
+            if edits > self._reach[node] and edits or fewest.get((node, awaited), edits + 1) <= edits:
+                continue
+            fewest[node, awaited] = edits
+            if awaited < 0:
+                # A term's byte may be missing from the word: step down the trie for an edit.
+                todo += [(child, edits + 1, -1) for child in self._children[node].values()]
+        key = frozenset((node, edits, awaited) for (node, awaited), edits in fewest.items())
         if key not in self._known:
             self._known[key] = len(self._members)
             self._members.append(key)
             self._moves.append({})
-            ends = [(edits, self._term[node]) for node, edits in key if self._term[node] >= 0
-                    and (edits == 0 or self._is_fuzzy(self.terms[self._term[node]]))]
+            ends = [(edits, self._word[node]) for node, edits, awaited in key
+                    if awaited < 0 <= self._word[node] and edits <= self._edits[self._word[node]]]
+            ends += [(0, self._stem[node]) for node, edits, awaited in key if awaited < 0 <= self._stem[node] and edits == 0]
             self._accepts.append(min(ends)[::-1] if ends else None)
         return self._known[key]
 
-    @staticmethod
-    def _is_fuzzy(term: bytes) -> bool:
-        return len(term) >= MIN_FUZZY_BYTES and not term.endswith(b"*")
-
     def _step(self, state: int, byte: int) -> int:
         after = set()
-        for node, edits in self._members[state]:
-            if edits == 0 and self._term[node] >= 0 and self.terms[self._term[node]].endswith(b"*"):
-                after.add((node, 0))  # any ending
+        for node, edits, awaited in self._members[state]:
+            if awaited >= 0:
+                if byte == awaited:
+                    after.add((node, edits, -1))
+                continue
+            if edits == 0 and self._stem[node] >= 0:
+                after.add((node, 0, -1))  # any ending
             child = self._children[node].get(byte)
             if child is not None:
-                after.add((child, edits))
-            if edits == 0:
-                after.add((node, 1))  # an extra byte in the word
-                after.update((other, 1) for other in self._children[node].values())
+                after.add((child, edits, -1))
+            if edits < self._reach[node]:
+                after.add((node, edits + 1, -1))  # an extra byte in the word
+                for first, other in self._children[node].items():
+                    after.add((other, edits + 1, -1))
+                    if byte in self._children[other]:
+                        after.add((self._children[other][byte], edits + 1, first))
         self._moves[state][byte] = new = self._state(after) if after else -1
         return new
 
@@ -120,12 +154,25 @@ class LexiconAutomaton:
         return self._accepts[state]
 
 
-def _features(texts: list[str | None], automaton: LexiconAutomaton, weights: np.ndarray) -> np.ndarray:
+def find_term(word: bytes, automaton: LexiconAutomaton, ordinary: frozenset[bytes] = frozenset()) -> tuple[int, int] | None:
+    """Closest term to a word that may have masked letters, and the edits to it; else that of its parts between symbols."""
+    word = word.strip(MASKS)
+    hit = automaton.find(word)
+    if hit and hit[1] and word in ordinary:
+        hit = None
+    if hit is None and not word.isalnum():
+        parts = word.translate(PLAIN).split()
+        hits = [find_term(part, automaton, ordinary) for part in parts] if len(parts) > 1 else []
+        hit = min((hit for hit in hits if hit), key=lambda hit: (hit[1], hit[0]), default=None)
+    return hit
+
+
+def _features(texts: list[str | None], automaton: LexiconAutomaton, weights: np.ndarray, ordinary: frozenset[bytes]) -> np.ndarray:
     """Per text: strength of plain, quoted and addressed hits, strongest hit, and hits per word."""
     out = np.zeros((len(texts), 5))
-    words = split_words(texts, PLAIN)
+    words = split_words(texts, _MASKED)
     distinct, at, code = np.unique(words.hashes, return_index=True, return_inverse=True)
-    hits = [automaton.find(words.data[a:b]) for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
+    hits = [find_term(words.data[a:b], automaton, ordinary) for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
     found = np.flatnonzero(np.array([hit is not None for hit in hits], bool)[code]) if hits else ()
     offset = np.concatenate([[0], np.cumsum([len((t or "").encode("utf-8", "surrogatepass")) + 1 for t in texts])])
     for place in found:
@@ -133,7 +180,7 @@ def _features(texts: list[str | None], automaton: LexiconAutomaton, weights: np.
         term, edits = hits[code[place]]
         strength = weights[term] * (0.8 if edits else 1.0)
         low, high = max(words.first[text], place - WINDOW), min(words.first[text + 1], place + WINDOW + 1)
-        near = {words.data[a:b].decode("utf-8", "replace") for a, b in zip(words.starts[low:high], words.ends[low:high])}
+        near = {words.data[a:b].strip(MASKS).decode("utf-8", "replace") for a, b in zip(words.starts[low:high], words.ends[low:high])}
         raw = (texts[text].encode("utf-8", "surrogatepass")[words.starts[low] - offset[text]:words.ends[high - 1] + 3 - offset[text]]
                .decode("utf-8", "ignore"))
         quoted = sum(raw.count(mark) for mark in QUOTE_MARKS) >= 2 or not REPORTING.isdisjoint(near)
@@ -158,13 +205,14 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray
 
 
 class ToxicityModel:
-    """A lexicon with the strength of its terms, and the weights of the logistic model."""
+    """A lexicon with the strength of its terms, the weights of the logistic model, and ordinary words near terms."""
 
-    def __init__(self, terms: list[bytes], strengths: np.ndarray, weights: np.ndarray | None = None):
-        self.automaton, self.strengths, self.weights = LexiconAutomaton(terms), strengths, weights
+    def __init__(self, terms: list[bytes], strengths: np.ndarray, weights: np.ndarray | None = None,
+                 exact: frozenset[bytes] = frozenset(), ordinary: frozenset[bytes] = frozenset()):
+        self.automaton, self.strengths, self.weights, self.ordinary = LexiconAutomaton(terms, exact), strengths, weights, ordinary
 
     def features(self, texts: list[str | None]) -> np.ndarray:
-        return _features(texts, self.automaton, self.strengths)
+        return _features(texts, self.automaton, self.strengths, self.ordinary)
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         x = np.column_stack([self.features(texts), np.ones(len(texts))])
@@ -202,6 +250,15 @@ def _measure(model: ToxicityModel) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return measure
 
 
+def _near_terms(automaton: LexiconAutomaton) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Words that are a few edits away from a term."""
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hits = [automaton.find(word.encode()) for word in batch.column("word").to_pylist()]
+            yield batch.filter(pa.array([hit is not None and hit[1] > 0 for hit in hits], pa.bool_()))
+    return near
+
+
 def choose_terms(found: dict[str, tuple[int, float]]) -> dict[str, float]:
     """From words and stems (with ``*``) with uses and ratio, the fewest that cover them all.
 
@@ -244,8 +301,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABEL
     found = used.withColumn("ratio", ratio).where(
         (F.col("toxic") >= max(MIN_TOXIC_USES, MIN_TOXIC_SHARE * toxic)) & (F.col("ratio") >= MIN_RATIO)
         & (F.length("word") >= 3)).orderBy("word").collect()
-    words = choose_terms({row.word: (row.toxic, row.ratio) for row in found})
-    model = ToxicityModel([word.encode() for word in words], np.log10([ratio for ratio in words.values()]))
+    terms = choose_terms({row.word: (row.toxic, row.ratio) for row in found})
+    # The words behind a stem can be misspelled too.
+    often = {row.word for row in found if row.toxic >= MIN_FUZZY_SHARE * toxic}
+    terms |= {row.word: row.ratio for row in found if row.word in often - terms.keys() and allowed_edits(row.word.encode())}
+    model = ToxicityModel([term.encode() for term in terms], np.log10([ratio for ratio in terms.values()]),
+                          exact=frozenset(term.encode() for term in terms.keys() - often))
+    # At most the words of the sample that resemble a term.
+    model.ordinary = frozenset(row.word.encode() for row in words.where(ratio <= 1).select("word").mapInArrow(
+        _near_terms(model.automaton), "word string").collect())
     rows = sample.mapInArrow(_measure(model), "label int, x array<double>").toArrow()
     x = np.array(rows.column("x").to_pylist(), float).reshape(-1, 5)
     model.weights = fit_logistic(x, rows.column("label").to_numpy()) if len(x) else np.array([0.0] * 5 + [-3.0])

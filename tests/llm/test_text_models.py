@@ -10,7 +10,7 @@ import pytest
 
 from opsframe.llm.language_model import byte_contexts, code_lengths, score_documents
 from opsframe.llm.line_quality import LineModel, learn_quality, score_quality
-from opsframe.llm.toxicity import LexiconAutomaton, learn_toxicity, score_toxicity
+from opsframe.llm.toxicity import LexiconAutomaton, find_term, learn_toxicity, score_toxicity
 
 FILLER = "the report says that our town has a new park and people walk there every day with their dogs".split()
 
@@ -91,25 +91,41 @@ def test_scores_match_a_count_in_one_piece(spark):
 
 
 def _distance(a, b):
-    row = list(range(len(b) + 1))
+    """Fewest missing, extra, other or swapped letters; swapped ones are not edited again."""
+    far = [[i + j for j in range(len(b) + 1)] for i in range(len(a) + 1)]
     for i, x in enumerate(a, 1):
-        before, row[0] = row[0], i
         for j, y in enumerate(b, 1):
-            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
-    return row[-1]
+            far[i][j] = min(far[i - 1][j] + 1, far[i][j - 1] + 1, far[i - 1][j - 1] + (x != y))
+            if i > 1 and j > 1 and x == b[j - 2] and y == a[i - 2]:
+                far[i][j] = min(far[i][j], far[i - 2][j - 2] + 1)
+    return far[-1][-1]
 
 
 def test_automaton_agrees_with_edit_distance():
     rng = random.Random(1)
-    terms = sorted({bytes(rng.choices(b"abc", k=rng.randint(3, 8))) for _ in range(25)})
+    terms = sorted({bytes(rng.choices(b"abcde", k=rng.randint(3, 11))) for _ in range(40)})
     automaton = LexiconAutomaton(terms)
-    for _ in range(1500):
-        word = bytes(rng.choices(b"abc", k=rng.randint(1, 9)))
-        near = [_distance(word, t) for t in terms if word == t or len(t) >= 5]
-        best = min(near, default=9)
+    edits = set()
+    for _ in range(3000):
+        word = list(rng.choice(terms))
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(word))
+            word[at:at + 2] = rng.choice([word[at:at + 2][::-1], word[at:at + 1], rng.choices(b"abcde", k=2), word[at:at + 2] + [97]])
+        word = bytes(word)
+        best = min((far for t in terms if (far := _distance(word, t)) <= (len(t) >= 5) + (len(t) >= 9)), default=None)
         found = automaton.find(word)
-        assert (found is None) == (best > 1)
-        assert found is None or found[1] == best == _distance(word, terms[found[0]])
+        assert (found and found[1]) == best
+        assert found is None or best == _distance(word, terms[found[0]])
+        edits.add(best)
+    assert edits == {None, 0, 1, 2}
+
+
+def test_masked_letters_and_ordinary_words():
+    automaton = LexiconAutomaton([b"grob*", b"grobbler"])  # insults invented for this test
+    assert find_term(b"gr@bbler", automaton) == find_term(b"*gorbbler*", automaton) == (1, 1)
+    assert find_term(b"tea*grobbler", automaton) == (0, 0)
+    assert find_term(b"gobbler", automaton) == (1, 1)
+    assert find_term(b"gobbler", automaton, frozenset([b"gobbler"])) is find_term(b"***", automaton) is None
 
 
 def _labelled(spark, mark):
@@ -134,6 +150,7 @@ def test_toxicity_finds_misspelled_terms_in_held_out_rows(spark):
     assert {doc: found[doc].predicted for doc in truth} == truth
     assert not any(found[doc].predicted for doc in (1000, 1001, 1002))
     assert model.scores(["what a day, you grobblr, you snivelwitt, you groobbler"])[0] > 0.5
+    assert model.scores(["what a day, you gorbbler, you sn*velw*t, you gr@bbler"])[0] > 0.5
 
 
 def test_quality_separates_held_out_rows(spark):
