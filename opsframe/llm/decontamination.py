@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from opsframe.llm.wordhash import PLAIN, rolling_shingles, split_words
 from opsframe.operators.joins import sized_join
 from opsframe.session import storage_root
 
-# One index holds at most so many items and bytes; more items take several passes.
+# One index holds at most so many items and bytes; more items take several passes, with the same weights.
 INDEX_ITEMS = 5000
 INDEX_BYTES = 16 << 20
 BLOCK_ITEMS = 16
@@ -40,10 +41,21 @@ def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + counts, counts) + np.arange(int(ends[-1]) if len(ends) else 0)
 
 
+@dataclass
+class ItemStatistics:
+    """What BM25 needs to know of all items: their number and lengths, and how many of them have a term."""
+
+    n_items: int
+    mean_words: float
+    most_words: int
+    terms: np.ndarray
+    found: np.ndarray
+
+
 class ItemIndex:
-    """BM25 postings of test items, with block maxima."""
+    """BM25 postings of test items, with block maxima; ``known`` describes all items, of any index."""
 
-    def __init__(self, item_ids: list[int], texts: list[str], shingle_size: int):
+    def __init__(self, item_ids: list[int], texts: list[str], shingle_size: int, known: ItemStatistics):
         self.item_ids, self.shingle_size = np.array(item_ids, np.int64), shingle_size
         words = split_words(texts, PLAIN)
         counts = np.diff(words.first)
@@ -51,9 +63,9 @@ class ItemIndex:
         self.terms, term = np.unique(words.hashes, return_inverse=True)
         pair, tf = np.unique(term * len(texts) + item, return_counts=True)
         term, item = pair // len(texts), pair % len(texts)
-        found = np.bincount(term, minlength=len(self.terms))
-        idf = np.log1p((len(texts) - found + 0.5) / (found + 0.5))
-        weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * counts[item] / max(1e-9, counts.mean())))
+        found = known.found[np.searchsorted(known.terms, self.terms)]
+        idf = np.log1p((known.n_items - found + 0.5) / (found + 0.5))
+        weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * counts[item] / known.mean_words))
         weight /= np.bincount(item, weight, len(texts))[item]
         self.item, self.weight = item, weight
         self.first = np.searchsorted(term, np.arange(len(self.terms) + 1))
@@ -62,7 +74,7 @@ class ItemIndex:
         self.block, self.most = block_pair % self.n_blocks, np.maximum.reduceat(weight, at)
         self.block_first = np.searchsorted(block_pair // self.n_blocks, np.arange(len(self.terms) + 1))
         # A passage steps by the longest item and spans two steps, so every item fits into one.
-        self.step = int(counts.max())
+        self.step = known.most_words
         rolled, whole = rolling_shingles(words, shingle_size)
         self.parts = []
         for i, text in enumerate(texts):
@@ -114,6 +126,20 @@ class ItemIndex:
         return float(np.isin(question, rolled[whole]).mean()), float(np.isin(answer, rolled[whole]).mean())
 
 
+def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct terms of every item, and a row without a term for its number of words."""
+    for block in text_blocks(batches):
+        words = split_words(block.column("text").to_pylist(), PLAIN)
+        counts = np.diff(words.first)
+        terms, term = np.unique(words.hashes, return_inverse=True)
+        pair = np.unique(np.repeat(np.arange(len(counts)), counts) * max(1, len(terms)) + term)
+        item, term = pair // max(1, len(terms)), pair % max(1, len(terms))
+        part = block.column("part")
+        yield pa.RecordBatch.from_arrays([part.take(pa.array(item)), pa.array(terms[term].view(np.int64)), pa.nulls(len(item), pa.int64())],
+                                         ["part", "term", "words"])
+        yield pa.RecordBatch.from_arrays([part, pa.nulls(len(counts), pa.int64()), pa.array(counts, pa.int64())], ["part", "term", "words"])
+
+
 def _search(index: Broadcast, threshold: float, overlap: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items: ItemIndex = index.value
@@ -139,19 +165,32 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overla
     the share of its ``shingle_size``-word shingles that must occur, for
     question and answer alike.  Case and ASCII punctuation do not count.  Items
     and documents without words match nothing.  The documents are not shuffled;
-    a large set of items is indexed and searched in several passes.
+    a large set of items is indexed and searched in several passes, which all
+    use the weights and the passage length of the whole set.
     """
     spark = docs.sparkSession
+    storage_root(spark)
     docs = docs.select("doc_id", "text")
     items = items.select("item_id", "text").where("item_id is not null and text is not null")
     n_items, n_bytes = items.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     passes = max(math.ceil(n_items / INDEX_ITEMS), math.ceil(n_bytes / INDEX_BYTES))
     found = spark.createDataFrame([], LEAK_SCHEMA)
+    if not passes:
+        return found
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)).cast("int"))
+    terms = items.select("part", "text").mapInArrow(_item_terms, "part int, term bigint, words bigint").checkpoint()
+    sizes = terms.where("words > 0").agg(F.count(F.lit(1)).alias("n"), F.avg("words").alias("mean"), F.max("words").alias("most")).first()
+    having = terms.where("term is not null").groupBy("term").agg(F.count(F.lit(1)).alias("found"), F.collect_set("part").alias("parts")).checkpoint()
     for number in range(passes):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).orderBy("item_id", "text").collect()
+        rows = items.where(F.col("part") == number).orderBy("item_id", "text").collect()
         rows = [row for row in rows if len(split_words([row.text], PLAIN).hashes)]
         if rows:
-            index = spark.sparkContext.broadcast(ItemIndex([r.item_id for r in rows], [r.text for r in rows], shingle_size))
+            # As many terms as this index has.
+            own = having.where(F.array_contains("parts", number)).select("term", "found").toArrow()
+            term = own.column("term").to_numpy().view(np.uint64)
+            order = np.argsort(term)
+            known = ItemStatistics(sizes.n, sizes.mean, sizes.most, term[order], own.column("found").to_numpy()[order])
+            index = spark.sparkContext.broadcast(ItemIndex([r.item_id for r in rows], [r.text for r in rows], shingle_size, known))
             found = found.unionByName(docs.mapInArrow(_search(index, threshold, overlap), LEAK_SCHEMA))
     return found
 

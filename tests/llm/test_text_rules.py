@@ -2,6 +2,7 @@
 
 import os
 import itertools
+import math
 import random
 import re
 from collections import Counter
@@ -9,6 +10,7 @@ from collections import Counter
 import corpus_pipeline
 import pytest
 
+from opsframe.llm import decontamination
 from opsframe.llm.decontamination import find_leaks, remove_leaks
 from opsframe.llm.host_rules import host_failure_rates, judge_by_host
 from opsframe.llm.main_text import extract_main_text, main_text
@@ -194,6 +196,35 @@ def test_leaks_need_question_and_answer(spark):
     assert find_leaks(docs, items.limit(0)).count() == find_leaks(docs.limit(0), items).count() == 0
 
 
+def test_leak_scores_equal_plain_bm25_however_items_are_split(spark, monkeypatch):
+    rng = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(60)]
+    items = {i: rng.choices(vocabulary, k=rng.randint(6, 24)) for i in range(14)}
+    items[14] = rng.choices(vocabulary, k=40)
+    texts = {i: rng.sample(words, max(4, len(words) * rng.randint(4, 10) // 10)) + rng.choices(vocabulary, k=5)
+             for i, words in items.items()}
+    mean = sum(map(len, items.values())) / len(items)
+
+    def weights(words):
+        idf = {w: math.log1p((len(items) - n + 0.5) / (n + 0.5)) for w in words for n in [sum(w in other for other in items.values())]}
+        return {w: idf[w] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(words) / mean)) for w, n in Counter(words).items()}
+    expected = {}
+    for item, words in items.items():
+        weight = weights(words)
+        for doc, text in texts.items():
+            score = sum(weight[w] for w in weight if w in text) / sum(weight.values())
+            if score >= 0.4:
+                expected[doc, item] = score
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id bigint, text string")
+    table = spark.createDataFrame([(i, f"{' '.join(words[:3])}\n{' '.join(words[3:])}") for i, words in items.items()],
+                                  "item_id bigint, text string")
+    assert len(expected) > len(items)
+    for size in (5000, 4):
+        monkeypatch.setattr(decontamination, "INDEX_ITEMS", size)
+        found = {(r.doc_id, r.item_id): r.score for r in find_leaks(docs, table, threshold=0.4, overlap=0.0).collect()}
+        assert found == pytest.approx(expected)
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
