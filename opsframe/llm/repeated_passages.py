@@ -37,7 +37,8 @@ from opsframe.operators.joins import sized_join
 from opsframe.session import fresh_location, storage_root
 
 LENGTH = 50
-ANCHOR = 16
+# Shorter anchors are more often shared by chance, the more so the more text there is; longer ones are more numerous.
+ANCHOR = 24
 # Anchors that one task compares, and snippet bytes whose suffixes are sorted together, about.  Sorting is
 # fastest while a batch fits into a processor's cache.
 ANCHORS_PER_PART = 2_000_000
@@ -230,7 +231,10 @@ def _repeats(group: pa.Table) -> pa.Table:
     string, offset, same = shared_prefixes(snippets, LENGTH)
     least = np.full(int(same.max(initial=0)) + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, same, earliest[string])
-    order = np.lexsort((offset, string))
+    size = np.fromiter(map(len, snippets), np.int64, len(snippets))
+    place = np.full(int(size.sum()), -1)
+    place[(np.cumsum(size) - size)[string] + offset] = np.arange(len(string))
+    order = place[place >= 0]
     string, offset, least = string[order], offset[order], least[same[order]]
     return _join_windows(string, offset, least, latest)
 
@@ -366,7 +370,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     marked = sized_join(keyed, copies, ["text_a", "text_b"], "left").withColumn(
         "copied", F.coalesce("first", "doc_id") < F.col("doc_id"))
     n_bytes = keyed.agg(F.sum("size")).first()[0] or 0
-    parts = max(1, math.ceil(n_bytes / 16 / ANCHORS_PER_PART))
+    parts = max(1, math.ceil(n_bytes / 13 / ANCHORS_PER_PART))
     distinct = marked.where(~F.col("copied")).select("doc_id", "text")
     crowd = BYTES_PER_TASK // (LENGTH + ANCHOR)
     shared = distinct.mapInArrow(_anchors(parts), "block bigint, part int, ids array<bigint>, counts array<int>, keys binary, numbers binary").groupBy(

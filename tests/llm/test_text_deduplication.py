@@ -110,6 +110,17 @@ def test_snippets_of_a_frequent_line_are_dealt_over_tasks(spark, monkeypatch, ta
     assert {r.doc_id: tuple(r)[1:] for r in found} == _without_repeats(rows)
 
 
+def test_texts_that_share_only_phrases_are_not_compared(spark, monkeypatch):
+    rng = random.Random(10)
+    rows = [(i, " ".join(f"{rng.random()} made-up word" for _ in range(5)), "own", None) for i in range(200)]
+
+    def compare(group):
+        raise AssertionError(f"{group.num_rows} snippets compared")
+    monkeypatch.setattr(repeated_passages, "_repeats", compare)
+    found = digest_repeats(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in found} == _without_repeats(rows)
+
+
 def test_documents_that_only_repeat_are_dropped(spark):
     rows = [(1, "a text with enough bytes to be seen as a passage of its own", "x"), (3, None, "y"), (4, "", None)]
     rows.append((2, rows[0][1], "z"))
