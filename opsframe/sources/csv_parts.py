@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from opsframe.session import fresh_location
 
 PART_BYTES = 1 << 20
-# Small row groups for the stored parts, as Spark loads the texts of a whole group at once.
-ROW_GROUP_BYTES = 16 << 20
+# Spark loads the texts of a whole Parquet row group at once, and a group's limit in bytes counts them compressed.
+PARTS_PER_ROW_GROUP = 16
 
 # A quoted field ends at a quote that is not doubled; what follows up to the next
 # comma still belongs to it.  Quotes inside an unquoted field are ordinary text.
@@ -47,7 +47,8 @@ def read_records(spark: SparkSession, path: str, n_columns: int) -> DataFrame |
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("line"), F.col("value").cast("binary").alias("value"))
-    parts = _stored(spark, lines.mapInArrow(_part_cutter(PART_BYTES), _PARTS), "csv-parts")
+    parts = _stored(spark, lines.mapInArrow(_part_cutter(PART_BYTES), _PARTS), "csv-parts",
+                    {"parquet.block.row.count.limit": PARTS_PER_ROW_GROUP})
     starts = _stored(spark, _part_starts(parts), "csv-starts")
     if not starts.where("first and line_end = '\r'").isEmpty():
         return None
@@ -71,9 +72,9 @@ def read_records(spark: SparkSession, path: str, n_columns: int) -> DataFrame |
     return record.select(F.from_csv("record", columns, {"escape": '"'}).alias("row")).select("row.*")
 
 
-def _stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+def _stored(spark: SparkSession, df: DataFrame, label: str, options: dict[str, int] | None = None) -> DataFrame:
     location = fresh_location(spark, label)
-    df.write.option("compression", "zstd").option("parquet.block.size", ROW_GROUP_BYTES).parquet(location)
+    df.write.options(compression="zstd", **(options or {})).parquet(location)
     return spark.read.schema(df.schema).parquet(location)
 
 
@@ -123,8 +124,9 @@ def _part_cutter(part_bytes: int):
             ends = sorted({end for column in (files, starts, pa.array(sizes // part_bytes))
                            for end in pc.run_end_encode(column).run_ends.to_pylist()})
             rows = []
-            for begin, end in zip([0, *ends], ends):
-                text = b"\n".join(lines[begin:end].to_pylist()) + b"\n"
+            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), lines), b"\n")
+            for begin, text in zip([0, *ends], texts.to_pylist()):
+                text += b"\n"
                 first = rest_of_record.match(text)
                 rows.append({
                     "file": files[begin].as_py(), "start": starts[begin].as_py(), "part": ids[begin].as_py(),
