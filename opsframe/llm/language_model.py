@@ -44,12 +44,16 @@ CHUNK_BYTES = 10 << 20
 END = b"\n"
 # Mean number of words in a run.  A run is kept in the dictionary as a space and its hash.
 RUN_WORDS = 24
+# Contexts whose costs are looked up at once, so that they stay in a processor's cache.
+LOOKED_UP_AT_ONCE = 1 << 16
+SORTED_AT_ONCE = 1 << 20
 # Contexts that one task adds up, about, and groups that the endings of contexts are settled in.
 CONTEXTS_PER_PART = 2_000_000
 ENDINGS = 1021
 # Bytes of words and runs whose counts one task adds up, about.
 UNIT_BYTES_PER_PART = 8_000_000
 _RUN = np.uint64(0x5851F42D4C957F2D)
+_SPREAD = 0x9E3779B97F4A7C15
 
 
 def word_runs(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,61 +103,121 @@ def _expand(packed: bytes, kind: type) -> np.ndarray:
     return np.cumsum(values, dtype=np.uint64) if values.dtype == np.uint64 else values
 
 
+def _word_ends(text: np.ndarray) -> np.ndarray:
+    """Places of the spaces and end marks that close words and texts."""
+    return np.flatnonzero((text == 32) | (text == END[0]))
+
+
+def _word_places(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word of coded texts."""
+    ends = _word_ends(text)
+    starts = np.concatenate([[0], ends[:-1] + 1]).astype(np.int64)[:len(ends)]
+    is_word = text[ends] == 32
+    return starts[is_word], ends[is_word]
+
+
+def _first_of_equal(ordered: np.ndarray) -> np.ndarray:
+    """Places in sorted numbers at which a new one begins."""
+    new = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    return np.flatnonzero(new)
+
+
+def _order(hashes: np.ndarray) -> np.ndarray:
+    """An order that sorts hashes.
+
+    Plain numbers sort much faster than places do, so the lowest bits of a hash give way to its place.
+    """
+    bits = np.uint64(len(hashes).bit_length())
+    keys = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    order = (keys & ((np.uint64(1) << bits) - np.uint64(1))).view(np.int64)
+    ordered = hashes[order]
+    return order if (ordered[1:] >= ordered[:-1]).all() else np.argsort(hashes)
+
+
+def _pair_counts(text: np.ndarray, learned: np.ndarray) -> np.ndarray:
+    """How often each byte follows each other one in the texts learned from; 0 stands before a text's start."""
+    pairs = text.astype(np.uint16)
+    pairs[1:] |= np.where(text[:-1] == END[0], 0, text[:-1]).astype(np.uint16) << np.uint16(8)
+    return np.bincount(pairs[learned], minlength=1 << 16)
+
+
 class _Chunk:
     """Documents in terms of a dictionary of their own words and runs."""
 
     def __init__(self) -> None:
         self.n_bytes = 0
         self.ids, self.learn, self.texts = [], [], []
-        self.parts: dict[str, list] = {name: [] for name in ("hashes", "units", "trained", "sizes", "run_sizes")}
+        self.pairs = np.zeros(1 << 16, np.int64)
+        self.parts: dict[str, list] = {name: [] for name in ("words", "runs", "sizes", "run_sizes")}
 
     def add(self, block: pa.RecordBatch) -> None:
         found = split_words(block.column("text").to_pylist())
-        learn = np.array(block.column("learn").to_pylist(), bool)
-        trained = np.repeat(learn, np.diff(found.first))
-        words, word_at, word = np.unique(found.hashes, return_index=True, return_inverse=True)
+        learn = block.column("learn").to_numpy(zero_copy_only=False)
         starts, ends = word_runs(found.hashes, found.first)
-        runs, run_at, run = np.unique(range_hashes(found.hashes, starts, ends) ^ _RUN, return_index=True, return_inverse=True)
-        units = [found.data[a:b] for a, b in zip(found.starts[word_at].tolist(), found.ends[word_at].tolist())]
-        units += [b" " + value.tobytes() for value in runs]
-        for name, value in (("hashes", np.concatenate([words, runs])), ("units", pa.array(units, pa.binary())),
-                            ("trained", np.concatenate([np.bincount(word, trained, len(words)),
-                                                        np.bincount(run, trained[starts], len(runs))])),
+        for name, value in (("words", found.hashes), ("runs", range_hashes(found.hashes, starts, ends) ^ _RUN),
                             ("sizes", np.diff(found.first)), ("run_sizes", ends - starts)):
             self.parts[name].append(value)
-        self.texts.append(plain_text(found).tobytes())
+        text = plain_text(found)
+        self.pairs += _pair_counts(text, _learned_bytes(text, learn))
+        self.texts.append(text.tobytes())
         self.ids += block.column("doc_id").to_pylist()
         self.learn += learn.tolist()
         self.n_bytes += len(found.data)
 
+    def _units(self, part: dict[str, np.ndarray]) -> tuple[bytes, np.ndarray, np.ndarray]:
+        """Distinct words and runs in the order of their hashes, with their sizes and training counts."""
+        text, runs = np.frombuffer(b"".join(self.texts), np.uint8), part["runs"]
+        spelled = np.full((len(runs), 9), 32, np.uint8)
+        spelled[:, 1:] = runs.view(np.uint8).reshape(-1, 8)
+        starts, ends = _word_places(text)
+        sizes = np.concatenate([ends - starts, np.full(len(runs), 9)])
+        starts = np.concatenate([starts, len(text) + 9 * np.arange(len(runs))])
+        del ends
+        trained = np.repeat(np.array(self.learn, bool), part["sizes"])
+        trained = np.concatenate([trained, trained[np.cumsum(part["run_sizes"]) - part["run_sizes"]]])
+        hashes = np.concatenate([part["words"], runs])
+        order = _order(hashes)
+        first = _first_of_equal(hashes[order])
+        starts, sizes = starts[order[first]], sizes[order[first]]
+        source = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        units = np.concatenate([text, spelled.reshape(-1)])[source].tobytes()
+        return units, sizes, np.add.reduceat(trained[order].astype(np.int64), first)
+
     def row(self) -> pa.RecordBatch:
-        part = {name: np.concatenate(arrays) for name, arrays in self.parts.items() if name != "units"}
-        distinct, first, code = np.unique(part["hashes"], return_index=True, return_inverse=True)
-        units = pa.concat_arrays(self.parts["units"]).take(pa.array(first))
-        packed = {"sizes": part["sizes"], "run_sizes": part["run_sizes"],
-                  "unit_sizes": pc.binary_length(units).to_numpy(zero_copy_only=False)}
+        part = {name: np.concatenate(arrays) for name, arrays in self.parts.items()}
+        units, unit_sizes, trained = self._units(part)
+        packed = {"sizes": part["sizes"], "run_sizes": part["run_sizes"], "unit_sizes": unit_sizes}
         return pa.RecordBatch.from_pydict({
             "chunk": pa.array([secrets.randbits(62)], pa.int64()), "n_bytes": pa.array([sum(map(len, self.texts))], pa.int64()),
-            "units": pa.array([_zip(b"".join(units.to_pylist()))], pa.binary()),
-            "hashes": pa.array([_squeeze(distinct)], pa.binary()),
-            "trained": pa.array([_squeeze(np.bincount(code, part["trained"], len(distinct)).astype(np.int64))], pa.binary()),
-            "ids": pa.array([self.ids], pa.list_(pa.int64())),
+            "pairs": pa.array([_squeeze(self.pairs)], pa.binary()), "units": pa.array([_zip(units)], pa.binary()),
+            "trained": pa.array([_squeeze(trained)], pa.binary()), "ids": pa.array([self.ids], pa.list_(pa.int64())),
             "learn": pa.array([self.learn], pa.list_(pa.bool_())), "texts": pa.array([[_zip(text) for text in self.texts]], pa.list_(pa.binary())),
             **{name: pa.array([_squeeze(value.astype(np.int32))], pa.binary()) for name, value in packed.items()}})
 
 
+def _unit_hashes(units: bytes, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words and runs of a dictionary; each ends where the next one begins."""
+    content, starts = np.frombuffer(units, np.uint8), np.concatenate([[0], ends[:-1]]).astype(np.int64)[:len(ends)]
+    hashes = range_hashes(content, starts, ends)
+    runs = np.flatnonzero(content[starts] == 32)
+    hashes[runs] = content[starts[runs, None] + np.arange(1, 9)].view(np.uint64)[:, 0]
+    return hashes
+
+
 def _unit_numbers(texts: list[bytes], run_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places in the chunk's dictionary of all its words and runs, which are in the order of their hashes."""
     hashes = [np.zeros(0, np.uint64)]
     for text in texts:
         text = np.frombuffer(text, np.uint8)
-        ends = _word_ends(text)
-        starts = np.concatenate([[0], ends[:-1] + 1])
-        is_word = text[ends] == 32
-        hashes.append(range_hashes(text, starts[is_word], ends[is_word]))
+        hashes.append(range_hashes(text, *_word_places(text)))
     words, run_ends = np.concatenate(hashes), np.cumsum(run_sizes, dtype=np.int64)
     runs = range_hashes(words, run_ends - run_sizes, run_ends) ^ _RUN
-    place = np.unique(np.concatenate([words, runs]), return_inverse=True)[1].astype(np.int32)
+    hashes = np.concatenate([words, runs])
+    order, place = _order(hashes), np.zeros(len(hashes), np.int32)
+    first = _first_of_equal(hashes[order])
+    place[order] = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(first, append=len(hashes)))
     return place[:len(words)], place[len(words):]
 
 
@@ -173,12 +237,12 @@ def _deal_units(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                chunk, units, hashes, trained, sizes = (batch.column(name)[row].as_py() for name in (
-                    "chunk", "units", "hashes", "trained", "unit_sizes"))
+                chunk, units, trained, sizes = (batch.column(name)[row].as_py() for name in ("chunk", "units", "trained", "unit_sizes"))
                 units, trained, sizes = _unzip(units), _expand(trained, np.int64), _expand(sizes, np.int32)
+                ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
                 # Units are in the order of their hashes, so a part is a slice of them.
-                part = (_expand(hashes, np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-                bounds, ends = np.searchsorted(part, np.arange(parts + 1)), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+                part = (_unit_hashes(units, ends[1:]) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+                bounds = np.searchsorted(part, np.arange(parts + 1))
                 some = np.flatnonzero(np.diff(bounds))
                 slices = [(int(bounds[p]), int(bounds[p + 1])) for p in some]
                 yield pa.RecordBatch.from_pydict({
@@ -210,9 +274,12 @@ def _count_units(group: pa.Table) -> pa.Table:
 
 def byte_contexts(text: np.ndarray) -> np.ndarray:
     """Every byte of coded texts, packed with the ``ORDER`` bytes before it; 0 stands before a text's start."""
-    packed = text.astype(np.uint64)
-    for back in range(1, ORDER + 1):
-        packed[back:] |= text[:-back].astype(np.uint64) << np.uint64(8 * back)
+    packed, width = text.astype(np.uint64), 1
+    while width <= ORDER:
+        # Where the bytes of both overlap they are the same.
+        back = min(width, ORDER + 1 - width)
+        packed[back:] |= packed[:-back] << np.uint64(8 * back)
+        width += back
     ends = np.flatnonzero(text == END[0])
     starts = np.concatenate([[0], ends[:-1] + 1]).astype(np.int64)[:len(ends)]
     for inside in range(ORDER):
@@ -225,55 +292,22 @@ def _learned_bytes(text: np.ndarray, learn: np.ndarray) -> np.ndarray:
     return np.repeat(learn, np.diff(ends, prepend=-1))
 
 
-def _word_ends(text: np.ndarray) -> np.ndarray:
-    """Places of the spaces and end marks that close words and texts."""
-    return np.flatnonzero((text == 32) | (text == END[0]))
-
-
-def _ends_instead(text: np.ndarray, packed: np.ndarray, opens: np.ndarray) -> np.ndarray:
-    """The end mark in place of the first byte of the words numbered by ``opens``."""
-    ends = _word_ends(text)
-    starts = np.concatenate([[0], ends[:-1] + 1]).astype(np.int64)[:len(ends)][text[ends] == 32]
-    return (packed[starts[opens]] & ~np.uint64(255)) | np.uint64(END[0])
-
-
-def _opening_words(run_sizes: np.ndarray, texts: list[bytes]) -> Iterator[np.ndarray]:
-    """Numbers of the words that open a run, in each block of a chunk."""
-    opens, before = np.cumsum(run_sizes) - run_sizes, 0
+def _chunk_contexts(texts: list[bytes], run_sizes: np.ndarray) -> np.ndarray:
+    """Contexts of all bytes of a chunk, then those of an end mark in place of each run's first byte."""
+    n_bytes, at = sum(map(len, texts)), 0
+    packed = np.zeros(n_bytes + len(run_sizes), np.uint64)
     for text in texts:
-        after = before + text.count(b" ")
-        yield opens[np.searchsorted(opens, before):np.searchsorted(opens, after)] - before
-        before = after
-
-
-def _chunk_contexts(chunk: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Contexts of every block of a chunk, and which of them are learned from."""
-    learn, texts = np.array(chunk["learn"], bool), list(map(_unzip, chunk["texts"]))
-    for text, opens in zip(texts, _opening_words(_expand(chunk["run_sizes"], np.int32), texts)):
-        text = np.frombuffer(text, np.uint8)
-        n_docs = int((text == END[0]).sum())
-        packed = byte_contexts(text)
-        yield (np.concatenate([packed, _ends_instead(text, packed, opens)]),
-               np.concatenate([_learned_bytes(text, learn[:n_docs]), np.zeros(len(opens), bool)]))
-        learn = learn[n_docs:]
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = np.zeros(1 << 16, np.int64)
-    for batch in batches:
-        for i in range(batch.num_rows):
-            for packed, learned in _chunk_contexts(batch.slice(i, 1).to_pylist()[0]):
-                pairs += np.bincount((packed[learned] & np.uint64(65535)).astype(np.int64), minlength=1 << 16)
-    pair = np.flatnonzero(pairs)
-    yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(pairs[pair])], ["pair", "n"])
+        packed[at:at + len(text)] = byte_contexts(np.frombuffer(text, np.uint8))
+        at += len(text)
+    words = _word_places(np.frombuffer(b"".join(texts), np.uint8))[0]
+    opens = words[np.cumsum(run_sizes, dtype=np.int64) - run_sizes]
+    packed[at:] = packed[opens] & ~np.uint64(255) | np.uint64(END[0])
+    return packed
 
 
-def _add_equal(contexts: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct contexts with the sums of their counts."""
-    order = np.argsort(contexts)
-    contexts = contexts[order]
-    first = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]]))
-    return contexts[first], np.add.reduceat(n[order].astype(np.int32), first, dtype=np.int32)
+def _distinct(contexts: np.ndarray) -> np.ndarray:
+    contexts = np.sort(contexts)
+    return contexts[_first_of_equal(contexts)]
 
 
 def _by_part(contexts: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -282,20 +316,27 @@ def _by_part(contexts: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return np.argsort(part, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
 
 
-def _distinct(contexts: np.ndarray) -> np.ndarray:
-    contexts = np.sort(contexts)
-    return contexts[np.concatenate([[True], contexts[1:] != contexts[:-1]])]
+def _add_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs = np.zeros(1 << 16, np.int64)
+    for batch in batches:
+        for packed in batch.column("pairs").to_pylist():
+            pairs += _expand(packed, np.int64)
+    pair = np.flatnonzero(pairs)
+    yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(pairs[pair])], ["pair", "n"])
 
 
-def _dealt_contexts(chunk: dict, parts: int) -> np.ndarray:
-    """All contexts of a chunk in the order in which ``_deal_contexts`` sends them."""
-    contexts, new = np.zeros(0, np.uint64), []
-    for packed, _ in _chunk_contexts(chunk):
-        new.append(_distinct(packed))
-        if sum(map(len, new)) > len(contexts):
-            contexts, new = _distinct(np.concatenate([contexts, *new])), []
-    contexts = _distinct(np.concatenate([contexts, *new]))
-    return contexts[_by_part(contexts, parts)[0]]
+def _counted_contexts(texts: list[bytes], learn: np.ndarray, run_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct contexts of a chunk in order, and their training counts."""
+    # The lowest bit tells whether a context is learned from, so plain sorting is enough to count.
+    keys = _chunk_contexts(texts, run_sizes)
+    keys <<= np.uint64(1)
+    learned = _learned_bytes(np.frombuffer(b"".join(texts), np.uint8), learn)
+    keys[:len(learned)] |= learned
+    keys.sort()
+    learned = (keys.astype(np.uint8) & 1).astype(bool)
+    keys >>= np.uint64(1)
+    first = _first_of_equal(keys)
+    return keys[first], np.add.reduceat(learned, first, dtype=np.int32)
 
 
 def _deal_contexts(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -304,13 +345,8 @@ def _deal_contexts(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         for batch in batches:
             for i in range(batch.num_rows):
                 chunk = {name: batch.column(name)[i].as_py() for name in ("chunk", "learn", "texts", "run_sizes")}
-                counted = []
-                for block in _chunk_contexts(chunk):
-                    counted.append(_add_equal(*block))
-                    # Adding up early keeps memory near that of the distinct contexts.
-                    if sum(len(x) for x, _ in counted[1:]) > len(counted[0][0]):
-                        counted = [_add_equal(*map(np.concatenate, zip(*counted)))]
-                contexts, n = _add_equal(*map(np.concatenate, zip(*counted)))
+                contexts, n = _counted_contexts(list(map(_unzip, chunk["texts"])), np.array(chunk["learn"], bool),
+                                                _expand(chunk["run_sizes"], np.int32))
                 order, bounds = _by_part(contexts, parts)
                 contexts, n = contexts[order], n[order]
                 some = np.flatnonzero(np.diff(bounds))
@@ -407,7 +443,7 @@ def context_costs(chunks: DataFrame) -> tuple[DataFrame, int]:
     """log10 probabilities (``costs``) of the distinct contexts of every ``chunk`` and ``part``, and the number of parts."""
     pairs = np.zeros(1 << 16, np.int64)
     texts = chunks.select("chunk", "learn", "texts", "run_sizes")
-    for row in texts.mapInArrow(_count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+    for row in chunks.select("pairs").mapInArrow(_add_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).collect():
         pairs[row.pair] = row.n  # 65,536 rows at most
     n_bytes = chunks.agg(F.sum("n_bytes")).first()[0] or 0
     # A chunk has about one distinct context for ten bytes.
@@ -419,44 +455,48 @@ def context_costs(chunks: DataFrame) -> tuple[DataFrame, int]:
 
 
 class _Costs:
-    """Looks up the costs of many contexts in hash tables; what finds its slot taken goes to the next table."""
+    """Looks up the costs of known contexts in hash tables; those that differ but share a slot go to the next table."""
 
     def __init__(self, contexts: np.ndarray, costs: np.ndarray):
         self._tables = []
         while len(contexts):
-            shift = np.uint64(64 - len(contexts).bit_length() - 1)
-            slot = mix64(contexts + np.uint64(len(self._tables))) >> shift
-            keys, values = np.zeros(1 << 64 - int(shift), np.uint64), np.zeros(1 << 64 - int(shift), np.float32)
-            owner = np.zeros(len(keys), np.int64)
-            owner[slot] = np.arange(len(contexts))
-            own = owner[slot] == np.arange(len(contexts))
-            keys[slot[own]], values[slot[own]] = contexts[own], costs[own]
-            self._tables.append((shift, keys, values))
-            contexts, costs = contexts[~own], costs[~own]
+            bits = len(contexts).bit_length() + 1
+            factor, shift = np.uint64(pow(_SPREAD, len(self._tables) + 1, 1 << 64)), np.uint64(64 - bits)
+            slot, table = (contexts * factor >> shift).view(np.int64), np.zeros(1 << bits, np.float32)
+            table[slot] = costs
+            table[slot[table[slot] != costs]] = np.nan
+            self._tables.append((factor, shift, table))
+            shared = np.isnan(table[slot])
+            contexts, costs = contexts[shared], costs[shared]
 
     def of(self, packed: np.ndarray) -> np.ndarray:
-        cost, left = np.zeros(len(packed)), np.arange(len(packed))
-        for number, (shift, keys, values) in enumerate(self._tables):
-            wanted = packed[left]
-            slot = mix64(wanted + np.uint64(number)) >> shift
-            hit = keys[slot] == wanted
-            cost[left[hit]] = values[slot[hit]]
-            left = left[~hit]
+        cost, left = np.full(len(packed), np.nan, np.float32), np.arange(len(packed))
+        for factor, shift, table in self._tables:
+            found = table[(packed * factor >> shift).view(np.int64)]
+            cost[left] = found
+            shared = np.flatnonzero(np.isnan(found))
+            left, packed = left[shared], packed[shared]
         return cost
 
 
-def _token_costs(texts: list[bytes], run_sizes: np.ndarray, costs: _Costs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cost of every word with its closing space, of every end mark, and of an end where each run opens."""
-    words, marks, instead = [np.zeros(0)], [np.zeros(0)], [np.zeros(0)]
-    for text, opens in zip(texts, _opening_words(run_sizes, texts)):
-        text = np.frombuffer(text, np.uint8)
-        ends, packed = _word_ends(text), byte_contexts(text)
-        cost = np.add.reduceat(costs.of(packed), np.concatenate([[0], ends[:-1] + 1]))
-        is_mark = text[ends] == END[0]
-        words.append(cost[~is_mark])
-        marks.append(cost[is_mark])
-        instead.append(costs.of(_ends_instead(text, packed, opens)))
-    return np.concatenate(words), np.concatenate(marks), np.concatenate(instead)
+def _token_costs(texts: list[bytes], run_sizes: np.ndarray, dealt: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cost of every word with its closing space, of every end mark, and of an end where each run opens.
+
+    ``dealt`` has the costs of the chunk's distinct contexts, in the order in which they were dealt.
+    """
+    packed = _chunk_contexts(texts, run_sizes)
+    # Slice by slice, so that memory stays near that of the distinct contexts.
+    contexts = _distinct(np.concatenate([_distinct(packed[at:at + SORTED_AT_ONCE]) for at in range(0, len(packed), SORTED_AT_ONCE)]))
+    costs = _Costs(contexts[_by_part(contexts, parts)[0]], dealt)
+    # Costs take the place of their contexts in memory.
+    cost = packed.view(np.float64)
+    for at in range(0, len(packed), LOOKED_UP_AT_ONCE):
+        cost[at:at + LOOKED_UP_AT_ONCE] = costs.of(packed[at:at + LOOKED_UP_AT_ONCE])
+    text = np.frombuffer(b"".join(texts), np.uint8)
+    ends = _word_ends(text)
+    token = np.add.reduceat(cost[:len(text)], np.concatenate([[0], ends[:-1] + 1]))
+    is_mark = text[ends] == END[0]
+    return token[~is_mark], token[is_mark], cost[len(text):].copy()
 
 
 def _score(totals: dict[str, float], parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -468,8 +508,7 @@ def _score(totals: dict[str, float], parts: int) -> Callable[[pa.Table, pa.Table
         row = {name: chunk.column(name)[0].as_py() for name in ("ids", "learn", "texts", "sizes", "run_sizes")}
         ids, learn, texts = row["ids"], row["learn"], list(map(_unzip, row["texts"]))
         sizes, run_sizes = (_expand(row[name], np.int32) for name in ("sizes", "run_sizes"))
-        word_cost, end_cost, instead = _token_costs(texts, run_sizes, _Costs(
-            _dealt_contexts(row, parts), _joined(settled.column("costs"), np.float32)))
+        word_cost, end_cost, instead = _token_costs(texts, run_sizes, _joined(settled.column("costs"), np.float32), parts)
         codes, runs = _unit_numbers(texts, run_sizes)
         n_units = 1 + max(codes.max(initial=-1), runs.max(initial=-1))
         # Words and runs that training has not seen stay at 0.
@@ -511,13 +550,13 @@ def score_documents(docs: DataFrame, learn_from: str) -> DataFrame:
     marked = docs.select("doc_id", "text", F.coalesce(F.expr(learn_from), F.lit(False)).alias("learn"))
     payload = ["ids", "learn", "texts", "sizes", "run_sizes"]
     stored = write_fresh(marked.mapInArrow(
-        _encode, "chunk bigint, n_bytes bigint, units binary, hashes binary, trained binary, ids array<bigint>, learn array<boolean>, texts array<binary>, "
+        _encode, "chunk bigint, n_bytes bigint, pairs binary, units binary, trained binary, ids array<bigint>, learn array<boolean>, texts array<binary>, "
                  "sizes binary, run_sizes binary, unit_sizes binary"), spark, "encoded-text")
     chunks = spark.read.parquet(stored)
     ends = chunks.select(F.sum(F.size(F.filter("learn", lambda x: x)))).first()[0] or 0
     # Words and runs take about a quarter of the text.
     n_bytes = (chunks.agg(F.sum("n_bytes")).first()[0] or 0) // 4
-    counted = spark.read.parquet(write_fresh(chunks.select("chunk", "units", "hashes", "trained", "unit_sizes").mapInArrow(
+    counted = spark.read.parquet(write_fresh(chunks.select("chunk", "units", "trained", "unit_sizes").mapInArrow(
         _deal_units(1 + n_bytes // UNIT_BYTES_PER_PART), "chunk bigint, part int, place bigint, units binary, sizes binary, n binary").groupBy(
         "part").applyInArrow(_count_units, "chunk bigint, place bigint, counts binary, words bigint, distinct bigint, runs bigint, distinct_runs bigint"),
         spark, "unit-counts"))

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from opsframe.llm.language_model import byte_contexts, code_lengths, score_documents
+from opsframe.llm.language_model import _Costs, _order, byte_contexts, code_lengths, score_documents
 from opsframe.llm.line_quality import LineModel, learn_quality, score_quality
 from opsframe.llm.toxicity import LexiconAutomaton, find_term, learn_toxicity, score_toxicity
 
@@ -90,6 +90,20 @@ def test_scores_match_a_count_in_one_piece(spark):
     assert found == pytest.approx({i: x.sum() for i, x in zip(texts, costs)}, rel=1e-5)
 
 
+def test_costs_of_contexts_that_share_slots():
+    contexts = np.random.default_rng(1).permutation(1 << 16)[:50_000].astype(np.uint64) << np.uint64(24)
+    costs = -np.arange(50_000, dtype=np.float32)
+    again = np.random.default_rng(2).integers(0, 50_000, 200_000)
+    assert (_Costs(contexts, costs).of(contexts[again]) == costs[again]).all()
+
+
+@pytest.mark.parametrize("spread", [0, 50])
+def test_order_of_hashes_that_differ_in_any_bit(spread):
+    hashes = np.random.default_rng(3).integers(0, 1000, 5000).astype(np.uint64) << np.uint64(spread)
+    assert (hashes[_order(hashes)] == np.sort(hashes)).all()
+    assert len(_order(hashes[:0])) == 0
+
+
 def _distance(a, b):
     """Fewest missing, extra, other or swapped letters; swapped ones are not edited again."""
     far = [[i + j for j in range(len(b) + 1)] for i in range(len(a) + 1)]
