@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsframe.llm.blocks import text_blocks
-from opsframe.llm.wordhash import Words, mix64, range_hashes, split_words
+from opsframe.llm.wordhash import Words, hash_order, mix64, range_hashes, split_words
 from opsframe.session import storage_root
 from opsframe.sources.tables import write_fresh
 
@@ -123,19 +123,6 @@ def _first_of_equal(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _order(hashes: np.ndarray) -> np.ndarray:
-    """An order that sorts hashes.
-
-    Plain numbers sort much faster than places do, so the lowest bits of a hash give way to its place.
-    """
-    bits = np.uint64(len(hashes).bit_length())
-    keys = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
-    keys.sort()
-    order = (keys & ((np.uint64(1) << bits) - np.uint64(1))).view(np.int64)
-    ordered = hashes[order]
-    return order if (ordered[1:] >= ordered[:-1]).all() else np.argsort(hashes)
-
-
 def _pair_counts(text: np.ndarray, learned: np.ndarray) -> np.ndarray:
     """How often each byte follows each other one in the texts learned from; 0 stands before a text's start."""
     pairs = text.astype(np.uint16)
@@ -178,7 +165,7 @@ class _Chunk:
         trained = np.repeat(np.array(self.learn, bool), part["sizes"])
         trained = np.concatenate([trained, trained[np.cumsum(part["run_sizes"]) - part["run_sizes"]]])
         hashes = np.concatenate([part["words"], runs])
-        order = _order(hashes)
+        order = hash_order(hashes)
         first = _first_of_equal(hashes[order])
         starts, sizes = starts[order[first]], sizes[order[first]]
         source = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
@@ -215,7 +202,7 @@ def _unit_numbers(texts: list[bytes], run_sizes: np.ndarray) -> tuple[np.ndarray
     words, run_ends = np.concatenate(hashes), np.cumsum(run_sizes, dtype=np.int64)
     runs = range_hashes(words, run_ends - run_sizes, run_ends) ^ _RUN
     hashes = np.concatenate([words, runs])
-    order, place = _order(hashes), np.zeros(len(hashes), np.int32)
+    order, place = hash_order(hashes), np.zeros(len(hashes), np.int32)
     first = _first_of_equal(hashes[order])
     place[order] = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(first, append=len(hashes)))
     return place[:len(words)], place[len(words):]

@@ -18,21 +18,23 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from opsframe.llm.blocks import text_blocks
+from opsframe.llm.wordhash import hash_order, split_words
 
 SEQUENCE_TOKENS = 2048
 # Bytes of text and documents that make up a group, about.
 GROUP_SIZE = 1 << 23
 # Gaps below this many tokens are padded rather than filled with a scrap of text.
 LEAST_PIECE = 32
-# Bytes of text that are encoded at once, and words whose ids a worker remembers.
-ENCODED_BYTES = 1 << 22
-KNOWN_WORDS = 1 << 20
+# Bytes of text that are encoded at once, and words and ids that a worker remembers, about.
+ENCODED_BYTES = 1 << 21
+KNOWN_WORDS = 3 << 20
+KNOWN_IDS = 1 << 24
+AS_WRITTEN = bytes(range(256))
 LEARNED_AT_ONCE = 1 << 14
 # It holds white space, so no word contains it.
 BETWEEN_WORDS = " | "
@@ -44,45 +46,54 @@ PACKED = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequenc
 class WordEncoder:
     """Token ids of texts, by a tokenizer none of whose tokens spans white space.
 
-    So words can be encoded apart, and each distinct word only once.
+    So words can be encoded apart, and each distinct word only once.  Known words
+    are kept as arrays, in the order of their hashes.
     """
 
     def __init__(self, tokenizer: str):
-        self.tokenizer, self.known = Tokenizer.from_str(tokenizer), {}
+        self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.add_special_tokens([AddedToken(BETWEEN_WORDS, normalized=False)])
         self.between = self.tokenizer.token_to_id(BETWEEN_WORDS)
+        self._forget()
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode all ``words`` as one text, with a token of its own between them."""
+    def _forget(self) -> None:
+        self.hashes, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ids = np.zeros(0, "<u4")
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``words``, encoded as one text with a token of its own between them, and how many each has."""
         found, = self.tokenizer.encode_batch_fast([BETWEEN_WORDS.join(words)], add_special_tokens=False)
         ids = np.array(found.ids, "<u4")
-        ends = 4 * np.append(np.flatnonzero(ids == self.between), len(ids))
-        content, start = ids.tobytes(), 0
-        for word, end in zip(words, ends.tolist()):
-            self.known[word] = content[start:end]
-            start = end + 4
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [w for w, ids in zip(words, map(self.known.get, words)) if ids is None]
-        for at in range(0, len(new), LEARNED_AT_ONCE):
-            self._learn(new[at:at + LEARNED_AT_ONCE])
-        return list(map(self.known.__getitem__, words))
+        between = ids == self.between
+        return ids[~between], np.diff(np.flatnonzero(between), prepend=-1, append=len(ids)) - 1
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Remember the ids of ``words``, whose ``hashes`` are in order and not known."""
+        ids, sizes = map(np.concatenate, zip(*(self._encode_words(words[at:at + LEARNED_AT_ONCE])
+                                               for at in range(0, len(words), LEARNED_AT_ONCE))))
+        place, starts = np.searchsorted(self.hashes, hashes), len(self.ids) + np.cumsum(sizes) - sizes
+        self.hashes, self.starts, self.sizes = (np.insert(old, place, new) for old, new in (
+            (self.hashes, hashes), (self.starts, starts), (self.sizes, sizes)))
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and where each text's ids end."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        coded = words.flatten().dictionary_encode()
-        per_word = self._ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = np.frombuffer(b"".join(per_word) or b"", "<u4") if per_word else np.zeros(0, "<u4")
-        size = np.fromiter(map(len, per_word), np.int64, len(per_word)) // 4
-        at = coded.indices.to_numpy(zero_copy_only=False)
-        count = size[at]
-        ends = np.concatenate([[0], np.cumsum(count)])
-        source = np.repeat((np.cumsum(size) - size)[at] - ends[:-1], count) + np.arange(ends[-1])
-        words_before = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))
-        return ids[source], ends[words_before]
+        if len(self.hashes) > KNOWN_WORDS or len(self.ids) > KNOWN_IDS:
+            self._forget()
+        words = split_words(texts.to_pylist(), AS_WRITTEN)
+        order = hash_order(words.hashes)
+        ordered = words.hashes[order]
+        first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)])
+        distinct, which = ordered[first], np.zeros(len(order), np.int64)
+        new = np.flatnonzero(np.searchsorted(self.hashes, distinct, "right") == np.searchsorted(self.hashes, distinct))
+        if len(new):
+            one = order[first[new]]
+            self._learn(distinct[new], [words.data[a:b].decode() for a, b in zip(words.starts[one].tolist(), words.ends[one].tolist())])
+        which[order] = np.repeat(np.searchsorted(self.hashes, distinct), np.diff(first, append=len(order)))
+        count = self.sizes[which]
+        ends = np.concatenate([[0], np.cumsum(count, dtype=np.int64)])
+        source = np.repeat(self.starts[which] - ends[:-1], count) + np.arange(ends[-1])
+        return self.ids[source], ends[words.first[1:]]
 
 
 @lru_cache(maxsize=1)

@@ -68,6 +68,19 @@ def rolling_bytes(buf: np.ndarray, size: int) -> np.ndarray:
     return mix64((sums[size:] - sums[:-size]) * down[:len(buf) - size + 1])
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """An order that sorts hashes.
+
+    Plain numbers sort much faster than places do, so the lowest bits of a hash give way to its place.
+    """
+    bits = np.uint64(len(hashes).bit_length())
+    keys = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    order = (keys & ((np.uint64(1) << bits) - np.uint64(1))).view(np.int64)
+    ordered = hashes[order]
+    return order if (ordered[1:] >= ordered[:-1]).all() else np.argsort(hashes)
+
+
 @dataclass
 class Words:
     """Words of a block of texts: hashes, byte positions, and text boundaries.

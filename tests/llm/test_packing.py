@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from opsframe.llm import packing
 from opsframe.llm.packing import WordEncoder, first_fit_decreasing, pack, pack_documents
 
 SCHEMA = "doc_id long, text string, ids string, length int"
@@ -36,6 +37,19 @@ def test_words_give_the_ids_of_whole_texts(tokenizer):
         assert own.tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("limit", [10, 1000])
+def test_words_are_encoded_once_until_too_many_are_known(tokenizer, monkeypatch, limit):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", limit)
+    encoder, texts = WordEncoder(tokenizer), pa.array(["the cat  it's", "a dog, the cat", None, "nine more words make up this third text"])
+    ids, ends = encoder.encode(texts)
+    assert len(encoder.hashes) == 13 and (np.diff(encoder.hashes.astype(float)) > 0).all()
+    learned = []
+    monkeypatch.setattr(encoder, "_encode_words", lambda words, encode=encoder._encode_words: learned.extend(words) or encode(words))
+    again, ends_again = encoder.encode(texts)
+    assert (again == ids).all() and (ends_again == ends).all()
+    assert len(learned) == (13 if limit == 10 else 0)
+
+
 def test_first_fit_decreasing_equals_a_plain_search():
     lengths = [random.Random(i).randint(1, 100) for i in range(500)]
     room, expected = [], []

@@ -8,9 +8,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from opsframe.llm.language_model import _Costs, _order, byte_contexts, code_lengths, score_documents
+from opsframe.llm.language_model import _Costs, byte_contexts, code_lengths, score_documents
 from opsframe.llm.line_quality import LineModel, learn_quality, score_quality
 from opsframe.llm.toxicity import LexiconAutomaton, find_term, learn_toxicity, score_toxicity
+from opsframe.llm.wordhash import hash_order
 
 FILLER = "the report says that our town has a new park and people walk there every day with their dogs".split()
 
@@ -100,8 +101,8 @@ def test_costs_of_contexts_that_share_slots():
 @pytest.mark.parametrize("spread", [0, 50])
 def test_order_of_hashes_that_differ_in_any_bit(spread):
     hashes = np.random.default_rng(3).integers(0, 1000, 5000).astype(np.uint64) << np.uint64(spread)
-    assert (hashes[_order(hashes)] == np.sort(hashes)).all()
-    assert len(_order(hashes[:0])) == 0
+    assert (hashes[hash_order(hashes)] == np.sort(hashes)).all()
+    assert len(hash_order(hashes[:0])) == 0
 
 
 def _distance(a, b):
