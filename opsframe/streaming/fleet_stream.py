Streaming clean log: count a batch's keys once and look up only repeated ones

Symptom: fleet_incremental_clean grouped the keys of a batch again each time they were needed, and shuffled and sorted every log row to keep those whose key occurs once.
Evidence: on 2.4 million log rows, 292 MB were shuffled; three quarters of that were whole rows sent to the join with the unique keys, and the stored key counts were grouped a second time.
Fix: the counts are held once for the history lookup and for storing. Rows of repeated keys, which are few, are removed by an anti join that is broadcast up to 500,000 keys and a merge join beyond.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1186 -> 1020 s, shuffle 3.09 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 12.81 -> 9.64 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 5577 -> 4533 s, shuffle 18.34 -> 16.21 GB, spill 0.80 -> 0.47 GB, read 74.69 -> 55.45 GB, longest task 53 -> 34 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 1142 -> 1018 s, shuffle 2.99 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 11.81 -> 8.88 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -38,6 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 from opsframe.functions.numeric import exact_pct
 from opsframe.functions.text import ci
 from opsframe.operators.cleaning import any_null
+from opsframe.operators.joins import MAX_BROADCAST_ROWS
 from opsframe.plans import fleet
 from opsframe.session import path_join
 from opsframe.sources.schemas import MAINTENANCE_CLEAN, MAINTENANCE_RAW
@@ -121,20 +122,18 @@ class IncrementalCleanLog:
         spellings = self._spellings(cleaned, batch_id, held)
         small = spellings.count() <= MAX_BROADCAST_SPELLINGS
         rows = cleaned.join(F.broadcast(spellings) if small else spellings, "equipo", "left")
-        null_key = any_null(KEY)
-        keyed = rows.where(~null_key)
-        batch_keys = keyed.groupBy(*BIN_KEY).agg(F.count(F.lit(1)).alias("n"))
+        batch_keys = rows.where(~any_null(KEY)).groupBy(*BIN_KEY).agg(F.count(F.lit(1)).alias("n")).persist()
+        held.append(batch_keys)
         # Only the history of this batch's keys is grouped.
         prior = (self._table("keys", before=batch_id)
                  .join(batch_keys.select(*BIN_KEY), BIN_KEY, "left_semi").groupBy(*BIN_KEY)
                  .agg(F.sum("n").alias("n_prior")))
-        seen = batch_keys.join(prior, BIN_KEY, "left").select(
-            *BIN_KEY, "n", F.coalesce("n_prior", F.lit(0)).alias("n_prior")).persist()
-        held.append(seen)
-        fresh = seen.where((F.col("n") == 1) & (F.col("n_prior") == 0)).select(*BIN_KEY)
-        newly_dead = seen.where(F.col("n_prior") == 1).select(*BIN_KEY)
-        kept = keyed.join(fresh, BIN_KEY, "left_semi")
-        added = rows.where(null_key).unionByName(kept).persist()
+        repeated = batch_keys.where(F.col("n") > 1).select(*BIN_KEY, F.lit(0).alias("n_prior")).unionByName(prior).persist()
+        held.append(repeated)
+        newly_dead = repeated.where(F.col("n_prior") == 1).select(*BIN_KEY)
+        # Most keys occur once, so the few others are looked up; a key with a NULL part matches none of them.
+        few = repeated.count() <= MAX_BROADCAST_ROWS
+        added = rows.join(F.broadcast(repeated) if few else repeated.hint("merge"), BIN_KEY, "left_anti").persist()
         held.append(added)
         removed = self._table("rows", before=batch_id).join(newly_dead, BIN_KEY, "left_semi")
         deltas = (added.select(fleet.SYSTEM, F.lit(1).alias("sign"), fleet.TIME)

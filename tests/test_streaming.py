@@ -4,8 +4,11 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 
 from opsframe.plans import fleet, fleet_jobs, hospital, hospital_jobs
+from opsframe.sources.schemas import MAINTENANCE_RAW
+from opsframe.streaming import fleet_stream
 from opsframe.streaming import hospital_stream as hs
 from opsframe.streaming.fleet_stream import IncrementalCleanLog, run_incremental_clean
 from oracle_compare import normalise
@@ -94,3 +97,57 @@ def test_incremental_clean_starts_after_an_interrupted_first_start(spark, data_r
             shutil.rmtree(os.path.join(state, part))
     log = run_incremental_clean(spark, os.path.join(odd, "{mtt_camiones.parquet}"), state)
     assert _rows(log.current()) == _rows(fleet.clean_log(fleet.read_raw(spark, odd)))
+
+
+def _raw(unit, date, order, operation, system="motor", time=2):
+    return (unit, "u", order, "task", date, "PM01", "T1", operation, time, 4, system)
+
+
+# Made-up log rows, one list per arriving file.
+BATCHES = [
+    [_raw("HT1", "1/3/2023", 1, 1), _raw("HT1", "2/3/2023", 2, 1), _raw("ht1", "2/3/2023", 2, 1, "chasis"),
+     _raw("HT2", None, 3, 1), _raw("HT2", None, 3, 1), _raw("HT2", "4/3/2023", 3, 1, None, None)],
+    [_raw("h\u00edt9", "1/3/2023", 1, 1, "Cami\u00f3n"), _raw("Ht1", "01/03/2023", 1, 1), _raw("HT2", None, 3, 1),
+     _raw("HT3", "5/3/2023", None, 1, "cabina"), _raw("HT3", "5/3/2023", 4, 1, "cabina", 0)],
+    [],
+    [_raw("HT1", "1/3/2023", 1, 1), _raw("HT1", "2/3/2023", 2, 1), _raw("HT3", "5/3/2023", None, 1, "chasis"),
+     _raw("HT3", "6/3/2023", 4, 1, "Chas\u00eds"), _raw("HIT9", "1/3/2023", 1, 1)],
+]
+
+
+def _arrived(spark):
+    return [spark.createDataFrame(rows, MAINTENANCE_RAW) for rows in BATCHES]
+
+
+@pytest.mark.parametrize("largest_broadcast", [500_000, 0])
+def test_incremental_clean_of_null_and_repeated_keys(spark, scratch, monkeypatch, largest_broadcast):
+    monkeypatch.setattr(fleet_stream, "MAX_BROADCAST_ROWS", largest_broadcast)
+    log = IncrementalCleanLog(spark, scratch)
+    log.initialise()
+    so_far = spark.createDataFrame([], MAINTENANCE_RAW)
+    for batch_id, batch in enumerate(_arrived(spark)):
+        log.process_batch(batch, batch_id)
+        so_far = so_far.unionByName(batch)
+        expected = fleet.clean_log(so_far)
+        assert _rows(log.current()) == _rows(expected)
+        assert _rows(log.time_by_system_result()) == _rows(fleet.time_by_system(expected))
+
+
+def _stored_plans(log, monkeypatch):
+    """Optimized plan of each table that ``log`` stores from now on."""
+    plans, write = {}, log._write
+
+    def noted(df, part, batch_id):
+        plans[part] = df._jdf.queryExecution().optimizedPlan()
+        write(df, part, batch_id)
+
+    monkeypatch.setattr(log, "_write", noted)
+    return plans
+
+
+def test_keys_of_a_batch_are_counted_once(spark, scratch, monkeypatch):
+    log = IncrementalCleanLog(spark, scratch)
+    log.initialise()
+    plans = _stored_plans(log, monkeypatch)
+    log.process_batch(_arrived(spark)[0], 0)
+    assert plans["keys"].nodeName() == "InMemoryRelation"
