@@ -12,7 +12,8 @@ partitioned by micro-batch id:
 * ``dead``      keys that had exactly one stored row and repeated in this batch;
 * ``spellings`` every raw unit spelling seen, with a fixed representative of
                 its case/accent group (see below);
-* ``deltas``    per raw system spelling, the change in rows and repair time.
+* ``deltas``    per system spelling, the change in rows and repair time; readers
+                add up the rows of one spelling.
 
 The clean table is ``rows`` without the keys in ``dead`` (an anti-join), and
 the repair-time share per system is a small aggregation over ``deltas``,
@@ -95,19 +96,18 @@ class IncrementalCleanLog:
 
     def process_batch(self, raw_batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch of raw rows into the clean log."""
-        cleaned = fleet.recode_systems(fleet.add_crew_size(fleet.prepare(raw_batch))).select(
-            *fleet.CLEAN_COLUMNS).persist()
-        held = [cleaned]
+        prepared = fleet.prepare(raw_batch).persist()
+        held = [prepared]
         try:
-            self._merge(cleaned, batch_id, held)
+            self._merge(prepared, batch_id, held)
         finally:
             for df in held:
                 df.unpersist()
 
-    def _spellings(self, cleaned: DataFrame, batch_id: int, held: list) -> DataFrame:
+    def _spellings(self, prepared: DataFrame, batch_id: int, held: list) -> DataFrame:
         """Extend the spelling dictionary with this batch's new unit spellings."""
         known = self._table("spellings", before=batch_id).drop(BATCH)
-        new = (cleaned.select("equipo").where(F.col("equipo").isNotNull()).distinct()
+        new = (prepared.select("equipo").where(F.col("equipo").isNotNull()).distinct()
                .join(known, "equipo", "left_anti"))
         reps = known.groupBy(ci("equipo").alias("__k")).agg(F.min(UNIT).alias("__known"))
         first_seen = F.min("equipo").over(Window.partitionBy(ci("equipo")))
@@ -118,12 +118,15 @@ class IncrementalCleanLog:
         held.append(spellings)
         return spellings
 
-    def _merge(self, cleaned: DataFrame, batch_id: int, held: list) -> None:
-        spellings = self._spellings(cleaned, batch_id, held)
+    def _merge(self, prepared: DataFrame, batch_id: int, held: list) -> None:
+        spellings = self._spellings(prepared, batch_id, held)
         small = spellings.count() <= MAX_BROADCAST_SPELLINGS
-        rows = cleaned.join(F.broadcast(spellings) if small else spellings, "equipo", "left")
+        rows = prepared.join(F.broadcast(spellings) if small else spellings, "equipo", "left")
         batch_keys = rows.where(~any_null(KEY)).groupBy(*BIN_KEY).agg(F.count(F.lit(1)).alias("n")).persist()
         held.append(batch_keys)
+        # Everything read here comes from earlier batches' partitions; every
+        # output goes to this batch's own partition.
+        self._write(batch_keys, "keys", batch_id)
         # Only the history of this batch's keys is grouped.
         prior = (self._table("keys", before=batch_id)
                  .join(batch_keys.select(*BIN_KEY), BIN_KEY, "left_semi").groupBy(*BIN_KEY)
@@ -133,21 +136,21 @@ class IncrementalCleanLog:
         newly_dead = repeated.where(F.col("n_prior") == 1).select(*BIN_KEY)
         # Most keys occur once, so the few others are looked up; a key with a NULL part matches none of them.
         few = repeated.count() <= MAX_BROADCAST_ROWS
-        added = rows.join(F.broadcast(repeated) if few else repeated.hint("merge"), BIN_KEY, "left_anti").persist()
-        held.append(added)
+        kept = rows.join(F.broadcast(repeated) if few else repeated.hint("merge"), BIN_KEY, "left_anti")
+        if not (small and few):  # joins that shuffle the rows run once
+            held.append(kept.persist())
+        added = fleet.recode_systems(fleet.add_crew_size(kept)).select(*fleet.CLEAN_COLUMNS, UNIT)
         removed = self._table("rows", before=batch_id).join(newly_dead, BIN_KEY, "left_semi")
-        deltas = (added.select(fleet.SYSTEM, F.lit(1).alias("sign"), fleet.TIME)
-                  .unionByName(removed.select(fleet.SYSTEM, F.lit(-1).alias("sign"), fleet.TIME))
-                  .groupBy(fleet.SYSTEM).agg(
-                      F.sum("sign").cast("long").alias("rows"),
-                      F.sum(F.col("sign") * F.col(fleet.TIME)).cast("long").alias("time"),
-                      F.sum(F.when(F.col(fleet.TIME).isNotNull(), F.col("sign"))).cast("long")
-                      .alias("timed")))
-        # Everything read above comes from earlier batches' partitions; every
-        # output goes to this batch's own partition.
-        self._write(deltas, "deltas", batch_id)
+        changes = (kept.select(fleet.SYSTEM, F.lit(1).alias("sign"), fleet.TIME)
+                   .unionByName(removed.select(fleet.SYSTEM, F.lit(-1).alias("sign"), fleet.TIME))
+                   .groupBy(fleet.SYSTEM).agg(
+                       F.sum("sign").cast("long").alias("rows"),
+                       F.sum(F.col("sign") * F.col(fleet.TIME)).cast("long").alias("time"),
+                       F.sum(F.when(F.col(fleet.TIME).isNotNull(), F.col("sign"))).cast("long")
+                       .alias("timed")))
+        # Names are few once grouped; those of removed rows are recoded already and stay as they are.
+        self._write(fleet.recode_systems(changes), "deltas", batch_id)
         self._write(added, "rows", batch_id)
-        self._write(batch_keys, "keys", batch_id)
         self._write(newly_dead, "dead", batch_id)
         self._write_share(batch_id)
 

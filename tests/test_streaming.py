@@ -151,3 +151,13 @@ def test_keys_of_a_batch_are_counted_once(spark, scratch, monkeypatch):
     plans = _stored_plans(log, monkeypatch)
     log.process_batch(_arrived(spark)[0], 0)
     assert plans["keys"].nodeName() == "InMemoryRelation"
+
+
+def test_systems_are_recoded_after_grouping_and_kept_rows_are_not_held_again(spark, scratch, monkeypatch):
+    log = IncrementalCleanLog(spark, scratch)
+    log.initialise()
+    plans = _stored_plans(log, monkeypatch)
+    log.process_batch(_arrived(spark)[0], 0)
+    top = plans["deltas"].toString().splitlines()[0]
+    assert top.startswith("Aggregate") and "RLIKE" in top
+    assert "Join LeftAnti" in plans["rows"].toString()
