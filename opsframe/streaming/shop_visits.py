@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsframe.plans.fleet import TIME
-from opsframe.streaming.fleet_stream import BATCH, UNIT, IncrementalCleanLog, run_incremental_clean
+from opsframe.streaming.fleet_stream import (
+    BATCH, MAX_BROADCAST_SPELLINGS, UNIT, IncrementalCleanLog, run_incremental_clean,
+)
 
 VISIT = "visit_start date, visit_end date, visit_days int, operations bigint, total_time bigint"
 
@@ -20,9 +22,9 @@ VISIT = "visit_start date, visit_end date, visit_days int, operations bigint, to
 def unit_visits(rows: DataFrame, max_gap: int = 1) -> DataFrame:
     """Visits of each ``__unit``: longest runs of dates at most ``max_gap`` days apart."""
     unit = Window.partitionBy(UNIT)
-    # One row per unit and date, however many operations that day had.
-    days = rows.where(F.col("fecha").isNotNull()).groupBy(UNIT, "fecha").agg(
-        F.min("equipo").alias("equipo"), F.count(F.lit(1)).alias("operations"), F.sum(TIME).alias("total_time"))
+    # One row per unit, spelling and date, however many operations that day had. Rows of one date fall into one visit.
+    days = rows.where(F.col("fecha").isNotNull()).groupBy(UNIT, "equipo", "fecha").agg(
+        F.count(F.lit(1)).alias("operations"), F.sum(TIME).alias("total_time"))
     opens = F.coalesce(F.datediff("fecha", F.lag("fecha").over(unit.orderBy("fecha"))) > max_gap, F.lit(True))
     numbered = days.withColumn("opens", opens).withColumn("visit", F.count_if("opens").over(unit.orderBy("fecha"))).withColumn(
         "equipo", F.min("equipo").over(unit))
@@ -39,11 +41,14 @@ class ShopVisitLog(IncrementalCleanLog):
         super().__init__(spark, state_dir)
         self.max_gap = max_gap
 
-    def process_batch(self, raw_batch: DataFrame, batch_id: int) -> None:
-        super().process_batch(raw_batch, batch_id)
-        touched = self._table("rows").where(F.col(BATCH) == batch_id).select(UNIT).unionByName(
-            self._table("dead").where(F.col(BATCH) == batch_id).select(UNIT)).distinct()
-        rows = self.stored_rows(before=batch_id + 1).join(touched, UNIT, "left_semi")
+    def _merge(self, prepared: DataFrame, batch_id: int, held: list) -> None:
+        super()._merge(prepared, batch_id, held)
+        # The batch is still held, so its units are found without reading stored rows.
+        touched = self._table("spellings", before=batch_id + 1).join(
+            prepared.select("equipo").distinct(), "equipo", "left_semi").select(UNIT).distinct().persist()
+        held.append(touched)
+        few = touched.count() <= MAX_BROADCAST_SPELLINGS
+        rows = self.stored_rows(before=batch_id + 1).join(F.broadcast(touched) if few else touched, UNIT, "left_semi")
         # A unit whose rows have all left again keeps a row without a visit, which replaces its earlier ones.
         visits = touched.join(unit_visits(rows, self.max_gap), UNIT, "left")
         visits.write.mode("overwrite").parquet(self.path(f"visits/{BATCH}={batch_id}"))

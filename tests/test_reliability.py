@@ -9,9 +9,9 @@ import pytest
 
 from opsframe.plans import beds_and_events, fleet, reliability
 from opsframe.plans.task_wordings import task_wordings
-from opsframe.streaming.shop_visits import run_shop_visits, unit_visits
+from opsframe.streaming.shop_visits import ShopVisitLog, run_shop_visits, unit_visits
 from oracle_compare import normalise
-from test_streaming import _split, _stage
+from test_streaming import _arrived, _split, _stage
 
 LOG = ("equipo string, denominacion_sistema string, fecha date, glosa string, tiempo_reparacion int, horas_hombre int, "
        "numero_otm long, operacion int, responsable string")
@@ -83,6 +83,28 @@ def test_streamed_visits_survive_late_rows_and_restarts(spark, data_root, scratc
     assert normalise(map(tuple, found.collect())) == normalise(map(tuple, expected.collect()))
 
 
+def test_spellings_of_a_unit_share_its_visits(spark):
+    rows = log(spark, [("u", "A", 3, "", 2), ("U", "A", 3, "", None), ("u", "A", 4, "", None), ("ú", "A", 7, "", None), ("A", "A", None, "", 1)])
+    found = unit_visits(rows.withColumn("__unit", reliability.F.lit("U"))).collect()
+    assert {(r.equipo, r.visit_start.day, r.visit_days, r.operations, r.total_time) for r in found} == {("U", 3, 2, 3, 2), ("U", 7, 1, 1, None)}
+
+
+def test_visits_of_a_batch_read_the_stored_rows_once(spark, scratch, monkeypatch):
+    visits, read = ShopVisitLog(spark, scratch), []
+    visits.initialise()
+    table = visits._table
+    monkeypatch.setattr(visits, "_table", lambda part, before=None: read.append((part, before)) or table(part, before))
+    so_far = None
+    for batch_id, batch in enumerate(_arrived(spark)):
+        read.clear()
+        visits.process_batch(batch, batch_id)
+        # Rows of earlier batches are also looked up for those to withdraw.
+        assert [before for part, before in read if part == "rows"] == [batch_id, batch_id + 1]
+        so_far = batch if so_far is None else so_far.unionByName(batch)
+        expected = unit_visits(reliability.with_canonical(fleet.clean_log(so_far), "equipo", "__unit")).drop("__unit")
+        assert normalise(map(tuple, visits.visits().collect())) == normalise(map(tuple, expected.collect()))
+
+
 def weekly(spark, rows):
     return spark.createDataFrame(rows, "week int, service string, available_beds int, patients_request int, patients_refused int, staff_morale int, event string")
 
